@@ -57,3 +57,17 @@ def epoch_seconds(ts: Column) -> Column:
 def iso_week_start(d: Column) -> Column:
     """Monday of the ISO week containing ``d``."""
     return F.date_sub(d, F.weekday(d))
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 of a UTC ``timestamp_ntz``."""
+    days = F.datediff(F.to_date(ts), F.lit(EPOCH_DAY)).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    hours = F.hour(ts).cast("long")
+    minutes = F.minute(ts).cast("long")
+    return days * 86_400_000_000 + hours * 3_600_000_000 + minutes * 60_000_000 + (seconds * 1_000_000).cast("long")
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """``end - start`` in seconds as a double, fractions kept."""
+    return (epoch_micros(end) - epoch_micros(start)).cast("double") / 1_000_000

@@ -9,7 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.plans.warehouse import Warehouse
+from quayside.functions import cleanse
+from quayside.operators import quality
+from quayside.plans import marts, reports, shred
+from quayside.plans.warehouse import REPORT_AS_OF, Warehouse
+from quayside.sources.tables import CHANGE_EXTRACTS, read_current, read_source
 
 
 # ---- reference data and star schema ------------------------------------------
@@ -116,3 +120,163 @@ def mart_refresh(spark: SparkSession, base: str) -> DataFrame:
     wh = Warehouse(spark, base)
     wh.star_schema_refresh()
     return wh.mart_refresh()
+
+
+# ---- reports over current versions ------------------------------------------------
+def _cur(spark: SparkSession, base: str, name: str) -> DataFrame:
+    return read_current(spark, base, name)
+
+
+def _src(spark: SparkSession, base: str, name: str) -> DataFrame:
+    return read_source(spark, base, name)
+
+
+def latest_versions(spark: SparkSession, base: str) -> DataFrame:
+    return _cur(spark, base, "messages")
+
+
+def account_daily_activity_series(spark: SparkSession, base: str) -> DataFrame:
+    return reports.account_daily_activity_series(_cur(spark, base, "messages"), _cur(spark, base, "support_conversations"))
+
+
+def failed_messages_by_error(spark: SparkSession, base: str) -> DataFrame:
+    return reports.failed_messages_by_error(_cur(spark, base, "messages"), _src(spark, base, "error_codes"))
+
+
+def _unscoped_message_rows(spark: SparkSession, base: str) -> tuple[Warehouse, DataFrame]:
+    wh = Warehouse(spark, base)
+    return wh, wh.message_rows(None)
+
+
+def template_delivery_funnel(spark: SparkSession, base: str) -> DataFrame:
+    wh, rows = _unscoped_message_rows(spark, base)
+    return reports.template_delivery_funnel(rows, wh.template_dimension())
+
+
+def template_cost_by_market_month(spark: SparkSession, base: str) -> DataFrame:
+    wh, rows = _unscoped_message_rows(spark, base)
+    return reports.template_cost_by_market_month(rows, wh.template_dimension(), wh.contact_markets())
+
+
+def contact_rate_market(spark: SparkSession, base: str) -> DataFrame:
+    markets = marts.contact_markets(_cur(spark, base, "contacts"), _src(spark, base, "template_prices"))
+    return markets.select("contact_id", "phone_number", "market", "matched_code")
+
+
+def agent_weekly_activity(spark: SparkSession, base: str) -> DataFrame:
+    return reports.agent_weekly_activity(_cur(spark, base, "messages"), _cur(spark, base, "support_conversations"))
+
+
+def monthly_active_agents(spark: SparkSession, base: str) -> DataFrame:
+    return reports.monthly_active_agents(
+        _cur(spark, base, "messages"), _cur(spark, base, "support_conversations"), _src(spark, base, "account_users")
+    )
+
+
+def conversation_status_summary(spark: SparkSession, base: str) -> DataFrame:
+    return reports.conversation_status_summary(_cur(spark, base, "support_conversations"))
+
+
+def agent_contact_reach_31d(spark: SparkSession, base: str) -> DataFrame:
+    return reports.agent_contact_reach_31d(
+        _src(spark, base, "account_users"), _cur(spark, base, "messages"), _cur(spark, base, "support_conversations"),
+        REPORT_AS_OF,
+    )
+
+
+def dormant_agents(spark: SparkSession, base: str) -> DataFrame:
+    return reports.dormant_agents(
+        _src(spark, base, "account_users"), _cur(spark, base, "messages"), _cur(spark, base, "support_conversations"),
+        REPORT_AS_OF,
+    )
+
+
+def media_share_daily(spark: SparkSession, base: str) -> DataFrame:
+    return reports.media_share_daily(_cur(spark, base, "messages"), _src(spark, base, "attachments"))
+
+
+def orphan_rows_report(spark: SparkSession, base: str) -> DataFrame:
+    return reports.orphan_rows_report(
+        _cur(spark, base, "messages"),
+        _cur(spark, base, "support_conversations"),
+        _cur(spark, base, "contacts"),
+        _src(spark, base, "inboxes"),
+        _src(spark, base, "channel_whatsapp"),
+        _src(spark, base, "attachments"),
+        _src(spark, base, "account_users"),
+    )
+
+
+def duplicate_versions_report(spark: SparkSession, base: str) -> DataFrame:
+    parts = [reports.duplicate_versions_profile(n, _src(spark, base, n)) for n in CHANGE_EXTRACTS]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
+    parts = [reports.late_arrival_profile(n, _src(spark, base, n)) for n in CHANGE_EXTRACTS]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def top_accounts_by_outgoing_month(spark: SparkSession, base: str) -> DataFrame:
+    return reports.top_accounts_by_outgoing_month(_cur(spark, base, "messages"))
+
+
+def busiest_conversations(spark: SparkSession, base: str) -> DataFrame:
+    return reports.busiest_conversations(_cur(spark, base, "messages"), _cur(spark, base, "support_conversations"))
+
+
+def template_catalog_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    return reports.template_catalog_conflicts(_src(spark, base, "channel_whatsapp"))
+
+
+def contacts_without_conversations(spark: SparkSession, base: str) -> DataFrame:
+    return reports.contacts_without_conversations(_cur(spark, base, "contacts"), _cur(spark, base, "support_conversations"))
+
+
+def campaign_message_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    return reports.campaign_message_outcomes(
+        _cur(spark, base, "messages"), _cur(spark, base, "support_conversations"), _src(spark, base, "campaigns")
+    )
+
+
+def inbox_hourly_load(spark: SparkSession, base: str) -> DataFrame:
+    return reports.inbox_hourly_load(_cur(spark, base, "messages"))
+
+
+def message_status_transitions(spark: SparkSession, base: str) -> DataFrame:
+    return reports.message_status_transitions(_src(spark, base, "messages"))
+
+
+def first_response_time(spark: SparkSession, base: str) -> DataFrame:
+    return reports.first_response_time(_cur(spark, base, "messages"), _cur(spark, base, "support_conversations"))
+
+
+def message_error_codes(spark: SparkSession, base: str) -> DataFrame:
+    return reports.message_error_codes(_cur(spark, base, "messages"), _src(spark, base, "error_codes"))
+
+
+def message_template_params(spark: SparkSession, base: str) -> DataFrame:
+    return shred.message_template_params(_cur(spark, base, "messages"))
+
+
+# ---- cleansing and quality ------------------------------------------------------
+def clean_text_columns(spark: SparkSession, base: str) -> DataFrame:
+    contacts = _cur(spark, base, "contacts")
+    cols = ["name", "email", "phone_number", "location", "country_code"]
+    return cleanse.clean_text_columns(contacts, cols).select("id", *cols)
+
+
+def coerce_columns(spark: SparkSession, base: str) -> DataFrame:
+    return shred.coerce_message_fields(_cur(spark, base, "messages"))
+
+
+def convert_units(spark: SparkSession, base: str) -> DataFrame:
+    return shred.render_message_times(_cur(spark, base, "messages"), REPORT_AS_OF)
+
+
+def fill_sentinels(spark: SparkSession, base: str) -> DataFrame:
+    return cleanse.fill_sentinels(_cur(spark, base, "messages"))
+
+
+def drop_null_columns(spark: SparkSession, base: str) -> DataFrame:
+    return quality.drop_null_columns(_src(spark, base, "attachments"))
