@@ -7,11 +7,16 @@ folder in the session's shared checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.functions import cleanse
 from quayside.operators import quality
-from quayside.plans import marts, reports, shred
+from quayside.plans import approx, ingest, marts, pipeline, reports, shred
+from quayside.session import run_folder
+from quayside.sources.store import TableStore
 from quayside.plans.warehouse import REPORT_AS_OF, Warehouse
 from quayside.sources.tables import CHANGE_EXTRACTS, read_current, read_source
 
@@ -280,3 +285,70 @@ def fill_sentinels(spark: SparkSession, base: str) -> DataFrame:
 
 def drop_null_columns(spark: SparkSession, base: str) -> DataFrame:
     return quality.drop_null_columns(_src(spark, base, "attachments"))
+
+
+# ---- backfills, checks and approximate reports ---------------------------------
+def backfill_account_agg(spark: SparkSession, base: str) -> DataFrame:
+    return Warehouse(spark, base).backfill_account_agg(reports.PERIOD_START, reports.PERIOD_END)
+
+
+def backfill_active_users_cumulated(spark: SparkSession, base: str) -> DataFrame:
+    last = REPORT_AS_OF.date()
+    days = [last.replace(day=d) for d in range(1, last.day + 1)]
+    return Warehouse(spark, base).backfill_active_users_cumulated(days)
+
+
+def check_not_null_rules(spark: SparkSession, base: str) -> DataFrame:
+    wh = Warehouse(spark, base)
+    wh.star_schema_refresh()
+    return wh.check_not_null_rules()
+
+
+def approx_active_contacts_daily(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_active_contacts_daily(_cur(spark, base, "messages"))
+
+
+def approx_conversation_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_conversation_length_quantiles(_cur(spark, base, "messages"), _cur(spark, base, "support_conversations"))
+
+
+def approx_top_templates(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_top_templates(_cur(spark, base, "messages"))
+
+
+# ---- ingest ---------------------------------------------------------------------
+SNAPSHOT_AS_OF = datetime(2024, 4, 1, 0, 20, 0)
+RESUME_START = datetime(2024, 3, 29, 0, 0, 0)
+RESUME_STOP = (datetime(2024, 3, 30, 6, 0, 0), datetime(2024, 3, 30, 12, 0, 0))
+
+
+def ingest_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    store = TableStore(spark, run_folder(spark, "bronze"))
+    rows = ingest.snapshot_load(_src(spark, base, "accounts"), SNAPSHOT_AS_OF)
+    return store.write("accounts", rows, sort_by=["id"])
+
+
+def _replay(spark: SparkSession, base: str, history: bool) -> DataFrame:
+    store = TableStore(spark, run_folder(spark, "bronze"))
+    src = _src(spark, base, "messages")
+    first = src.agg(F.min(F.to_date("updated_at"))).first()[0]
+    return ingest.replay_schedule(store, "messages", src, REPORT_AS_OF, history, first)
+
+
+def ingest_incremental_latest(spark: SparkSession, base: str) -> DataFrame:
+    return _replay(spark, base, history=False)
+
+
+def ingest_incremental_history(spark: SparkSession, base: str) -> DataFrame:
+    return _replay(spark, base, history=True)
+
+
+def ingest_resume_from_marks(spark: SparkSession, base: str) -> DataFrame:
+    store = TableStore(spark, run_folder(spark, "bronze"))
+    runner = ingest.ScheduledIngest(spark, base, store)
+    runs = ingest.schedule(RESUME_START, REPORT_AS_OF, pauses=[RESUME_STOP])
+    return runner.run_schedule(runs)
+
+
+def end_to_end_refresh(spark: SparkSession, base: str) -> DataFrame:
+    return pipeline.end_to_end_refresh(spark, base, REPORT_AS_OF)

@@ -89,3 +89,63 @@ def fct_account_agg(
     out = users.join(people, "account_id").join(boxes, "account_id").join(msgs, "account_id").join(convs, "account_id")
     out = out.fillna(0, ["num_active_contacts", "num_cared_contacts", "num_active_conversations"])
     return schemas.conform(out.withColumn("partition_date", d), schemas.FCT_ACCOUNT_AGG)
+
+
+def fct_account_agg_days(
+    account_users: DataFrame,
+    contacts: DataFrame,
+    inboxes: DataFrame,
+    messages: DataFrame,
+    conversations: DataFrame,
+    first: date,
+    last: date,
+) -> DataFrame:
+    """The account measures of every UTC day from ``first`` to ``last`` in one pass.
+
+    Day-independent measures are computed once; day measures are grouped by (account,
+    day) instead of re-running the one-day plan per day. Each day's rows equal
+    :func:`fct_account_agg` for that day.
+    """
+    day = F.col("day")
+    users = account_users.groupBy("account_id").agg(F.count_distinct("user_id").alias("num_users"))
+    active_users = (
+        account_users.withColumn("day", F.to_date("active_at"))
+        .filter(day.between(first, last))
+        .groupBy("account_id", "day")
+        .agg(F.count_distinct("user_id").alias("num_active_users"))
+    )
+    people = contacts.groupBy("account_id").agg(F.count(F.lit(1)).alias("num_contacts"))
+    new_people = (
+        contacts.withColumn("day", F.to_date("created_at"))
+        .filter(day.between(first, last))
+        .groupBy("account_id", "day")
+        .agg(F.count(F.lit(1)).alias("num_new_contacts"))
+    )
+    boxes = inboxes.groupBy("account_id").agg(F.count(F.lit(1)).alias("num_inboxes"))
+    convs = conversations.groupBy("account_id").agg(F.count(F.lit(1)).alias("num_conversations"))
+    joined = joined_messages(messages, conversations)
+    with_messages = joined.groupBy("account_id").agg(F.count(F.lit(1)).alias("_any"))
+    per_day = message_day_measures(joined.filter(F.to_date("created_at").between(first, last)), F.to_date("created_at"))
+    accounts = users.join(people, "account_id").join(boxes, "account_id").join(with_messages, "account_id").join(
+        convs, "account_id"
+    )
+    spine = accounts.withColumn("day", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    out = spine.join(active_users, ["account_id", "day"], "left").join(new_people, ["account_id", "day"], "left")
+    out = out.join(per_day, ["account_id", "day"], "left")
+    out = out.select(
+        "account_id",
+        "num_users",
+        "num_contacts",
+        "num_inboxes",
+        "num_conversations",
+        F.col("day").alias("partition_date"),
+        F.coalesce("num_active_users", F.lit(0)).alias("num_active_users"),
+        F.coalesce("num_new_contacts", F.lit(0)).alias("num_new_contacts"),
+        F.coalesce("num_incoming", F.lit(0)).alias("num_incoming_messages"),
+        F.coalesce("num_outgoing", F.lit(0)).alias("num_outcoming_messages"),
+        F.coalesce("num_failed_outgoing", F.lit(0)).alias("num_failed_outcoming_messages"),
+        F.coalesce("num_active_contacts", F.lit(0)).alias("num_active_contacts"),
+        F.coalesce("num_cared_contacts", F.lit(0)).alias("num_cared_contacts"),
+        F.coalesce("num_active_conversations", F.lit(0)).alias("num_active_conversations"),
+    )
+    return schemas.conform(out, schemas.FCT_ACCOUNT_AGG)

@@ -137,3 +137,49 @@ def fct_active_users_cumulated(daily: DataFrame, as_of: datetime, hours: int = B
 def replace_load(stored: DataFrame, load: DataFrame, as_of: datetime) -> DataFrame:
     """Append ``load`` to the stored cumulated rows, replacing rows stamped with the same as_of."""
     return stored.filter(~F.col("etl_inserted").eqNullSafe(ntz(as_of))).unionByName(load)
+
+
+def cumulated_for_days(daily: DataFrame, as_ofs: list[datetime], hours: int = BUSINESS_UTC_OFFSET_HOURS) -> DataFrame:
+    """The cumulated rows each of ``as_ofs`` would have produced, in one pass.
+
+    A day's activity does not depend on when it is read, so one daily table (built
+    for the latest ``as_of``) serves every earlier one: each daily row is copied to
+    the report days it falls within 31 days of (a bounded fan-out of 31), then
+    grouped per (agent, account, report day). Rows equal
+    :func:`fct_active_users_cumulated` for each ``as_of``.
+    """
+    days = sorted({local_date(a, hours) for a in as_ofs})
+    stamp = {local_date(a, hours): a for a in as_ofs}
+    rows = latest_versions(daily, ("user_id", "account_id", "date_id"), ("etl_inserted",))
+    rows = rows.withColumn("day", date_from_id(F.col("date_id")))
+    report_days = F.array(*[F.lit(d) for d in days])
+    rows = rows.withColumn(
+        "report_day",
+        F.explode(F.filter(report_days, lambda r: (F.datediff(r, F.col("day")) >= 0) & (F.datediff(r, F.col("day")) < HISTORY_DAYS))),
+    )
+    rows = rows.withColumn("offset", F.datediff(F.col("report_day"), F.col("day")))
+    active = F.col("is_active_today") == 1
+    month_start = F.trunc(F.col("report_day"), "month")
+    grouped = rows.groupBy("user_id", "account_id", "report_day").agg(
+        F.max(F.when(F.col("offset") == 0, 1).otherwise(0)).alias("_has_today"),
+        F.max(F.when((F.col("offset") == 0) & active, 1).otherwise(0)).alias("is_daily_active"),
+        F.max(F.when((F.col("offset") < WEEK_SPAN_DAYS) & active, 1).otherwise(0)).alias("is_weekly_active"),
+        F.max(F.when((F.col("day") >= month_start) & active, 1).otherwise(0)).alias("is_monthly_active"),
+        _history("is_active_today").alias("_activity"),
+        _history("num_contacts").alias("_contacts"),
+        _history("num_messages").alias("_messages"),
+    ).filter(F.col("_has_today") == 1)
+    stamps = F.create_map(*[x for d in days for x in (F.lit(d), ntz(stamp[d]))])
+    out = grouped.withColumns(
+        {
+            "activity_array": F.array_join(F.col("_activity"), ARRAY_SEPARATOR),
+            "contact_array": F.array_join(F.col("_contacts"), ARRAY_SEPARATOR),
+            "message_array": F.array_join(F.col("_messages"), ARRAY_SEPARATOR),
+            "num_contacts_7d": _sum_first("_contacts", SHORT_SUM_DAYS),
+            "num_messages_7d": _sum_first("_messages", SHORT_SUM_DAYS),
+            "num_contacts_30d": _sum_first("_contacts", HISTORY_DAYS),
+            "num_messages_30d": _sum_first("_messages", HISTORY_DAYS),
+            "etl_inserted": stamps[F.col("report_day")],
+        }
+    )
+    return schemas.conform(out, schemas.FCT_ACTIVE_USERS_CUMULATED)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import schemas
-from quayside.functions.dates import BUSINESS_UTC_OFFSET_HOURS
+from quayside.functions.dates import BUSINESS_UTC_OFFSET_HOURS, ntz
+from quayside.operators import quality
 from quayside.plans import accounts, activity, dimensions, marts, messages, templates
 from quayside.session import run_folder
 from quayside.sources.store import TableStore
@@ -39,6 +40,24 @@ STAR_TABLES = (
     "fct_active_users_daily",
     "fct_active_users_cumulated",
 )
+# Declared not-null columns of the warehouse tables: 33 rules over eight tables.
+NOT_NULL_RULES = {
+    "fct_active_users_daily": (
+        "user_id", "account_id", "date_id", "month_id", "is_active_today", "num_contacts", "num_messages",
+        "num_contacts_replied", "etl_inserted",
+    ),
+    "fct_active_users_cumulated": (
+        "user_id", "account_id", "is_daily_active", "is_weekly_active", "is_monthly_active", "activity_array",
+        "contact_array", "message_array", "num_contacts_7d", "num_messages_7d", "num_contacts_30d",
+        "num_messages_30d", "etl_inserted",
+    ),
+    "dim_account": ("id", "name"),
+    "dim_user": ("id",),
+    "dim_campaign": ("id", "title"),
+    "dim_inbox": ("id", "name"),
+    "fct_account_agg": ("account_id",),
+    "fct_campaign_agg": ("campaign_id", "inbox_id", "account_id"),
+}
 MART_TABLES = (
     "cube_account",
     "cube_active_users_today",
@@ -198,11 +217,54 @@ class Warehouse:
         return self.store.write("fct_active_users_daily", self.daily_activity(), sort_by=["user_id", "account_id", "date_id"])
 
     def build_fct_active_users_cumulated(self) -> DataFrame:
+        """Append today's load; a rerun for the same as_of replaces that load's partition."""
         if not self.store.exists("fct_active_users_daily"):
             self.build_fct_active_users_daily()
         load = activity.fct_active_users_cumulated(self.store.read("fct_active_users_daily"), self.as_of, self.hours)
-        nxt = activity.replace_load(self.stored("fct_active_users_cumulated"), load, self.as_of)
-        return self.store.write("fct_active_users_cumulated", nxt, reads_itself=True)
+        return self._write_loads(load)
+
+    def _write_loads(self, loads: DataFrame) -> DataFrame:
+        """Cumulated loads are stored one partition per load day; only the written days are replaced."""
+        out = self.store.replace_partitions(
+            "fct_active_users_cumulated", loads.withColumn("load_day", F.to_date("etl_inserted")), ["load_day"]
+        )
+        return schemas.conform(out, schemas.FCT_ACTIVE_USERS_CUMULATED)
+
+    def backfill_active_users_cumulated(self, days: list[date]) -> DataFrame:
+        """Recompute the cumulated load of each local day in ``days`` (as_of = that day at the same time)."""
+        if not self.store.exists("fct_active_users_daily"):
+            self.build_fct_active_users_daily()
+        as_ofs = [datetime.combine(d, self.as_of.time()) for d in days]
+        loads = activity.cumulated_for_days(self.store.read("fct_active_users_daily"), as_ofs, self.hours)
+        self._write_loads(loads)
+        stamps = [a for a in as_ofs]
+        out = schemas.conform(self.store.read("fct_active_users_cumulated"), schemas.FCT_ACTIVE_USERS_CUMULATED)
+        return out.filter(F.col("etl_inserted").isin(*[ntz(a) for a in stamps]))
+
+    def backfill_account_agg(self, first: date, last: date) -> DataFrame:
+        """Rebuild every day's account measures from ``first`` to ``last``, one partition per day."""
+        rows = accounts.fct_account_agg_days(
+            self.source("account_users"),
+            self.current("contacts"),
+            self.source("inboxes"),
+            self.current("messages"),
+            self.current("support_conversations"),
+            first,
+            last,
+        )
+        self.store.replace_partitions("fct_account_agg", rows, ["partition_date"])
+        out = schemas.conform(self.store.read("fct_account_agg"), schemas.FCT_ACCOUNT_AGG)
+        return out.filter(F.col("partition_date").between(first, last))
+
+    def declare_empty_tables(self) -> None:
+        """Declared tables that no builder loads exist as empty tables of their schema."""
+        for name in ("fct_campaign_agg", "fct_campaign_transaction"):
+            if not self.store.exists(name):
+                self.store.write(name, self.spark.createDataFrame([], schemas.TABLE_SCHEMAS[name]))
+
+    def check_not_null_rules(self) -> DataFrame:
+        tables = {name: self.store.read(name) for name in NOT_NULL_RULES}
+        return quality.not_null_violations(self.spark, tables, NOT_NULL_RULES)
 
     # ---- marts --------------------------------------------------------------
     def cube_account(self) -> DataFrame:
@@ -220,7 +282,7 @@ class Warehouse:
 
     def cube_active_users_cumulated(self) -> DataFrame:
         cum = (
-            self.store.read("fct_active_users_cumulated")
+            schemas.conform(self.store.read("fct_active_users_cumulated"), schemas.FCT_ACTIVE_USERS_CUMULATED)
             if self.store.exists("fct_active_users_cumulated")
             else self.build_fct_active_users_cumulated()
         )
@@ -272,6 +334,7 @@ class Warehouse:
         counts["fct_account_agg"] = self.build_fct_account_agg().count()
         counts["fct_active_users_daily"] = self.build_fct_active_users_daily().count()
         counts["fct_active_users_cumulated"] = self.build_fct_active_users_cumulated().count()
+        self.declare_empty_tables()
         return self._counts({name: counts[name] for name in STAR_TABLES})
 
     def mart_refresh(self) -> DataFrame:
