@@ -18,7 +18,9 @@ from quayside.plans import approx, ingest, marts, pipeline, reports, shred
 from quayside.session import run_folder
 from quayside.sources.store import TableStore
 from quayside.plans.warehouse import REPORT_AS_OF, Warehouse
-from quayside.sources.tables import CHANGE_EXTRACTS, read_current, read_source
+from quayside.plans import messages as messages_plan
+from quayside.sources.tables import CHANGE_EXTRACTS, read_current, read_source, table_path
+from quayside.streaming import messages as streaming
 
 
 # ---- reference data and star schema ------------------------------------------
@@ -352,3 +354,26 @@ def ingest_resume_from_marks(spark: SparkSession, base: str) -> DataFrame:
 
 def end_to_end_refresh(spark: SparkSession, base: str) -> DataFrame:
     return pipeline.end_to_end_refresh(spark, base, REPORT_AS_OF)
+
+
+# ---- streaming ------------------------------------------------------------------
+def _message_changes(spark: SparkSession, base: str) -> DataFrame:
+    path = table_path(base, "messages")
+    return streaming.message_stream(spark, path, spark.read.parquet(path).schema)
+
+
+def stream_messages_to_bronze(spark: SparkSession, base: str) -> DataFrame:
+    return streaming.upsert_messages_to_bronze(spark, _message_changes(spark, base), run_folder(spark, "stream"))
+
+
+def stream_account_daily_counts(spark: SparkSession, base: str) -> DataFrame:
+    return streaming.account_daily_counts(spark, _message_changes(spark, base), run_folder(spark, "stream"))
+
+
+def stream_template_status_counts(spark: SparkSession, base: str) -> DataFrame:
+    templates = Warehouse(spark, base).template_dimension()
+
+    def resolve(stream: DataFrame) -> DataFrame:
+        return messages_plan.resolve_template(messages_plan.with_template_fields(stream), templates)
+
+    return streaming.template_status_counts(spark, _message_changes(spark, base), resolve, run_folder(spark, "stream"))
