@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from quayside.functions import cleanse
 from quayside.operators import quality
-from quayside.plans import approx, ingest, marts, pipeline, reports, shred
+from quayside import schemas
+from quayside.plans import approx, campaigns, ingest, marts, pipeline, reports, shred
+from quayside.sources import jdbc
 from quayside.session import run_folder
 from quayside.sources.store import TableStore
 from quayside.plans.warehouse import REPORT_AS_OF, Warehouse
@@ -377,3 +379,48 @@ def stream_template_status_counts(spark: SparkSession, base: str) -> DataFrame:
         return messages_plan.resolve_template(messages_plan.with_template_fields(stream), templates)
 
     return streaming.template_status_counts(spark, _message_changes(spark, base), resolve, run_folder(spark, "stream"))
+
+
+# ---- campaigns and serving copies -----------------------------------------------
+def _campaign_transactions(spark: SparkSession, base: str) -> tuple[Warehouse, DataFrame]:
+    wh = Warehouse(spark, base)
+    rows = campaigns.campaign_transactions(
+        _cur(spark, base, "messages"), _cur(spark, base, "support_conversations"), _src(spark, base, "campaigns"),
+        wh.template_dimension(), _src(spark, base, "error_codes"),
+    )
+    return wh, rows
+
+
+def campaign_transaction(spark: SparkSession, base: str) -> DataFrame:
+    wh, rows = _campaign_transactions(spark, base)
+    return wh.store.write("fct_campaign_transaction", rows, sort_by=["campaign_id", "message_id"])
+
+
+def campaign_agg(spark: SparkSession, base: str) -> DataFrame:
+    wh, rows = _campaign_transactions(spark, base)
+    stored = wh.store.write("fct_campaign_transaction", rows, sort_by=["campaign_id", "message_id"])
+    return wh.store.write("fct_campaign_agg", campaigns.campaign_summary(stored), sort_by=["campaign_id"])
+
+
+SERVING_TABLE = "fct_active_users_daily_dwh"
+SERVING_KEY = ("user_id", "account_id", "date_id")
+
+
+def publish_active_users_dwh(spark: SparkSession, base: str, url: str | None = None) -> DataFrame:
+    """Build the daily activity fact and publish it to the serving database, read back after the write.
+
+    Without a ``url`` the serving copy goes to an embedded Derby database in the run folder.
+    """
+    wh = Warehouse(spark, base)
+    daily = wh.build_fct_active_users_daily()
+    url = url or f"jdbc:derby:{wh.store.root}/serving;create=true"
+    jdbc.create_table(spark, url, SERVING_TABLE, SERVING_DDL, SERVING_KEY)
+    jdbc.publish_jdbc(daily, url, SERVING_TABLE)
+    return schemas.conform(jdbc.scan_jdbc(spark, url, SERVING_TABLE), schemas.FCT_ACTIVE_USERS_DAILY)
+
+
+SERVING_DDL = (
+    "user_id BIGINT NOT NULL, account_id BIGINT NOT NULL, date_id INT NOT NULL, month_id INT NOT NULL, "
+    "is_active_today INT NOT NULL, num_contacts INT NOT NULL, num_messages INT NOT NULL, "
+    "num_contacts_replied INT NOT NULL, etl_inserted TIMESTAMP NOT NULL"
+)

@@ -150,6 +150,19 @@ def replay_schedule(
     return store.read(name).drop("load_month")
 
 
+def snapshot_into(store: TableStore, name: str, source: DataFrame, run_at: datetime,
+                  hours: int = BUSINESS_UTC_OFFSET_HOURS) -> DataFrame:
+    """Replace bronze table ``name`` with a snapshot load, widening it for new source columns.
+
+    Stored columns keep their order; columns the source no longer has read NULL;
+    new source columns are appended at the end.
+    """
+    rows = snapshot_load(source, run_at, hours)
+    if store.exists(name):
+        rows = evolve_to(rows, store.read(name).schema)
+    return store.write(name, rows, sort_by=["id"], reads_itself=store.exists(name))
+
+
 # ---- scheduled ingest with saved high-water marks ---------------------------------
 @dataclass(frozen=True)
 class IngestSpec:
@@ -208,10 +221,7 @@ class ScheduledIngest:
     def load(self, spec: IngestSpec, lo: datetime | None, run_at: datetime) -> None:
         src = read_source(self.spark, self.base, spec.table)
         if spec.ingest_type == "snapshot":
-            rows = snapshot_load(src, run_at, self.hours)
-            if self.store.exists(spec.table):
-                rows = evolve_to(rows, self.store.read(spec.table).schema)
-            self.store.write(spec.table, rows, sort_by=["id"])
+            snapshot_into(self.store, spec.table, src, run_at, self.hours)
             return
         batch = audit_range(normalize_types(captured_versions(src)), lo, run_at, spec.audit_column)
         batch = batch.withColumns({"_run_at": ntz(run_at), "_load_day": F.lit(local_date(run_at, self.hours))})
