@@ -80,3 +80,16 @@ def channel_header_type(components: Column) -> Column:
     """Format of the first component unless it is TEXT or missing."""
     fmt = F.get(components, 0).getField("format")
     return F.when(fmt != "TEXT", fmt)
+
+
+# Reference SQL (DuckDB dialect): external_error of content_attributes stored plain or
+# wrapped in a JSON string; malformed text gives NULL.
+EXTERNAL_ERROR_SQL = (
+    "CASE WHEN json_valid(content_attributes) THEN CASE json_type(content_attributes::JSON) "
+    "WHEN 'VARCHAR' THEN CASE WHEN json_valid(content_attributes::JSON ->> '$') "
+    "AND json_type((content_attributes::JSON ->> '$')::JSON) = 'OBJECT' "
+    "THEN (content_attributes::JSON ->> '$')::JSON ->> '$.external_error' END "
+    "WHEN 'OBJECT' THEN content_attributes::JSON ->> '$.external_error' END END"
+)
+# Reference SQL (DuckDB dialect): integer code of an error text.
+ERROR_CODE_SQL = "TRY_CAST(NULLIF(regexp_extract({err}, '(\\d+):', 1), '') AS INTEGER)"

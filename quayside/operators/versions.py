@@ -45,3 +45,14 @@ def rows_at_global_max(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     maxima = df.agg(*[F.max(c).alias(f"_max_{c}") for c in cols])
     cond = [df[c] == maxima[f"_max_{c}"] for c in cols]
     return df.join(F.broadcast(maxima), on=cond, how="left_semi")
+
+
+# Reference SQL (DuckDB dialect) of latest_versions for the three change extracts,
+# used by tests to state report results independently of the DataFrame code.
+_LATEST = (
+    "SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY id "
+    "ORDER BY updated_at DESC NULLS LAST, etl_inserted DESC) AS _rn FROM {table}) WHERE _rn = 1"
+)
+CURRENT_MESSAGES_SQL = _LATEST.format(table="messages")
+CURRENT_CONTACTS_SQL = _LATEST.format(table="contacts")
+CURRENT_CONVERSATIONS_SQL = _LATEST.format(table="support_conversations")

@@ -21,8 +21,9 @@ from quayside.functions.dates import (
     seconds_between,
     shift_hours,
 )
-from quayside.functions.json import error_code, external_error, integer_text
+from quayside.functions.json import ERROR_CODE_SQL, EXTERNAL_ERROR_SQL, error_code, external_error, integer_text
 from quayside.operators.joins import day_spine, exists_flag, first_by_max
+from quayside.operators.versions import CURRENT_CONTACTS_SQL, CURRENT_CONVERSATIONS_SQL, CURRENT_MESSAGES_SQL
 from quayside.plans.accounts import joined_messages, message_day_measures
 from quayside.plans.marts import priced_template_messages
 from quayside.plans.templates import WHATSAPP_CHANNEL_TYPE, channel_template_elements
@@ -395,3 +396,163 @@ def message_error_codes(messages: DataFrame, error_codes: DataFrame) -> DataFram
     types = F.broadcast(error_codes.select(F.col("code").alias("error_code"), "error_type"))
     return m.join(types, "error_code", "left").select("id", "account_id", "external_error", "error_code", "error_type")
 
+
+
+# ---- reference SQL (DuckDB dialect) of the reports, for tests ---------------------
+
+_JOINED = (
+    f"WITH m AS ({CURRENT_MESSAGES_SQL}), c AS ({CURRENT_CONVERSATIONS_SQL}), "
+    "j AS (SELECT m.*, c.contact_id AS conv_contact_id FROM m JOIN c ON m.account_id = c.account_id "
+    "AND m.conversation_id = c.id)"
+)
+
+ACCOUNT_DAILY_ACTIVITY_SERIES_SQL = f"""{_JOINED},
+days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2024-01-01', DATE '2024-04-01', INTERVAL 1 DAY) t(d)),
+accts AS (SELECT DISTINCT account_id FROM j),
+agg AS (SELECT account_id, CAST(created_at AS DATE) AS day,
+  count(*) FILTER (WHERE message_type = 0) AS num_incoming,
+  count(*) FILTER (WHERE message_type = 1) AS num_outgoing,
+  count(*) FILTER (WHERE message_type = 1 AND ({EXTERNAL_ERROR_SQL}) IS NOT NULL) AS num_failed_outgoing,
+  count(DISTINCT sender_id) FILTER (WHERE message_type = 0) AS num_active_contacts,
+  count(DISTINCT conversation_id) AS num_active_conversations
+  FROM j GROUP BY ALL)
+SELECT a.account_id, d.day,
+  CAST(coalesce(num_incoming, 0) AS BIGINT) AS num_incoming, CAST(coalesce(num_outgoing, 0) AS BIGINT) AS num_outgoing,
+  CAST(coalesce(num_failed_outgoing, 0) AS BIGINT) AS num_failed_outgoing,
+  CAST(coalesce(num_active_contacts, 0) AS BIGINT) AS num_active_contacts,
+  CAST(coalesce(num_active_conversations, 0) AS BIGINT) AS num_active_conversations
+FROM accts a CROSS JOIN days d LEFT JOIN agg g ON g.account_id = a.account_id AND g.day = d.day"""
+
+FAILED_MESSAGES_BY_ERROR_SQL = f"""WITH m AS ({CURRENT_MESSAGES_SQL}),
+f AS (SELECT account_id, CAST(created_at AS DATE) AS day, {ERROR_CODE_SQL.format(err="err")} AS error_code
+      FROM (SELECT *, {EXTERNAL_ERROR_SQL} AS err FROM m) WHERE message_type = 1 AND err IS NOT NULL)
+SELECT f.account_id, f.day, f.error_code, e.error_type, count(*) AS num_failed
+FROM f LEFT JOIN error_codes e ON e.code = f.error_code GROUP BY ALL"""
+
+CONVERSATION_STATUS_SUMMARY_SQL = f"""WITH c AS ({CURRENT_CONVERSATIONS_SQL})
+SELECT account_id, inbox_id, status, count(*) AS num_conversations,
+  count(*) FILTER (WHERE assignee_id IS NULL) AS num_unassigned, count(DISTINCT contact_id) AS num_contacts
+FROM c GROUP BY ALL"""
+
+MEDIA_SHARE_DAILY_SQL = f"""WITH m AS ({CURRENT_MESSAGES_SQL}),
+f AS (SELECT m.account_id, CAST(m.created_at AS DATE) AS day,
+        m.id IN (SELECT message_id FROM attachments WHERE message_id IS NOT NULL) AS has_media FROM m)
+SELECT account_id, day, count(*) AS num_messages, CAST(count(*) FILTER (WHERE has_media) AS BIGINT) AS num_with_media,
+  count(*) FILTER (WHERE has_media) / count(*) AS media_share FROM f GROUP BY ALL"""
+
+INBOX_HOURLY_LOAD_SQL = f"""WITH m AS ({CURRENT_MESSAGES_SQL})
+SELECT inbox_id, CAST(hour(created_at + INTERVAL 7 HOUR) AS INTEGER) AS hour, count(*) AS num_incoming,
+  count(DISTINCT CAST(created_at + INTERVAL 7 HOUR AS DATE)) AS num_days
+FROM m WHERE message_type = 0 GROUP BY ALL"""
+
+MESSAGE_ERROR_CODES_SQL = f"""WITH m AS ({CURRENT_MESSAGES_SQL}),
+f AS (SELECT id, account_id, {EXTERNAL_ERROR_SQL} AS external_error FROM m)
+SELECT f.id, f.account_id, f.external_error, {ERROR_CODE_SQL.format(err="f.external_error")} AS error_code, e.error_type
+FROM f LEFT JOIN error_codes e ON e.code = {ERROR_CODE_SQL.format(err="f.external_error")}
+WHERE f.external_error IS NOT NULL"""
+
+TOP_ACCOUNTS_BY_OUTGOING_MONTH_SQL = f"""WITH m AS ({CURRENT_MESSAGES_SQL}),
+g AS (SELECT CAST(strftime(created_at, '%Y%m') AS INTEGER) AS month_id, account_id, count(*) AS num_outgoing
+      FROM m WHERE message_type = 1 GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY month_id ORDER BY num_outgoing DESC, account_id) AS INTEGER) AS rank FROM g)
+SELECT month_id, rank, account_id, num_outgoing FROM r WHERE rank <= 10"""
+
+BUSIEST_CONVERSATIONS_SQL = f"""WITH m AS ({CURRENT_MESSAGES_SQL}), c AS ({CURRENT_CONVERSATIONS_SQL}),
+g AS (SELECT m.conversation_id, c.account_id, c.inbox_id, count(*) AS num_messages
+      FROM m JOIN c ON m.conversation_id = c.id GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY num_messages DESC, conversation_id) AS INTEGER) AS rank FROM g)
+SELECT rank, conversation_id, account_id, inbox_id, num_messages FROM r WHERE rank <= 100"""
+
+CONTACTS_WITHOUT_CONVERSATIONS_SQL = f"""WITH p AS ({CURRENT_CONTACTS_SQL}), c AS ({CURRENT_CONVERSATIONS_SQL})
+SELECT account_id, count(*) AS num_contacts,
+  count(*) FILTER (WHERE id NOT IN (SELECT contact_id FROM c WHERE contact_id IS NOT NULL)) AS num_without_conversation
+FROM p GROUP BY ALL"""
+
+AGENT_WEEKLY_ACTIVITY_SQL = f"""{_JOINED},
+a AS (SELECT *, CAST(created_at + INTERVAL 7 HOUR AS DATE) AS day FROM j
+      WHERE message_type = 1 AND sender_type = 'User' AND sender_id IS NOT NULL)
+SELECT sender_id AS user_id, account_id, CAST(date_trunc('week', day) AS DATE) AS week_start, count(*) AS num_messages,
+  count(DISTINCT conv_contact_id) AS num_contacts, CAST(count(DISTINCT day) AS INTEGER) AS active_days
+FROM a GROUP BY ALL"""
+
+MONTHLY_ACTIVE_AGENTS_SQL = f"""{_JOINED},
+a AS (SELECT account_id, CAST(strftime(created_at + INTERVAL 7 HOUR, '%Y%m') AS INTEGER) AS month_id, sender_id FROM j
+      WHERE message_type = 1 AND sender_type = 'User' AND sender_id IS NOT NULL),
+g AS (SELECT account_id, month_id, count(DISTINCT sender_id) AS num_active_agents FROM a GROUP BY ALL),
+mem AS (SELECT account_id, count(DISTINCT user_id) AS num_members FROM account_users GROUP BY ALL)
+SELECT g.account_id, g.month_id, g.num_active_agents, CAST(coalesce(mem.num_members, 0) AS BIGINT) AS num_members,
+  CASE WHEN coalesce(mem.num_members, 0) > 0 THEN g.num_active_agents / mem.num_members END AS active_share
+FROM g LEFT JOIN mem ON mem.account_id = g.account_id"""
+
+AGENT_CONTACT_REACH_31D_SQL = f"""{_JOINED},
+a AS (SELECT sender_id AS user_id, account_id, CAST(created_at + INTERVAL 7 HOUR AS DATE) AS day, conv_contact_id FROM j
+      WHERE message_type = 1 AND sender_id IS NOT NULL
+        AND CAST(created_at + INTERVAL 7 HOUR AS DATE) BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'),
+ex AS (SELECT user_id, account_id, count(DISTINCT conv_contact_id) AS distinct_contacts FROM a GROUP BY ALL),
+dd AS (SELECT user_id, account_id, sum(n) AS sum_daily_contacts FROM
+       (SELECT user_id, account_id, day, count(DISTINCT conv_contact_id) AS n FROM a GROUP BY ALL) GROUP BY ALL),
+p AS (SELECT DISTINCT user_id, account_id FROM account_users WHERE user_id IS NOT NULL AND account_id IS NOT NULL)
+SELECT p.user_id, p.account_id, CAST(coalesce(distinct_contacts, 0) AS BIGINT) AS distinct_contacts,
+  CAST(coalesce(sum_daily_contacts, 0) AS BIGINT) AS sum_daily_contacts
+FROM p LEFT JOIN ex USING (user_id, account_id) LEFT JOIN dd USING (user_id, account_id)"""
+
+DORMANT_AGENTS_SQL = f"""{_JOINED},
+o AS (SELECT account_id, sender_id AS user_id, created_at, CAST(created_at + INTERVAL 7 HOUR AS DATE) AS day FROM j
+      WHERE message_type = 1 AND sender_id IS NOT NULL),
+p AS (SELECT account_id, user_id, role FROM (SELECT *, row_number() OVER (PARTITION BY account_id, user_id
+      ORDER BY updated_at DESC NULLS LAST, id DESC) AS rn FROM account_users
+      WHERE account_id IS NOT NULL AND user_id IS NOT NULL) WHERE rn = 1)
+SELECT p.account_id, p.user_id, p.role, (SELECT max(created_at) FROM o WHERE o.account_id = p.account_id
+  AND o.user_id = p.user_id) AS last_outgoing_at
+FROM p WHERE NOT EXISTS (SELECT 1 FROM o WHERE o.account_id = p.account_id AND o.user_id = p.user_id
+  AND o.day BETWEEN DATE '2024-03-02' AND DATE '2024-03-31')"""
+
+MESSAGE_STATUS_TRANSITIONS_SQL = """WITH r AS (SELECT DISTINCT id, status, updated_at, etl_inserted FROM messages),
+s AS (SELECT *, lag(status) OVER w AS from_status, row_number() OVER w AS rn FROM r
+      WINDOW w AS (PARTITION BY id ORDER BY updated_at ASC NULLS FIRST, etl_inserted ASC))
+SELECT CAST(updated_at AS DATE) AS day, from_status, status AS to_status, count(*) AS num_transitions
+FROM s WHERE rn > 1 AND from_status IS DISTINCT FROM status GROUP BY ALL"""
+
+DUPLICATE_VERSIONS_REPORT_SQL = """SELECT 'contacts' AS table_name, (SELECT count(*) FROM contacts) AS num_rows,
+  (SELECT count(DISTINCT id) FROM contacts) AS num_ids,
+  (SELECT count(*) FROM (SELECT id FROM (SELECT DISTINCT * FROM contacts) GROUP BY id HAVING count(*) >= 2)) AS num_versioned_ids,
+  (SELECT count(*) FROM contacts) - (SELECT count(*) FROM (SELECT DISTINCT * FROM contacts)) AS num_copies
+UNION ALL SELECT 'support_conversations', (SELECT count(*) FROM support_conversations),
+  (SELECT count(DISTINCT id) FROM support_conversations),
+  (SELECT count(*) FROM (SELECT id FROM (SELECT DISTINCT * FROM support_conversations) GROUP BY id HAVING count(*) >= 2)),
+  (SELECT count(*) FROM support_conversations) - (SELECT count(*) FROM (SELECT DISTINCT * FROM support_conversations))
+UNION ALL SELECT 'messages', (SELECT count(*) FROM messages), (SELECT count(DISTINCT id) FROM messages),
+  (SELECT count(*) FROM (SELECT id FROM (SELECT DISTINCT * FROM messages) GROUP BY id HAVING count(*) >= 2)),
+  (SELECT count(*) FROM messages) - (SELECT count(*) FROM (SELECT DISTINCT * FROM messages))"""
+
+_LATE = """SELECT '{t}' AS table_name, partition_value, count(*) AS num_rows,
+  count(*) FILTER (WHERE etl_inserted > updated_at + INTERVAL 24 HOUR) AS num_late,
+  max(epoch_us(etl_inserted) - epoch_us(updated_at)) / 3600e6 AS max_lag_hours FROM {t} GROUP BY ALL"""
+LATE_ARRIVAL_REPORT_SQL = " UNION ALL ".join(_LATE.format(t=t) for t in ("contacts", "support_conversations", "messages"))
+
+FIRST_RESPONSE_TIME_SQL = f"""{_JOINED},
+fi AS (SELECT account_id, conversation_id, min(created_at) AS first_in_at FROM j WHERE message_type = 0 GROUP BY ALL),
+rp AS (SELECT fi.account_id, fi.conversation_id, min(j.created_at) AS reply_at FROM fi JOIN j
+       ON j.account_id = fi.account_id AND j.conversation_id = fi.conversation_id
+       WHERE j.message_type = 1 AND j.sender_type = 'User' AND j.sender_id IS NOT NULL AND j.created_at >= fi.first_in_at
+       GROUP BY ALL),
+w AS (SELECT fi.*, rp.reply_at, (epoch_us(rp.reply_at) - epoch_us(fi.first_in_at)) / 1e6 AS wait FROM fi
+      LEFT JOIN rp USING (account_id, conversation_id))
+SELECT account_id, CAST(first_in_at AS DATE) AS day, count(*) AS num_conversations, count(reply_at) AS num_answered,
+  avg(wait) AS avg_wait_seconds, max(wait) AS max_wait_seconds FROM w GROUP BY ALL"""
+
+TEMPLATE_CATALOG_CONFLICTS_SQL = """WITH e AS (SELECT id AS channel_id, unnest(from_json(message_templates,
+  '[{"id":"VARCHAR","name":"VARCHAR"}]'), recursive := true) FROM channel_whatsapp
+  WHERE json_valid(message_templates) AND json_type(message_templates::JSON) = 'ARRAY')
+SELECT id AS template_id, count(*) AS num_listings, count(DISTINCT channel_id) AS num_channels,
+  count(DISTINCT name) AS num_names FROM e WHERE id IS NOT NULL GROUP BY ALL HAVING count(*) >= 2"""
+
+CAMPAIGN_MESSAGE_OUTCOMES_SQL = f"""WITH m AS ({CURRENT_MESSAGES_SQL}), c AS ({CURRENT_CONVERSATIONS_SQL}),
+cm AS (SELECT m.*, TRY_CAST(additional_attributes::JSON ->> '$.campaign_id' AS BIGINT) AS campaign_id, c.contact_id
+       FROM m LEFT JOIN c ON m.conversation_id = c.id WHERE json_valid(additional_attributes)),
+g AS (SELECT campaign_id, count(*) AS num_messages, count(*) FILTER (WHERE status = 1) AS num_delivered,
+      count(*) FILTER (WHERE status = 2) AS num_read, count(*) FILTER (WHERE status = 3) AS num_failed,
+      count(DISTINCT contact_id) AS num_contacts FROM cm WHERE campaign_id IS NOT NULL GROUP BY ALL)
+SELECT k.id AS campaign_id, k.title, coalesce(num_messages, 0) AS num_messages, coalesce(num_delivered, 0) AS num_delivered,
+  coalesce(num_read, 0) AS num_read, coalesce(num_failed, 0) AS num_failed, coalesce(num_contacts, 0) AS num_contacts
+FROM campaigns k LEFT JOIN g ON g.campaign_id = k.id"""
