@@ -149,3 +149,50 @@ def fct_account_agg_days(
         F.coalesce("num_active_conversations", F.lit(0)).alias("num_active_conversations"),
     )
     return schemas.conform(out, schemas.FCT_ACCOUNT_AGG)
+
+
+# ---- reference SQL (DuckDB dialect) of the account measures, for tests -----------
+def account_measures_sql(first: str, last: str) -> str:
+    """Reference SQL of the measures for UTC days ``first``..``last`` (ISO dates)."""
+    from quayside.functions.json import EXTERNAL_ERROR_SQL
+    from quayside.operators.versions import CURRENT_CONTACTS_SQL, CURRENT_CONVERSATIONS_SQL, CURRENT_MESSAGES_SQL
+
+    return f"""WITH m AS ({CURRENT_MESSAGES_SQL}), c AS ({CURRENT_CONVERSATIONS_SQL}), p AS ({CURRENT_CONTACTS_SQL}),
+j AS (SELECT m.*, CAST(m.created_at AS DATE) AS day, c.contact_id AS conv_contact_id FROM m JOIN c
+      ON m.account_id = c.account_id AND m.conversation_id = c.id),
+days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '{first}', DATE '{last}' + 1, INTERVAL 1 DAY) t(d)),
+u AS (SELECT account_id, count(DISTINCT user_id) AS num_users FROM account_users GROUP BY ALL),
+ua AS (SELECT account_id, CAST(active_at AS DATE) AS day, count(DISTINCT user_id) AS n FROM account_users GROUP BY ALL),
+ct AS (SELECT account_id, count(*) AS num_contacts FROM p GROUP BY ALL),
+cn AS (SELECT account_id, CAST(created_at AS DATE) AS day, count(*) AS n FROM p GROUP BY ALL),
+ib AS (SELECT account_id, count(*) AS num_inboxes FROM inboxes GROUP BY ALL),
+cv AS (SELECT account_id, count(*) AS num_conversations FROM c GROUP BY ALL),
+anyj AS (SELECT DISTINCT account_id FROM j),
+md AS (SELECT account_id, day, count(*) FILTER (WHERE message_type = 0) AS inc, count(*) FILTER (WHERE message_type = 1) AS outg,
+       count(*) FILTER (WHERE message_type = 1 AND ({EXTERNAL_ERROR_SQL}) IS NOT NULL) AS failed,
+       count(DISTINCT sender_id) FILTER (WHERE message_type = 0) AS act,
+       count(DISTINCT conv_contact_id) FILTER (WHERE message_type = 1) AS cared,
+       count(DISTINCT conversation_id) AS convs FROM j GROUP BY ALL),
+a AS (SELECT account_id FROM u JOIN ct USING (account_id) JOIN ib USING (account_id) JOIN anyj USING (account_id)
+      JOIN cv USING (account_id))
+SELECT a.account_id, CAST(coalesce(ua.n, 0) AS INTEGER) AS num_active_users, CAST(u.num_users AS INTEGER) AS num_users,
+  CAST(coalesce(md.inc, 0) AS INTEGER) AS num_incoming_messages,
+  CAST(coalesce(md.failed, 0) AS INTEGER) AS num_failed_outcoming_messages,
+  CAST(coalesce(md.outg, 0) AS INTEGER) AS num_outcoming_messages, CAST(ib.num_inboxes AS INTEGER) AS num_inboxes,
+  CAST(coalesce(cn.n, 0) AS INTEGER) AS num_new_contacts, CAST(coalesce(md.act, 0) AS INTEGER) AS num_active_contacts,
+  CAST(coalesce(md.cared, 0) AS INTEGER) AS num_cared_contacts, CAST(ct.num_contacts AS INTEGER) AS num_contacts,
+  CAST(coalesce(md.convs, 0) AS INTEGER) AS num_active_conversations,
+  CAST(cv.num_conversations AS INTEGER) AS num_conversations, days.day AS partition_date
+FROM a CROSS JOIN days JOIN u USING (account_id) JOIN ct USING (account_id) JOIN ib USING (account_id)
+JOIN cv USING (account_id)
+LEFT JOIN ua ON ua.account_id = a.account_id AND ua.day = days.day
+LEFT JOIN cn ON cn.account_id = a.account_id AND cn.day = days.day
+LEFT JOIN md ON md.account_id = a.account_id AND md.day = days.day"""
+
+
+FCT_ACCOUNT_AGG_SQL = account_measures_sql("2024-03-31", "2024-03-31")
+BACKFILL_ACCOUNT_AGG_SQL = account_measures_sql("2024-01-01", "2024-03-31")
+CUBE_ACCOUNT_SQL = f"""WITH f AS ({FCT_ACCOUNT_AGG_SQL}),
+d AS (SELECT id, name FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST,
+      etl_inserted DESC) AS _rn FROM accounts) WHERE _rn = 1)
+SELECT f.account_id, d.name AS branch_name, f.* EXCLUDE (account_id) FROM f JOIN d ON d.id = f.account_id"""

@@ -183,3 +183,53 @@ def cumulated_for_days(daily: DataFrame, as_ofs: list[datetime], hours: int = BU
         }
     )
     return schemas.conform(out, schemas.FCT_ACTIVE_USERS_CUMULATED)
+
+
+# ---- reference SQL (DuckDB dialect) of daily and cumulated activity, for tests ------
+def daily_activity_sql(today: str, as_of: str) -> str:
+    from quayside.operators.versions import CURRENT_CONVERSATIONS_SQL, CURRENT_MESSAGES_SQL
+
+    return f"""WITH m AS ({CURRENT_MESSAGES_SQL}), c AS ({CURRENT_CONVERSATIONS_SQL}),
+j AS (SELECT m.account_id, m.sender_id, m.message_type, CAST(m.created_at + INTERVAL 7 HOUR AS DATE) AS day,
+      c.contact_id, c.account_id AS conv_account_id, c.assignee_id FROM m JOIN c ON m.conversation_id = c.id),
+mem AS (SELECT account_id, user_id, CAST(min(created_at) + INTERVAL 7 HOUR AS DATE) + 1 AS first_day FROM account_users
+        WHERE account_id IS NOT NULL AND user_id IS NOT NULL GROUP BY ALL),
+sp AS (SELECT user_id, account_id, CAST(unnest(generate_series(first_day, DATE '{today}', INTERVAL 1 DAY)) AS DATE) AS day
+       FROM mem WHERE first_day <= DATE '{today}'),
+s AS (SELECT sender_id AS user_id, account_id, day, count(*) AS n,
+      count(DISTINCT contact_id) FILTER (WHERE message_type = 1) AS nc FROM j WHERE sender_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT assignee_id AS user_id, conv_account_id AS account_id, day, count(DISTINCT contact_id) AS nr FROM j
+      WHERE message_type = 0 AND assignee_id IS NOT NULL GROUP BY ALL)
+SELECT sp.user_id, sp.account_id, CAST(strftime(sp.day, '%Y%m%d') AS INTEGER) AS date_id,
+  CAST(strftime(sp.day, '%Y%m') AS INTEGER) AS month_id, CASE WHEN coalesce(s.n, 0) > 0 THEN 1 ELSE 0 END AS is_active_today,
+  CAST(coalesce(s.nc, 0) AS INTEGER) AS num_contacts, CAST(coalesce(s.n, 0) AS INTEGER) AS num_messages,
+  CAST(coalesce(r.nr, 0) AS INTEGER) AS num_contacts_replied, TIMESTAMP '{as_of}' AS etl_inserted
+FROM sp LEFT JOIN s USING (user_id, account_id, day) LEFT JOIN r USING (user_id, account_id, day)"""
+
+
+def cumulated_activity_sql(today: str, as_of: str) -> str:
+    return f"""WITH d AS ({daily_activity_sql(today, as_of)}),
+w AS (SELECT *, CAST(DATE '{today}' - CAST(strptime(CAST(date_id AS VARCHAR), '%Y%m%d') AS DATE) AS INTEGER) AS off FROM d),
+k AS (SELECT user_id, account_id FROM d WHERE date_id = CAST(strftime(DATE '{today}', '%Y%m%d') AS INTEGER)),
+o AS (SELECT CAST(unnest(range(0, 31)) AS INTEGER) AS off),
+g AS (SELECT k.user_id, k.account_id, o.off, coalesce(w.is_active_today, 0) AS a, coalesce(w.num_contacts, 0) AS c,
+      coalesce(w.num_messages, 0) AS m FROM k CROSS JOIN o LEFT JOIN w ON w.user_id = k.user_id
+      AND w.account_id = k.account_id AND w.off = o.off)
+SELECT user_id, account_id, max(a) FILTER (WHERE off = 0) AS is_daily_active,
+  max(a) FILTER (WHERE off < 8) AS is_weekly_active,
+  coalesce(max(a) FILTER (WHERE DATE '{today}' - off >= date_trunc('month', DATE '{today}')), 0) AS is_monthly_active,
+  string_agg(CAST(a AS VARCHAR), ', ' ORDER BY off) AS activity_array,
+  string_agg(CAST(c AS VARCHAR), ', ' ORDER BY off) AS contact_array,
+  string_agg(CAST(m AS VARCHAR), ', ' ORDER BY off) AS message_array,
+  CAST(sum(c) FILTER (WHERE off < 7) AS INTEGER) AS num_contacts_7d, CAST(sum(m) FILTER (WHERE off < 7) AS INTEGER) AS num_messages_7d,
+  CAST(sum(c) AS INTEGER) AS num_contacts_30d, CAST(sum(m) AS INTEGER) AS num_messages_30d,
+  TIMESTAMP '{as_of}' AS etl_inserted
+FROM g GROUP BY user_id, account_id"""
+
+
+FCT_ACTIVE_USERS_DAILY_SQL = daily_activity_sql("2024-03-31", "2024-03-31 16:00:00")
+FCT_ACTIVE_USERS_CUMULATED_SQL = cumulated_activity_sql("2024-03-31", "2024-03-31 16:00:00")
+CUBE_ACTIVE_USERS_TODAY_SQL = (
+    f"SELECT * EXCLUDE (etl_inserted) FROM ({FCT_ACTIVE_USERS_DAILY_SQL}) WHERE date_id = 20240331"
+)
+CUBE_ACTIVE_USERS_CUMULATED_SQL = f"SELECT * EXCLUDE (etl_inserted) FROM ({FCT_ACTIVE_USERS_CUMULATED_SQL})"

@@ -110,3 +110,34 @@ def dim_ws_error_code(error_codes: DataFrame) -> DataFrame:
 def dim_ws_template_price(template_prices: DataFrame) -> DataFrame:
     """Rate card by market, every row kept; replaced in full on each load."""
     return schemas.conform(template_prices, schemas.DIM_WS_TEMPLATE_PRICE)
+
+
+# ---- reference SQL (DuckDB dialect) of a first load into empty dimensions, for tests ----
+def _first_load_sql(table: str, columns: str, order: str = "updated_at DESC NULLS LAST, etl_inserted DESC") -> str:
+    return (
+        f"SELECT {columns} FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY {order}) AS _rn "
+        f"FROM {table}) WHERE _rn = 1"
+    )
+
+
+DIM_ACCOUNT_SQL = _first_load_sql("accounts", "id, name, created_at, updated_at")
+DIM_USER_SQL = _first_load_sql("users", "id, name, display_name, email, type, created_at, updated_at")
+DIM_CONTACT_SQL = _first_load_sql(
+    "contacts",
+    "id, account_id, name, middle_name, last_name, email, phone_number, location, country_code, created_at, updated_at",
+)
+DIM_CHANNEL_WHATSAPP_SQL = _first_load_sql("channel_whatsapp", "id, account_id, phone_number, created_at, updated_at")
+DIM_INBOX_SQL = _first_load_sql("inboxes", "id, name, channel_type, created_at, updated_at")
+DIM_CAMPAIGN_SQL = _first_load_sql(
+    "campaigns", "id, display_id, title, campaign_status, campaign_type, scheduled_at, created_at"
+)
+DIM_ACCOUNT_USER_SQL = (
+    "SELECT account_id, user_id, role, active_at, created_at, updated_at FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY account_id, user_id ORDER BY updated_at DESC NULLS LAST, id DESC) AS _rn FROM account_users "
+    "WHERE account_id IS NOT NULL AND user_id IS NOT NULL) WHERE _rn = 1"
+)
+DIM_WS_ERROR_CODE_SQL = "SELECT code, error_type, description FROM error_codes"
+DIM_WS_TEMPLATE_PRICE_SQL = (
+    "SELECT market, currency, marketing, utility, authentication, authentication_international, service, phone_code "
+    "FROM template_prices"
+)

@@ -116,3 +116,45 @@ def stg_dim_account(dim_account: DataFrame) -> DataFrame:
 
 def stg_dim_user(dim_user: DataFrame) -> DataFrame:
     return dim_user.select("id", "name", "display_name", "email", "type")
+
+
+# ---- reference SQL (DuckDB dialect) of rate matching and template cost, for tests ---
+def _rates_sql() -> str:
+    from quayside.operators.versions import CURRENT_CONTACTS_SQL
+
+    return f"""WITH p AS ({CURRENT_CONTACTS_SQL}),
+k0 AS (SELECT market, trim(unnest(string_split(phone_code, ','))) AS code, len(string_split(phone_code, ',')) AS n_codes,
+       marketing, utility, authentication, authentication_international, service FROM template_prices),
+k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY code ORDER BY n_codes, market) AS _r FROM k0
+      WHERE code <> '') WHERE _r = 1),
+cm AS (SELECT * FROM (SELECT p.id AS contact_id, p.phone_number, k.* EXCLUDE (_r), row_number() OVER (PARTITION BY p.id
+       ORDER BY length(k.code) DESC) AS _r FROM p JOIN k ON starts_with(p.phone_number, k.code)) WHERE _r = 1)
+SELECT contact_id, phone_number, market, code AS matched_code, marketing, utility, authentication,
+  authentication_international, service FROM cm"""
+
+
+CONTACT_RATE_MARKET_SQL = f"SELECT contact_id, phone_number, market, matched_code FROM ({_rates_sql()})"
+
+
+def priced_rows_sql() -> str:
+    from quayside.plans.messages import ALL_MESSAGE_ROWS_SQL
+    from quayside.plans.templates import INFERRED_TEMPLATES_SQL
+
+    return f"""SELECT f.*, t.category, r.market, CASE t.category WHEN 'MARKETING' THEN r.marketing
+  WHEN 'UTILITY' THEN r.utility WHEN 'AUTHENTICATION' THEN r.authentication
+  WHEN 'AUTHENTICATION-INTERNATIONAL' THEN r.authentication_international WHEN 'SERVICE' THEN r.service END AS price
+FROM ({ALL_MESSAGE_ROWS_SQL}) f JOIN ({INFERRED_TEMPLATES_SQL}) t ON t.id = f.ws_template_id
+JOIN ({_rates_sql()}) r ON r.contact_id = f.contact_id"""
+
+
+CUBE_WS_TEMPLATE_STATUS_SQL = f"""WITH x AS ({priced_rows_sql()}),
+fine AS (SELECT ws_template_id, CAST(strftime(created_at, '%Y%m%d') AS INTEGER) AS date_id, market,
+  count(*) FILTER (WHERE status = 0) AS s0, count(*) FILTER (WHERE status = 1) AS s1, count(*) FILTER (WHERE status = 2) AS s2,
+  count(*) FILTER (WHERE ws_error_code = 131053) AS fs, count(*) FILTER (WHERE ws_error_code <> 131053) AS fw,
+  count(*) FILTER (WHERE status IN (1, 2)) AS billable, max(price) AS price FROM x GROUP BY ALL)
+SELECT ws_template_id, date_id, date_id // 100 AS month_id, CAST(sum(s0) AS BIGINT) AS num_sent,
+  CAST(sum(s1) AS BIGINT) AS num_delivered, CAST(sum(s2) AS BIGINT) AS num_read, CAST(sum(fs) AS BIGINT) AS num_failed_due_sys,
+  CAST(sum(fw) AS BIGINT) AS num_failed_due_ws,
+  CAST(sum(coalesce(round(billable * CAST(price AS DECIMAL(20, 10)), 5), 0)) AS DOUBLE) AS total_cost,
+  TIMESTAMP '2024-03-31 23:00:00' AS etl_inserted
+FROM fine GROUP BY ALL"""

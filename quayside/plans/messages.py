@@ -9,10 +9,18 @@ from pyspark.sql import functions as F
 
 from quayside import schemas
 from quayside.functions.dates import month_id, ntz
-from quayside.functions.json import error_code, external_error, integer_text, parse_additional_attributes
+from quayside.functions.json import (
+    ERROR_CODE_SQL,
+    EXTERNAL_ERROR_SQL,
+    error_code,
+    external_error,
+    integer_text,
+    parse_additional_attributes,
+)
 from quayside.operators.joins import exists_flag
 from quayside.operators.merge import changed, upsert, upsert_if_changed
-from quayside.plans.templates import DEFAULT_CATEGORY, DEFAULT_LANGUAGE
+from quayside.operators.versions import CURRENT_CONVERSATIONS_SQL, CURRENT_MESSAGES_SQL
+from quayside.plans.templates import DEFAULT_CATEGORY, DEFAULT_LANGUAGE, INFERRED_TEMPLATES_SQL, PARAMS_JSON
 
 MESSAGE_LOOKBACK_DAYS = 30
 MESSAGE_UPDATE_COLUMNS = (
@@ -129,3 +137,34 @@ def fct_conversation(tgt: DataFrame, conversations: DataFrame) -> DataFrame:
     """Merge on id; status and updated_at change only when the status changes."""
     src = schemas.conform(conversations, schemas.FCT_CONVERSATION)
     return upsert_if_changed(tgt, src, ["id"], ["status"], ["status", "updated_at"])
+
+
+# ---- reference SQL (DuckDB dialect) of the message fact, for tests ------------------
+def message_fact_sql(updated_since: str | None) -> str:
+    """Reference SQL of the fact's rows; ``updated_since`` is the lookback bound as text, or None."""
+    scope = f"WHERE m.updated_at >= TIMESTAMP '{updated_since}'" if updated_since else ""
+    code = ERROR_CODE_SQL.format(err=f"({EXTERNAL_ERROR_SQL})")
+    return f"""WITH t AS ({INFERRED_TEMPLATES_SQL}), m AS ({CURRENT_MESSAGES_SQL}), c AS ({CURRENT_CONVERSATIONS_SQL}),
+x AS (SELECT m.*, c.contact_id, CASE WHEN json_valid(m.additional_attributes)
+        THEN from_json(m.additional_attributes, '{PARAMS_JSON}') END AS aa, {code} AS code
+      FROM m JOIN c ON m.conversation_id = c.id {scope})
+SELECT x.id, x.sender_id AS user_id, x.account_id, x.inbox_id, x.conversation_id, x.contact_id,
+  TRY_CAST(trim(x.aa.campaign_id) AS BIGINT) AS campaign_id,
+  CASE WHEN x.code IN (SELECT code FROM error_codes) THEN x.code END AS ws_error_code,
+  CASE WHEN x.id IN (SELECT message_id FROM attachments WHERE message_id IS NOT NULL) THEN 1 ELSE 0 END AS has_media,
+  CASE WHEN x.aa.template_params.id IS NOT NULL THEN (SELECT max(t.id) FROM t WHERE t.id = x.aa.template_params.id)
+    ELSE (SELECT max(t.id) FROM t WHERE t.name = x.aa.template_params.name
+      AND t.category = coalesce(x.aa.template_params.category, 'UTILITY')
+      AND t.language = coalesce(x.aa.template_params.language, 'en')) END AS ws_template_id,
+  x.message_type, x.status, CASE WHEN x.private THEN 1 ELSE 0 END AS is_private, x.created_at, x.updated_at,
+  x.partition_value
+FROM x"""
+
+
+FCT_MESSAGE_SQL = message_fact_sql("2024-03-01 16:00:00")
+ALL_MESSAGE_ROWS_SQL = message_fact_sql(None)
+FCT_CONVERSATION_SQL = (
+    "SELECT id, account_id, inbox_id, contact_id, status, created_at, updated_at FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY id ORDER BY updated_at DESC NULLS LAST, etl_inserted DESC) AS _rn FROM support_conversations) "
+    "WHERE _rn = 1"
+)

@@ -556,3 +556,26 @@ g AS (SELECT campaign_id, count(*) AS num_messages, count(*) FILTER (WHERE statu
 SELECT k.id AS campaign_id, k.title, coalesce(num_messages, 0) AS num_messages, coalesce(num_delivered, 0) AS num_delivered,
   coalesce(num_read, 0) AS num_read, coalesce(num_failed, 0) AS num_failed, coalesce(num_contacts, 0) AS num_contacts
 FROM campaigns k LEFT JOIN g ON g.campaign_id = k.id"""
+
+
+def _template_reports_sql() -> tuple[str, str]:
+    from quayside.plans.marts import priced_rows_sql
+    from quayside.plans.messages import ALL_MESSAGE_ROWS_SQL
+    from quayside.plans.templates import INFERRED_TEMPLATES_SQL
+
+    funnel = f"""WITH f AS ({ALL_MESSAGE_ROWS_SQL}), t AS ({INFERRED_TEMPLATES_SQL}),
+g AS (SELECT ws_template_id, count(*) AS num_messages, count(*) FILTER (WHERE status = 0) AS num_sent,
+      count(*) FILTER (WHERE status = 1) AS num_delivered, count(*) FILTER (WHERE status = 2) AS num_read,
+      count(*) FILTER (WHERE status = 3) AS num_failed, count(ws_error_code) AS num_with_error
+      FROM f WHERE ws_template_id IS NOT NULL GROUP BY ALL)
+SELECT g.ws_template_id, t.category, num_messages, num_sent, num_delivered, num_read, num_failed, num_with_error,
+  num_read / num_messages AS read_share FROM g LEFT JOIN t ON t.id = g.ws_template_id"""
+    cost = f"""WITH x AS ({priced_rows_sql()})
+SELECT market, CAST(strftime(created_at, '%Y%m') AS INTEGER) AS month_id, count(*) AS num_messages,
+  count(*) FILTER (WHERE status IN (1, 2)) AS num_billable,
+  CAST(round(coalesce(sum(CAST(price AS DECIMAL(20, 10))) FILTER (WHERE status IN (1, 2)), 0), 5) AS DOUBLE) AS total_cost
+FROM x GROUP BY ALL"""
+    return funnel, cost
+
+
+TEMPLATE_DELIVERY_FUNNEL_SQL, TEMPLATE_COST_BY_MARKET_MONTH_SQL = _template_reports_sql()

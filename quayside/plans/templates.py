@@ -124,3 +124,45 @@ def infer_missing_templates(dim: DataFrame, messages: DataFrame, inboxes: DataFr
     ).withColumn("id", inferred_template_id(F.col("name"), F.col("category"), F.col("language")))
     added = with_id.unionByName(no_id).withColumn("status", F.lit(INFERRED_STATUS))
     return dim.unionByName(schemas.conform(added, schemas.DIM_WS_TEMPLATE))
+
+
+# ---- reference SQL (DuckDB dialect) of template identity, for tests ----------------
+_TEMPLATE_JSON = (
+    '[{"id":"VARCHAR","name":"VARCHAR","status":"VARCHAR","category":"VARCHAR","language":"VARCHAR",'
+    '"components":[{"format":"VARCHAR"}]}]'
+)
+PARAMS_JSON = (
+    '{"campaign_id":"VARCHAR","template_params":{"id":"VARCHAR","name":"VARCHAR","category":"VARCHAR",'
+    '"language":"VARCHAR","header_params":[{"type":"VARCHAR"}]}}'
+)
+LISTED_TEMPLATES_SQL = f"""SELECT id, name, status, category, language, header_type FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY inbox_id, name NULLS LAST, status NULLS LAST,
+    category NULLS LAST, language NULLS LAST) AS _r2 FROM (
+    SELECT *, row_number() OVER (PARTITION BY inbox_id, name, status, category, language ORDER BY id DESC) AS _r1 FROM (
+      SELECT i.id AS inbox_id, t.id, t.name, t.status, t.category, t.language,
+        CASE WHEN t.components[1].format <> 'TEXT' THEN t.components[1].format END AS header_type
+      FROM (SELECT id AS channel_id, account_id, unnest(from_json(message_templates, '{_TEMPLATE_JSON}')) AS t
+            FROM channel_whatsapp WHERE json_valid(message_templates)
+              AND json_type(message_templates::JSON) = 'ARRAY') e
+      JOIN inboxes i ON i.channel_type = 'Channel::Whatsapp' AND i.channel_id = e.channel_id
+        AND i.account_id = e.account_id
+      WHERE t.id IS NOT NULL) WHERE TRUE) WHERE _r1 = 1) WHERE _r2 = 1"""
+
+INFERRED_TEMPLATES_SQL = f"""WITH d AS ({LISTED_TEMPLATES_SQL}),
+m AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST,
+      etl_inserted DESC) AS _rn FROM messages) WHERE _rn = 1),
+p AS (SELECT m.id AS message_id, m.inbox_id, from_json(m.additional_attributes, '{PARAMS_JSON}').template_params AS tp
+      FROM m WHERE json_valid(m.additional_attributes) AND m.inbox_id IN (SELECT id FROM inboxes)),
+c0 AS (SELECT message_id, inbox_id, tp.id AS tpl_id, tp.name AS name, tp.category AS raw_category,
+       tp.language AS raw_language, upper(tp.header_params[1].type) AS header_type FROM p WHERE tp.name IS NOT NULL),
+c AS (SELECT message_id, tpl_id, name, coalesce(raw_category, 'UTILITY') AS category,
+      coalesce(raw_language, 'en') AS language, header_type FROM (SELECT *, row_number() OVER (PARTITION BY inbox_id,
+      name, raw_category, raw_language ORDER BY message_id DESC) AS _r FROM c0) WHERE _r = 1),
+wi AS (SELECT tpl_id AS id, name, 'APPROVED' AS status, category, language, header_type FROM (SELECT *, row_number()
+       OVER (PARTITION BY tpl_id ORDER BY message_id DESC) AS _r FROM c WHERE tpl_id IS NOT NULL) WHERE _r = 1
+       AND tpl_id NOT IN (SELECT id FROM d)),
+ni AS (SELECT md5(name || '|' || category || '|' || language) AS id, name, 'APPROVED' AS status, category, language,
+       header_type FROM (SELECT *, row_number() OVER (PARTITION BY name, category, language ORDER BY message_id DESC)
+       AS _r FROM c WHERE tpl_id IS NULL) x WHERE _r = 1 AND NOT EXISTS (SELECT 1 FROM d WHERE d.name IS NOT DISTINCT FROM
+       x.name AND d.category IS NOT DISTINCT FROM x.category AND d.language IS NOT DISTINCT FROM x.language))
+SELECT * FROM d UNION ALL SELECT * FROM wi UNION ALL SELECT * FROM ni"""
