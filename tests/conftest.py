@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
     yield s
 
 
-@pytest.fixture(scope="session")
-def base():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def base(request):
+    """The tables at sf0.01 and the small copy with NULLs, repeated rows and repeated keys."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
