@@ -78,8 +78,11 @@ class Warehouse:
         root: str | None = None,
         as_of: datetime = REPORT_AS_OF,
         hours: int = BUSINESS_UTC_OFFSET_HOURS,
+        materialize_current: bool = False,
     ):
         self.spark = spark
+        self.materialize_current = materialize_current
+        self._current: dict[str, DataFrame] = {}
         self.base = base
         self.as_of = as_of
         self.hours = hours
@@ -92,7 +95,16 @@ class Warehouse:
         return read_source(self.spark, self.base, name)
 
     def current(self, name: str) -> DataFrame:
-        return read_current(self.spark, self.base, name)
+        """Current versions of a change extract.
+
+        With ``materialize_current`` the reduction runs once per warehouse run and is
+        written to the store, so builders that share an extract share one shuffle.
+        """
+        if not self.materialize_current:
+            return read_current(self.spark, self.base, name)
+        if name not in self._current:
+            self._current[name] = self.store.write(f"_current_{name}", read_current(self.spark, self.base, name))
+        return self._current[name]
 
     def stored(self, name: str) -> DataFrame:
         return self.store.read(name, schemas.TABLE_SCHEMAS[name])
@@ -174,14 +186,19 @@ class Warehouse:
         )
 
     def build_fct_message(self, lookback_days: int | None = messages.MESSAGE_LOOKBACK_DAYS) -> DataFrame:
-        """Merge the lookback batch into the fact, rewriting only the months the batch touches."""
+        """Merge the lookback batch into the fact, rewriting only the months the batch touches.
+
+        The batch is written once; the touched months (a handful of values) are read
+        from it, and only those month partitions of the stored fact are read and replaced.
+        """
         batch = messages.message_month(self.message_rows(lookback_days))
-        months = sorted(r[0] for r in batch.select("created_month").distinct().collect())
-        if self.store.exists("fct_message"):
-            stored = self.store.read("fct_message").filter(F.col("created_month").isin(months))
-        else:
-            stored = messages.message_month(self.spark.createDataFrame([], schemas.FCT_MESSAGE))
-        merged = messages.message_month(messages.merge_messages(stored.drop("created_month"), batch.drop("created_month")))
+        if not self.store.exists("fct_message"):
+            out = self.store.replace_partitions("fct_message", batch, ["created_month"], sort_by=["id"])
+            return schemas.conform(out, schemas.FCT_MESSAGE)
+        staged = self.store.write("_fct_message_batch", batch)
+        months = sorted(r[0] for r in staged.select("created_month").distinct().collect())
+        stored = self.store.read("fct_message").filter(F.col("created_month").isin(months))
+        merged = messages.message_month(messages.merge_messages(stored.drop("created_month"), staged.drop("created_month")))
         out = self.store.replace_partitions("fct_message", merged, ["created_month"], sort_by=["id"])
         return schemas.conform(out, schemas.FCT_MESSAGE)
 
@@ -319,6 +336,7 @@ class Warehouse:
 
     def star_schema_refresh(self) -> DataFrame:
         """Seeds and calendar, eight dimensions, template inference, then the facts."""
+        self.materialize_current = True
         counts = {
             "dim_ws_error_code": self.load_error_code_seed().count(),
             "dim_ws_template_price": self.load_template_price_seed().count(),

@@ -67,7 +67,7 @@ class TableStore:
         groups. ``reads_itself`` stages the result first when ``df`` was computed from
         the table being replaced.
         """
-        if reads_itself:
+        if reads_itself and self.exists(name):
             staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:8]}"
             self._made.append(staging)
             self._write(df, staging, partition_by, sort_by, "overwrite")
@@ -79,14 +79,28 @@ class TableStore:
         return self.spark.read.parquet(self.path(name))
 
     def replace_partitions(
-        self, name: str, df: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: Sequence[str],
+        sort_by: Sequence[str] = (),
+        cluster: bool = False,
     ) -> DataFrame:
         """Overwrite only the partitions present in ``df``; other partitions stay untouched.
 
         ``df`` is staged first, so it may be computed from the table it replaces.
+        ``cluster`` routes each partition value to one task, giving one file per
+        partition; use it only for evenly sized partitions such as hash buckets.
         """
+        if not self.exists(name):
+            if cluster:
+                df = df.repartition(*partition_by)
+            self._write(df, self.path(name), partition_by, sort_by, "overwrite")
+            return self.spark.read.parquet(self.path(name))
         staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:8]}"
         self._made.append(staging)
+        if cluster:
+            df = df.repartition(*partition_by)
         self._write(df, staging, partition_by, sort_by, "overwrite")
         staged = self.spark.read.parquet(staging)
         writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

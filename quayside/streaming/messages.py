@@ -55,7 +55,7 @@ class CurrentVersions:
         # stay readable even if an executor holding them is lost.
         before = self.store.write(f"_{self.name}_before", stored.join(incoming.select("id"), "id", "left_semi"))
         merged = latest_versions(stored.unionByName(incoming.select(*stored.columns)))
-        self.store.replace_partitions(self.name, merged, [BUCKET])
+        self.store.replace_partitions(self.name, merged, [BUCKET], cluster=True)
         return before, touched
 
 
