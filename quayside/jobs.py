@@ -416,7 +416,10 @@ def publish_active_users_dwh(spark: SparkSession, base: str, url: str | None = N
     url = url or f"jdbc:derby:{wh.store.root}/serving;create=true"
     jdbc.create_table(spark, url, SERVING_TABLE, SERVING_DDL, SERVING_KEY)
     jdbc.publish_jdbc(daily, url, SERVING_TABLE)
-    return schemas.conform(jdbc.scan_jdbc(spark, url, SERVING_TABLE), schemas.FCT_ACTIVE_USERS_DAILY)
+    served = jdbc.scan_jdbc(spark, url, SERVING_TABLE)
+    # Databases may report identifiers in upper case; the warehouse names are lower case.
+    served = served.toDF(*[c.lower() for c in served.columns])
+    return schemas.conform(served, schemas.FCT_ACTIVE_USERS_DAILY)
 
 
 SERVING_DDL = (
