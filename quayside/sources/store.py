@@ -85,17 +85,22 @@ class TableStore:
         partition_by: Sequence[str],
         sort_by: Sequence[str] = (),
         cluster: bool = False,
+        reads_target: bool = True,
     ) -> DataFrame:
         """Overwrite only the partitions present in ``df``; other partitions stay untouched.
 
-        ``df`` is staged first, so it may be computed from the table it replaces.
+        ``df`` is staged first, so it may be computed from the table it replaces;
+        ``reads_target=False`` skips that copy for input already stored elsewhere.
         ``cluster`` routes each partition value to one task, giving one file per
         partition; use it only for evenly sized partitions such as hash buckets.
         """
-        if not self.exists(name):
+        if not self.exists(name) or not reads_target:
             if cluster:
                 df = df.repartition(*partition_by)
-            self._write(df, self.path(name), partition_by, sort_by, "overwrite")
+            if sort_by:
+                df = df.sortWithinPartitions(*partition_by, *sort_by)
+            writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(*partition_by).parquet(self.path(name))
             return self.spark.read.parquet(self.path(name))
         staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:8]}"
         self._made.append(staging)

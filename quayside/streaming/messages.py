@@ -3,11 +3,11 @@
 Each micro-batch (``foreachBatch``) is merged into a current-version table that
 keeps, per message id, the row with the greatest (updated_at, etl_inserted). The
 table is partitioned by a hash bucket of the id, so a micro-batch rewrites only
-the buckets its ids fall into. Running counts are then recomputed for the keys
-the batch touched (old and new keys of its messages) and replaced in the counts
-table. Every step is a deterministic function of the stored tables and the
-batch, so replaying a batch after a stop, even one that died mid-batch, gives
-the same tables; the stream's progress lives in its checkpoint folder.
+the buckets its ids fall into. Running counts change by the difference between
+the batch ids' rows after and before the merge, so their cost follows the batch,
+not the table. Counts record the epoch they applied and the next state is staged
+before anything is replaced, so replaying a batch after a stop, even one that died
+mid-batch, gives the same tables; the stream's progress lives in its checkpoint.
 """
 
 from __future__ import annotations
@@ -43,24 +43,33 @@ class CurrentVersions:
             return self.store.read(self.name)
         return self.store.spark.createDataFrame([], self.schema).withColumn(BUCKET, F.lit(None).cast("int"))
 
-    def merge(self, batch: DataFrame) -> tuple[DataFrame, list[int]]:
-        """Merge a micro-batch; returns the previous rows of the batch's ids and the touched buckets.
+    def merge(self, batch: DataFrame, on_change: Callable[[DataFrame, DataFrame], None] | None = None) -> None:
+        """Merge a micro-batch into the buckets its ids fall into.
 
-        An older version arriving after a newer one never replaces it; a copy changes nothing.
+        An older version arriving after a newer one never replaces it; a copy changes
+        nothing. The next state of the touched buckets is written to a staging table
+        first; ``on_change(before, after)`` then sees the batch ids' rows before and
+        after the merge, and only then are the buckets replaced. A replay of the same
+        batch finds the same next state.
         """
         incoming = latest_versions(batch).withColumn(BUCKET, id_bucket("id", self.buckets))
         touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
         stored = self.read().filter(F.col(BUCKET).isin(touched))
-        # The previous rows are written out before the buckets are replaced, so they
-        # stay readable even if an executor holding them is lost.
-        before = self.store.write(f"_{self.name}_before", stored.join(incoming.select("id"), "id", "left_semi"))
         merged = latest_versions(stored.unionByName(incoming.select(*stored.columns)))
-        self.store.replace_partitions(self.name, merged, [BUCKET], cluster=True)
-        return before, touched
+        staged = self.store.write(f"_{self.name}_next", merged.repartition(BUCKET), partition_by=[BUCKET])
+        if on_change is not None:
+            ids = incoming.select("id")
+            on_change(stored.join(ids, "id", "left_semi"), staged.join(ids, "id", "left_semi"))
+        self.store.replace_partitions(self.name, staged, [BUCKET], cluster=True, reads_target=False)
 
 
-class KeyedCounts:
-    """A counts table recomputed for touched keys from the current-version table."""
+class DeltaCounts:
+    """Additive counts per key, maintained from (after - before) rows of each micro-batch.
+
+    Each write stores the epoch of the batch it applied; a replayed epoch is skipped,
+    so counts are applied exactly once even when a batch is re-run after a stop.
+    Keys whose messages all moved away disappear.
+    """
 
     def __init__(self, store: TableStore, name: str, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]):
         self.store = store
@@ -68,17 +77,31 @@ class KeyedCounts:
         self.keys = list(keys)
         self.aggregate = aggregate
 
-    def refresh(self, current: DataFrame, touched_keys: DataFrame) -> None:
-        """Replace the counts of ``touched_keys`` by their recomputation over ``current``."""
-        keys = touched_keys.select(*self.keys).distinct()
-        fresh = self.aggregate(current.join(keys, self.keys, "left_semi"))
+    def applied_epoch(self) -> int:
+        if not self.store.exists(self.name):
+            return -1
+        value = self.store.read(self.name).agg(F.max("_epoch")).first()[0]
+        return -1 if value is None else value
+
+    def apply(self, before: DataFrame, after: DataFrame, epoch: int) -> None:
+        if epoch <= self.applied_epoch():
+            return
+        plus = self.aggregate(after)
+        measures = [c for c in plus.columns if c not in self.keys]
+        minus = self.aggregate(before).select(*self.keys, *[(-F.col(c)).alias(c) for c in measures])
+        parts = [plus, minus]
         if self.store.exists(self.name):
-            kept = self.store.read(self.name).join(keys, self.keys, "left_anti")
-            nxt = kept.unionByName(fresh)
-        else:
-            nxt = fresh
+            parts.append(self.store.read(self.name).drop("_epoch"))
+        total = parts[0]
+        for p in parts[1:]:
+            total = total.unionByName(p)
+        nxt = total.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in measures])
+        nxt = nxt.filter(F.col("_rows") > 0).withColumn("_epoch", F.lit(epoch))
         self.store.write(self.name, nxt, sort_by=self.keys, reads_itself=True)
 
+    def read(self) -> DataFrame:
+        return self.store.read(self.name).drop("_epoch", "_rows")
+
 
 def run_stream(
     spark: SparkSession,
@@ -127,10 +150,11 @@ def _message_day(df: DataFrame) -> DataFrame:
 
 
 def account_daily_counts_of(current: DataFrame) -> DataFrame:
-    return current.groupBy("account_id", "day").agg(
+    return _message_day(current).groupBy("account_id", "day").agg(
         F.count_if(F.col("message_type") == 0).alias("num_incoming"),
         F.count_if(F.col("message_type") == 1).alias("num_outgoing"),
         F.count(F.lit(1)).alias("num_messages"),
+        F.count(F.lit(1)).alias("_rows"),
     )
 
 
@@ -139,51 +163,46 @@ def account_daily_counts(spark: SparkSession, stream: DataFrame, root: str) -> D
 
     A later version moves a message between counts when its type or day changes;
     copies and late rows count once. Message state is never expired, so rows
-    arriving any number of days late are absorbed.
+    arriving any number of days late are absorbed. Each micro-batch touches only the
+    buckets of its ids and the counts of the keys its messages left or entered.
     """
     store = TableStore(spark, root)
     narrow = stream.select("id", "account_id", "message_type", "created_at", "updated_at", "etl_inserted")
     table = CurrentVersions(store, "message_state", narrow.schema)
-    counts = KeyedCounts(store, "account_daily_counts", ["account_id", "day"], account_daily_counts_of)
+    counts = DeltaCounts(store, "account_daily_counts", ["account_id", "day"], account_daily_counts_of)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        before, touched = table.merge(batch)
-        after = table.read().filter(F.col(BUCKET).isin(touched)).join(batch.select("id"), "id", "left_semi")
-        keys = _message_day(before).select("account_id", "day").unionByName(_message_day(after).select("account_id", "day"))
-        current = _message_day(table.read())
-        counts.refresh(current, keys)
+        table.merge(batch, lambda before, after: counts.apply(before, after, epoch_id))
 
     run_stream(spark, narrow, on_batch, f"{root}/_checkpoints/account_daily_counts")
-    return store.read("account_daily_counts")
+    return counts.read()
 
 
 def template_status_counts_of(current: DataFrame) -> DataFrame:
     s = F.col("status")
-    return current.groupBy("ws_template_id", "day").agg(
+    return _message_day(current.filter(F.col("ws_template_id").isNotNull())).groupBy("ws_template_id", "day").agg(
         F.count_if(s == 0).alias("num_sent"),
         F.count_if(s == 1).alias("num_delivered"),
         F.count_if(s == 2).alias("num_read"),
         F.count_if(s == 3).alias("num_failed"),
+        F.count(F.lit(1)).alias("_rows"),
     )
 
 
 def template_status_counts(
     spark: SparkSession, stream: DataFrame, resolve: Callable[[DataFrame], DataFrame], root: str
 ) -> DataFrame:
-    """Per-template daily status counts; ``resolve`` joins the stream to the (fixed) template dimension."""
+    """Per-template daily status counts; ``resolve`` joins the stream to the (fixed) template dimension.
+
+    A receipt that moves a message from delivered to read moves it between counts.
+    """
     store = TableStore(spark, root)
     resolved = resolve(stream).select("id", "ws_template_id", "status", "created_at", "updated_at", "etl_inserted")
     table = CurrentVersions(store, "template_message_state", resolved.schema)
-    counts = KeyedCounts(store, "template_status_counts", ["ws_template_id", "day"], template_status_counts_of)
+    counts = DeltaCounts(store, "template_status_counts", ["ws_template_id", "day"], template_status_counts_of)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        before, touched = table.merge(batch)
-        after = table.read().filter(F.col(BUCKET).isin(touched)).join(batch.select("id"), "id", "left_semi")
-        keys = _message_day(before).select("ws_template_id", "day").unionByName(
-            _message_day(after).select("ws_template_id", "day")
-        ).filter(F.col("ws_template_id").isNotNull())
-        current = _message_day(table.read()).filter(F.col("ws_template_id").isNotNull())
-        counts.refresh(current, keys)
+        table.merge(batch, lambda before, after: counts.apply(before, after, epoch_id))
 
     run_stream(spark, resolved, on_batch, f"{root}/_checkpoints/template_status_counts")
-    return store.read("template_status_counts")
+    return counts.read()

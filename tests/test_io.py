@@ -56,8 +56,7 @@ def test_stream_counts_equal_batch_counts(spark, base):
     folder = run_folder(spark, "changes")
     schema = _write_change_files(spark, folder, base, 3)
     counts = streaming.account_daily_counts(spark, streaming.message_stream(spark, folder, schema, 1), run_folder(spark, "s"))
-    cur = read_current(spark, base, "messages").withColumn("day", F.to_date("created_at"))
-    want = streaming.account_daily_counts_of(cur)
+    want = streaming.account_daily_counts_of(read_current(spark, base, "messages")).drop("_rows")
     assert sorted(map(repr, counts.collect())) == sorted(map(repr, want.select(*counts.columns).collect()))
 
 
@@ -146,3 +145,23 @@ def test_load_stamps_use_local_time(spark):
     df = spark.createDataFrame([(1, "a")], "id bigint, name string")
     row = ingest.snapshot_load(df, T(2024, 4, 1, 0, 20)).first()
     assert row["partition_value"] == date(2024, 4, 1) and row["etl_inserted"] == T(2024, 4, 1, 7, 20)
+
+
+def test_template_status_stream_equals_batch(spark, base):
+    from quayside.plans import messages as messages_plan
+    from quayside.plans import templates
+
+    tpl = templates.infer_missing_templates(
+        templates.listed_templates(read_source(spark, base, "channel_whatsapp"), read_source(spark, base, "inboxes")),
+        read_current(spark, base, "messages"), read_source(spark, base, "inboxes"),
+    ).cache()
+
+    def resolve(df):
+        return messages_plan.resolve_template(messages_plan.with_template_fields(df), tpl)
+
+    folder = run_folder(spark, "changes")
+    schema = _write_change_files(spark, folder, base, 3)
+    got = streaming.template_status_counts(spark, streaming.message_stream(spark, folder, schema, 1), resolve,
+                                           run_folder(spark, "s"))
+    want = streaming.template_status_counts_of(resolve(read_current(spark, base, "messages"))).drop("_rows")
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.select(*got.columns).collect()))
