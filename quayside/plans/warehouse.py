@@ -6,6 +6,8 @@ write each table, returning it read back. A fresh store starts every table empty
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,6 +85,7 @@ class Warehouse:
         self.spark = spark
         self.materialize_current = materialize_current
         self._current: dict[str, DataFrame] = {}
+        self._lock = threading.RLock()
         self.base = base
         self.as_of = as_of
         self.hours = hours
@@ -102,9 +105,10 @@ class Warehouse:
         """
         if not self.materialize_current:
             return read_current(self.spark, self.base, name)
-        if name not in self._current:
-            self._current[name] = self.store.write(f"_current_{name}", read_current(self.spark, self.base, name))
-        return self._current[name]
+        with self._lock:
+            if name not in self._current:
+                self._current[name] = self.store.write(f"_current_{name}", read_current(self.spark, self.base, name))
+            return self._current[name]
 
     def stored(self, name: str) -> DataFrame:
         return self.store.read(name, schemas.TABLE_SCHEMAS[name])
@@ -164,13 +168,22 @@ class Warehouse:
         self._templates_inferred = True
         return out
 
+    def build_templates(self) -> DataFrame:
+        """Listed templates merged into the dimension and inferred ones added, in one write."""
+        listed = templates.dim_ws_template(
+            self.stored("dim_ws_template"), self.source("channel_whatsapp"), self.source("inboxes")
+        )
+        nxt = templates.infer_missing_templates(listed, self.current("messages"), self.source("inboxes"))
+        out = self.store.write("dim_ws_template", nxt, sort_by=["id"], reads_itself=True)
+        self._templates_inferred = True
+        return out
+
     def template_dimension(self) -> DataFrame:
-        """The template dimension after inference, building and inferring it once per run."""
-        if self._templates_inferred:
+        """The template dimension after inference, built once per run."""
+        with self._lock:
+            if not self._templates_inferred:
+                self.build_templates()
             return self.store.read("dim_ws_template")
-        if not self.store.exists("dim_ws_template"):
-            self.build_dim_ws_template()
-        return self.infer_missing_templates()
 
     # ---- facts --------------------------------------------------------------
     def message_rows(self, lookback_days: int | None) -> DataFrame:
@@ -334,23 +347,45 @@ class Warehouse:
         }
         return self._counts(counts)
 
-    def star_schema_refresh(self) -> DataFrame:
-        """Seeds and calendar, eight dimensions, template inference, then the facts."""
+    def star_schema_refresh(self, parallel_jobs: int = 4) -> DataFrame:
+        """Seeds and calendar, eight dimensions, template inference, then the facts.
+
+        Builders that do not depend on each other run as concurrent Spark jobs, so
+        small tables do not leave the cluster idle; each table is counted right after
+        it is written.
+        """
         self.materialize_current = True
-        counts = {
-            "dim_ws_error_code": self.load_error_code_seed().count(),
-            "dim_ws_template_price": self.load_template_price_seed().count(),
-            "dim_date": self.build_dim_date().count(),
-        }
-        for name in ("dim_user", "dim_account", "dim_account_user", "dim_contact", "dim_channel_whatsapp", "dim_inbox",
-                     "dim_campaign"):
-            counts[name] = getattr(self, f"build_{name}")().count()
-        self.build_dim_ws_template()
-        counts["dim_ws_template"] = self.infer_missing_templates().count()
-        counts["fct_message"] = self.build_fct_message().count()
-        counts["fct_conversation"] = self.build_fct_conversation().count()
-        counts["fct_account_agg"] = self.build_fct_account_agg().count()
-        counts["fct_active_users_daily"] = self.build_fct_active_users_daily().count()
+
+        def run(builders: dict) -> dict[str, int]:
+            with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+                futures = {name: pool.submit(lambda f=f: f().count()) for name, f in builders.items()}
+                return {name: fut.result() for name, fut in futures.items()}
+
+        counts = run(
+            {
+                "dim_ws_error_code": self.load_error_code_seed,
+                "dim_ws_template_price": self.load_template_price_seed,
+                "dim_date": self.build_dim_date,
+                "dim_user": self.build_dim_user,
+                "dim_account": self.build_dim_account,
+                "dim_account_user": self.build_dim_account_user,
+                "dim_contact": self.build_dim_contact,
+                "dim_channel_whatsapp": self.build_dim_channel_whatsapp,
+                "dim_inbox": self.build_dim_inbox,
+                "dim_campaign": self.build_dim_campaign,
+                "dim_ws_template": self.template_dimension,
+            }
+        )
+        counts.update(
+            run(
+                {
+                    "fct_message": self.build_fct_message,
+                    "fct_conversation": self.build_fct_conversation,
+                    "fct_account_agg": self.build_fct_account_agg,
+                    "fct_active_users_daily": self.build_fct_active_users_daily,
+                }
+            )
+        )
         counts["fct_active_users_cumulated"] = self.build_fct_active_users_cumulated().count()
         self.declare_empty_tables()
         return self._counts({name: counts[name] for name in STAR_TABLES})
