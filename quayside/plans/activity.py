@@ -7,13 +7,21 @@ account in one task.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside import schemas
-from quayside.functions.dates import BUSINESS_UTC_OFFSET_HOURS, date_from_id, date_id, local_date, local_day, ntz
+from quayside.functions.dates import (
+    BUSINESS_UTC_OFFSET_HOURS,
+    EPOCH_DAY,
+    date_from_id,
+    date_id,
+    local_date,
+    local_day,
+    ntz,
+)
 from quayside.operators.joins import day_spine
 from quayside.operators.versions import latest_versions
 
@@ -143,34 +151,46 @@ def cumulated_for_days(daily: DataFrame, as_ofs: list[datetime], hours: int = BU
     """The cumulated rows each of ``as_ofs`` would have produced, in one pass.
 
     A day's activity does not depend on when it is read, so one daily table (built
-    for the latest ``as_of``) serves every earlier one: each daily row is copied to
-    the report days it falls within 31 days of (a bounded fan-out of 31), then
-    grouped per (agent, account, report day). Rows equal
-    :func:`fct_active_users_cumulated` for each ``as_of``.
+    for the latest ``as_of``) serves every earlier one. Each (agent, account) history
+    is ordered by day once; a 31-day range frame collects the window of every day
+    (no copy of rows per report day), and the rows of the report days are kept.
+    Rows equal :func:`fct_active_users_cumulated` for each ``as_of``.
     """
     days = sorted({local_date(a, hours) for a in as_ofs})
     stamp = {local_date(a, hours): a for a in as_ofs}
     rows = latest_versions(daily, ("user_id", "account_id", "date_id"), ("etl_inserted",))
     rows = rows.withColumn("day", date_from_id(F.col("date_id")))
-    report_days = F.array(*[F.lit(d) for d in days])
-    rows = rows.withColumn(
-        "report_day",
-        F.explode(F.filter(report_days, lambda r: (F.datediff(r, F.col("day")) >= 0) & (F.datediff(r, F.col("day")) < HISTORY_DAYS))),
-    )
-    rows = rows.withColumn("offset", F.datediff(F.col("report_day"), F.col("day")))
-    active = F.col("is_active_today") == 1
-    month_start = F.trunc(F.col("report_day"), "month")
-    grouped = rows.groupBy("user_id", "account_id", "report_day").agg(
-        F.max(F.when(F.col("offset") == 0, 1).otherwise(0)).alias("_has_today"),
-        F.max(F.when((F.col("offset") == 0) & active, 1).otherwise(0)).alias("is_daily_active"),
-        F.max(F.when((F.col("offset") < WEEK_SPAN_DAYS) & active, 1).otherwise(0)).alias("is_weekly_active"),
-        F.max(F.when((F.col("day") >= month_start) & active, 1).otherwise(0)).alias("is_monthly_active"),
-        _history("is_active_today").alias("_activity"),
-        _history("num_contacts").alias("_contacts"),
-        _history("num_messages").alias("_messages"),
-    ).filter(F.col("_has_today") == 1)
+    rows = rows.filter(F.col("day").between(days[0] - timedelta(days=HISTORY_DAYS - 1), days[-1]))
+    rows = rows.withColumn("day_num", F.datediff(F.col("day"), F.lit(EPOCH_DAY)))
+    frame = Window.partitionBy("user_id", "account_id").orderBy("day_num").rangeBetween(-(HISTORY_DAYS - 1), 0)
+    entries = F.collect_list(F.struct("day_num", "is_active_today", "num_contacts", "num_messages")).over(frame)
+    rows = rows.withColumn("_window", entries).filter(F.col("day").isin(*days))
+
+    def values(field: str) -> F.Column:
+        by_day = F.map_from_entries(F.transform(F.col("_window"), lambda e: F.struct(e["day_num"], e[field])))
+        return F.transform(
+            F.sequence(F.lit(0), F.lit(HISTORY_DAYS - 1)), lambda i: F.coalesce(by_day[F.col("day_num") - i], F.lit(0))
+        )
+
+    month_start = F.datediff(F.trunc(F.col("day"), "month"), F.lit(EPOCH_DAY))
+
+    def any_active(since: F.Column) -> F.Column:
+        hit = F.exists(F.col("_window"), lambda e: (e["day_num"] >= since) & (e["is_active_today"] == 1))
+        return hit.cast("int")
+
     stamps = F.create_map(*[x for d in days for x in (F.lit(d), ntz(stamp[d]))])
-    out = grouped.withColumns(
+    out = rows.withColumns(
+        {
+            "_activity": values("is_active_today"),
+            "_contacts": values("num_contacts"),
+            "_messages": values("num_messages"),
+            "is_daily_active": F.col("is_active_today"),
+            "is_weekly_active": any_active(F.col("day_num") - (WEEK_SPAN_DAYS - 1)),
+            "is_monthly_active": any_active(month_start),
+            "etl_inserted": stamps[F.col("day")],
+        }
+    )
+    out = out.withColumns(
         {
             "activity_array": F.array_join(F.col("_activity"), ARRAY_SEPARATOR),
             "contact_array": F.array_join(F.col("_contacts"), ARRAY_SEPARATOR),
@@ -179,7 +199,6 @@ def cumulated_for_days(daily: DataFrame, as_ofs: list[datetime], hours: int = BU
             "num_messages_7d": _sum_first("_messages", SHORT_SUM_DAYS),
             "num_contacts_30d": _sum_first("_contacts", HISTORY_DAYS),
             "num_messages_30d": _sum_first("_messages", HISTORY_DAYS),
-            "etl_inserted": stamps[F.col("report_day")],
         }
     )
     return schemas.conform(out, schemas.FCT_ACTIVE_USERS_CUMULATED)

@@ -202,10 +202,16 @@ def test_backfill_of_one_day_equals_the_daily_job(spark, base):
 
     daily = activity.fct_active_users_daily(read_source(spark, base, "account_users"), read_current(spark, base, "messages"),
                                             read_current(spark, base, "support_conversations"), T(2024, 3, 31, 16))
-    one = activity.fct_active_users_cumulated(daily, T(2024, 3, 31, 16))
-    many = activity.cumulated_for_days(daily, [T(2024, 3, 30, 16), T(2024, 3, 31, 16)])
-    many = many.filter(F.col("etl_inserted") == F.lit("2024-03-31 16:00:00").cast("timestamp_ntz"))
-    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
+    report_days = [T(2024, 3, 1, 16), T(2024, 3, 17, 16), T(2024, 3, 31, 16)]
+    many = activity.cumulated_for_days(daily, report_days).cache()
+    for as_of in report_days:
+        # The daily job as it would have run on that day, then its cumulated rows.
+        that_day = activity.fct_active_users_daily(
+            read_source(spark, base, "account_users"), read_current(spark, base, "messages"),
+            read_current(spark, base, "support_conversations"), as_of)
+        one = activity.fct_active_users_cumulated(that_day, as_of)
+        got = many.filter(F.col("etl_inserted") == F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz"))
+        assert sorted(map(repr, one.collect())) == sorted(map(repr, got.collect())), as_of
 
 
 # ---- templates, errors, prefixes, cost ----------------------------------------------------
