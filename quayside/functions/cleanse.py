@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.functions.dates import date_id, epoch_seconds
+from quayside.functions.dates import date_id
 
 # Text values that mean "no value".
 NULL_LIKE_TEXT = ("null", "NULL", "")
@@ -92,17 +92,3 @@ def fill_sentinels(df: DataFrame) -> DataFrame:
         s = sentinel_for(f.dataType)
         out.append(F.coalesce(F.col(f.name), s).alias(f.name) if s is not None else F.col(f.name))
     return df.select(*out)
-
-
-__all__ = [
-    "clean_text",
-    "clean_text_columns",
-    "date_key_or_today",
-    "epoch_seconds",
-    "epoch_text",
-    "fill_sentinels",
-    "flag",
-    "iso_date",
-    "lenient_float",
-    "lenient_int",
-]

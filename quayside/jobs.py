@@ -75,7 +75,7 @@ def infer_missing_templates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def build_fct_message(spark: SparkSession, base: str) -> DataFrame:
-    return Warehouse(spark, base).build_fct_message()
+    return Warehouse(spark, base, materialize_current=True).build_fct_message()
 
 
 def build_fct_conversation(spark: SparkSession, base: str) -> DataFrame:
@@ -112,7 +112,7 @@ def cube_active_users_cumulated(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cube_ws_template_status(spark: SparkSession, base: str) -> DataFrame:
-    wh = Warehouse(spark, base)
+    wh = Warehouse(spark, base, materialize_current=True)
     wh.template_dimension()
     return wh.cube_ws_template_status()
 
@@ -153,7 +153,7 @@ def failed_messages_by_error(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _unscoped_message_rows(spark: SparkSession, base: str) -> tuple[Warehouse, DataFrame]:
-    wh = Warehouse(spark, base)
+    wh = Warehouse(spark, base, materialize_current=True)
     return wh, wh.message_rows(None)
 
 
@@ -383,9 +383,9 @@ def stream_template_status_counts(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- campaigns and serving copies -----------------------------------------------
 def _campaign_transactions(spark: SparkSession, base: str) -> tuple[Warehouse, DataFrame]:
-    wh = Warehouse(spark, base)
+    wh = Warehouse(spark, base, materialize_current=True)
     rows = campaigns.campaign_transactions(
-        _cur(spark, base, "messages"), _cur(spark, base, "support_conversations"), _src(spark, base, "campaigns"),
+        wh.current("messages"), wh.current("support_conversations"), _src(spark, base, "campaigns"),
         wh.template_dimension(), _src(spark, base, "error_codes"),
     )
     return wh, rows

@@ -303,17 +303,3 @@ def schedule(start: datetime, end: datetime, every_minutes: int = RUN_EVERY_MINU
             runs.append(t)
         t += timedelta(minutes=every_minutes)
     return runs
-
-
-__all__ = [
-    "IngestSpec",
-    "Marks",
-    "ScheduledIngest",
-    "audit_range",
-    "incremental_history",
-    "incremental_latest",
-    "replay_schedule",
-    "schedule",
-    "snapshot_load",
-    "stamp_load",
-]
