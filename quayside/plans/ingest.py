@@ -303,3 +303,30 @@ def schedule(start: datetime, end: datetime, every_minutes: int = RUN_EVERY_MINU
             runs.append(t)
         t += timedelta(minutes=every_minutes)
     return runs
+
+
+# ---- reference SQL (DuckDB dialect) of the ingest results, for tests ---------------
+SNAPSHOT_ACCOUNTS_SQL = (
+    "SELECT * EXCLUDE (partition_value, etl_inserted), DATE '2024-04-01' AS partition_value, "
+    "TIMESTAMP '2024-04-01 07:20:00' AS etl_inserted FROM accounts"
+)
+_RUN_AT = (
+    "CASE WHEN date_trunc('minute', updated_at) = updated_at AND minute(updated_at) % 20 = 0 THEN updated_at "
+    "ELSE date_trunc('hour', updated_at) + to_minutes(CAST((minute(updated_at) // 20 + 1) * 20 AS BIGINT)) END"
+)
+_VERSIONS = (
+    f"SELECT DISTINCT * EXCLUDE (partition_value, etl_inserted), etl_inserted AS _captured, {_RUN_AT} AS _run_at "
+    "FROM messages WHERE updated_at <= TIMESTAMP '2024-03-31 16:00:00'"
+)
+INCREMENTAL_LATEST_SQL = f"""WITH v AS ({_VERSIONS}),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, _captured DESC) AS _r FROM v)
+      WHERE _r = 1)
+SELECT * EXCLUDE (_captured, _run_at, _r), CAST(_run_at + INTERVAL 7 HOUR AS DATE) AS partition_value,
+  _run_at + INTERVAL 7 HOUR AS etl_inserted FROM l"""
+INCREMENTAL_HISTORY_SQL = f"""WITH v AS (SELECT *, CAST(_run_at + INTERVAL 7 HOUR AS DATE) AS _day FROM ({_VERSIONS})),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id, _day ORDER BY updated_at DESC, _captured DESC) AS _r
+      FROM v) WHERE _r = 1)
+SELECT * EXCLUDE (_captured, _run_at, _r, _day), _day AS partition_value, _run_at + INTERVAL 7 HOUR AS etl_inserted FROM l"""
+RESUME_MARKS_SQL = """SELECT t AS table_name, 'incremental' AS ingest_type, TIMESTAMP '2024-03-31 16:00:00' AS audit_latest_value,
+  TIMESTAMP '2024-03-30 16:40:00' AS audit_prev_latest_value
+FROM (VALUES ('contacts'), ('messages'), ('support_conversations')) v(t)"""

@@ -579,3 +579,23 @@ FROM x GROUP BY ALL"""
 
 
 TEMPLATE_DELIVERY_FUNNEL_SQL, TEMPLATE_COST_BY_MARKET_MONTH_SQL = _template_reports_sql()
+
+
+ORPHAN_ROWS_REPORT_SQL = f"""WITH m AS ({CURRENT_MESSAGES_SQL}), c AS ({CURRENT_CONVERSATIONS_SQL}),
+p AS ({CURRENT_CONTACTS_SQL})
+SELECT 'messages_without_conversation' AS check_name,
+  (SELECT count(*) FROM m WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.id = m.conversation_id)) AS failures
+UNION ALL SELECT 'messages_in_other_account',
+  (SELECT count(*) FROM m JOIN c ON c.id = m.conversation_id WHERE c.account_id <> m.account_id)
+UNION ALL SELECT 'attachments_without_message',
+  (SELECT count(*) FROM attachments a WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.id = a.message_id))
+UNION ALL SELECT 'conversations_without_contact',
+  (SELECT count(*) FROM c WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.id = c.contact_id))
+UNION ALL SELECT 'conversations_without_inbox',
+  (SELECT count(*) FROM c WHERE NOT EXISTS (SELECT 1 FROM inboxes i WHERE i.id = c.inbox_id))
+UNION ALL SELECT 'conversations_with_outside_assignee',
+  (SELECT count(*) FROM c WHERE c.assignee_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM account_users u
+     WHERE u.account_id = c.account_id AND u.user_id = c.assignee_id))
+UNION ALL SELECT 'whatsapp_inboxes_without_channel',
+  (SELECT count(*) FROM inboxes i WHERE i.channel_type = 'Channel::Whatsapp'
+     AND NOT EXISTS (SELECT 1 FROM channel_whatsapp w WHERE w.id = i.channel_id))"""

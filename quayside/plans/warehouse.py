@@ -406,3 +406,9 @@ class Warehouse:
     def _counts(self, counts: dict[str, int]) -> DataFrame:
         """One row per written table with the row count taken right after its write."""
         return self.spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
+
+
+# Reference SQL (DuckDB dialect) of the one-time setup's table counts, for tests.
+ONCE_TIME_SETUP_SQL = """SELECT 'dim_ws_error_code' AS table_name, count(*) AS row_count FROM error_codes
+UNION ALL SELECT 'dim_ws_template_price', count(*) FROM template_prices
+UNION ALL SELECT 'dim_date', 7670"""

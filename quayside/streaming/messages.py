@@ -206,3 +206,14 @@ def template_status_counts(
 
     run_stream(spark, resolved, on_batch, f"{root}/_checkpoints/template_status_counts")
     return counts.read()
+
+
+# ---- reference SQL (DuckDB dialect) of the final stream results, for tests ----------
+_CURRENT_MESSAGES = (
+    "SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, "
+    "etl_inserted DESC) AS _rn FROM messages) WHERE _rn = 1"
+)
+STREAM_BRONZE_SQL = _CURRENT_MESSAGES
+STREAM_ACCOUNT_DAILY_COUNTS_SQL = f"""SELECT account_id, CAST(created_at AS DATE) AS day,
+  count(*) FILTER (WHERE message_type = 0) AS num_incoming, count(*) FILTER (WHERE message_type = 1) AS num_outgoing,
+  count(*) AS num_messages FROM ({_CURRENT_MESSAGES}) GROUP BY ALL"""
