@@ -260,6 +260,14 @@ def first_response_time(spark: SparkSession, base: str) -> DataFrame:
     return reports.first_response_time(_cur(spark, base, "messages"), _cur(spark, base, "support_conversations"))
 
 
+def agent_first_reply_sla(spark: SparkSession, base: str) -> DataFrame:
+    return reports.agent_first_reply_sla(_cur(spark, base, "messages"), _cur(spark, base, "support_conversations"))
+
+
+def service_window_usage(spark: SparkSession, base: str) -> DataFrame:
+    return reports.service_window_usage(_cur(spark, base, "messages"), _cur(spark, base, "support_conversations"))
+
+
 def message_error_codes(spark: SparkSession, base: str) -> DataFrame:
     return reports.message_error_codes(_cur(spark, base, "messages"), _src(spark, base, "error_codes"))
 

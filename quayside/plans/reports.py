@@ -398,6 +398,68 @@ def message_error_codes(messages: DataFrame, error_codes: DataFrame) -> DataFram
 
 
 
+SLA_MINUTES = (5, 15, 60)
+SERVICE_WINDOW_HOURS = 24
+
+
+def agent_first_reply_sla(messages: DataFrame, conversations: DataFrame, hours: int = BUSINESS_UTC_OFFSET_HOURS) -> DataFrame:
+    """Per agent, account and business day of the contact's first message: first replies and how fast they came.
+
+    A conversation counts for the agent who wrote its first reply (first outgoing
+    agent message at or after the contact's first incoming message).
+    """
+    joined = joined_messages(messages, conversations)
+    first_in = joined.filter(F.col("message_type") == 0).groupBy("account_id", "conversation_id").agg(
+        F.min("created_at").alias("first_in_at")
+    )
+    replies = agent_messages(joined).join(first_in, ["account_id", "conversation_id"], "inner").filter(
+        F.col("created_at") >= F.col("first_in_at")
+    )
+    first_reply = replies.groupBy("account_id", "conversation_id", "first_in_at").agg(
+        F.min(F.struct("created_at", "id", "sender_id")).alias("_r")
+    )
+    wait = seconds_between(F.col("first_in_at"), F.col("_r.created_at"))
+    rows = first_reply.select(
+        F.col("_r.sender_id").alias("user_id"), "account_id", local_day(F.col("first_in_at"), hours).alias("day"),
+        wait.alias("wait"),
+    )
+    return rows.groupBy("user_id", "account_id", "day").agg(
+        F.count(F.lit(1)).alias("num_conversations"),
+        *[F.count_if(F.col("wait") <= m * 60).alias(f"num_within_{m}m") for m in SLA_MINUTES],
+        F.avg("wait").alias("avg_wait_seconds"),
+    )
+
+
+def service_window_usage(messages: DataFrame, conversations: DataFrame, window_hours: int = SERVICE_WINDOW_HOURS) -> DataFrame:
+    """Outgoing messages per account and UTC day, split by whether the contact wrote within the last 24 hours.
+
+    The contact's latest incoming message created strictly before each outgoing one
+    is found with a running maximum over the conversation ordered by time (an as-of
+    lookup without a pairwise join). Outgoing template messages sent outside the
+    window are counted separately, since they are the ones the provider bills as new
+    conversations.
+    """
+    m = messages.select("id", "account_id", "conversation_id", "message_type", "created_at", "additional_attributes")
+    conv = conversations.select(F.col("account_id").alias("_c_account"), F.col("id").alias("_c_id"))
+    m = m.join(conv, (m["account_id"] == conv["_c_account"]) & (m["conversation_id"] == conv["_c_id"]), "inner")
+    m = m.filter(F.col("message_type").isin(0, 1))
+    before = (
+        Window.partitionBy("conversation_id")
+        .orderBy(F.col("created_at"), F.col("message_type").desc(), F.col("id"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    last_in = F.max(F.when(F.col("message_type") == 0, F.col("created_at"))).over(before)
+    out = m.withColumn("_last_in", last_in).filter(F.col("message_type") == 1)
+    inside = F.col("_last_in").isNotNull() & (F.col("created_at") <= shift_hours(F.col("_last_in"), window_hours))
+    template = F.get_json_object("additional_attributes", "$.template_params.name").isNotNull()
+    return out.groupBy("account_id", F.to_date("created_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("num_outgoing"),
+        F.count_if(inside).alias("num_inside_window"),
+        F.count_if(~inside).alias("num_outside_window"),
+        F.count_if(~inside & template).alias("num_outside_window_templates"),
+    )
+
+
 # ---- reference SQL (DuckDB dialect) of the reports, for tests ---------------------
 
 _JOINED = (
@@ -599,3 +661,29 @@ UNION ALL SELECT 'conversations_with_outside_assignee',
 UNION ALL SELECT 'whatsapp_inboxes_without_channel',
   (SELECT count(*) FROM inboxes i WHERE i.channel_type = 'Channel::Whatsapp'
      AND NOT EXISTS (SELECT 1 FROM channel_whatsapp w WHERE w.id = i.channel_id))"""
+
+
+AGENT_FIRST_REPLY_SLA_SQL = f"""{_JOINED},
+fi AS (SELECT account_id, conversation_id, min(created_at) AS first_in_at FROM j WHERE message_type = 0 GROUP BY ALL),
+r AS (SELECT fi.account_id, fi.conversation_id, fi.first_in_at, j.created_at, j.id, j.sender_id,
+        row_number() OVER (PARTITION BY fi.account_id, fi.conversation_id ORDER BY j.created_at, j.id) AS _r
+      FROM fi JOIN j ON j.account_id = fi.account_id AND j.conversation_id = fi.conversation_id
+      WHERE j.message_type = 1 AND j.sender_type = 'User' AND j.sender_id IS NOT NULL AND j.created_at >= fi.first_in_at),
+w AS (SELECT sender_id AS user_id, account_id, CAST(first_in_at + INTERVAL 7 HOUR AS DATE) AS day,
+        (epoch_us(created_at) - epoch_us(first_in_at)) / 1e6 AS wait FROM r WHERE _r = 1)
+SELECT user_id, account_id, day, count(*) AS num_conversations, count(*) FILTER (WHERE wait <= 300) AS num_within_5m,
+  count(*) FILTER (WHERE wait <= 900) AS num_within_15m, count(*) FILTER (WHERE wait <= 3600) AS num_within_60m,
+  avg(wait) AS avg_wait_seconds FROM w GROUP BY ALL"""
+
+SERVICE_WINDOW_USAGE_SQL = f"""WITH m AS ({CURRENT_MESSAGES_SQL}), c AS ({CURRENT_CONVERSATIONS_SQL}),
+j AS (SELECT m.* FROM m JOIN c ON m.account_id = c.account_id AND m.conversation_id = c.id WHERE m.message_type IN (0, 1)),
+o AS (SELECT o.*, (SELECT max(i.created_at) FROM j i WHERE i.conversation_id = o.conversation_id AND i.message_type = 0
+        AND i.created_at < o.created_at) AS last_in,
+        CASE WHEN json_valid(o.additional_attributes) THEN o.additional_attributes::JSON ->> '$.template_params.name' END AS tname
+      FROM j o WHERE o.message_type = 1)
+SELECT account_id, CAST(created_at AS DATE) AS day, count(*) AS num_outgoing,
+  count(*) FILTER (WHERE last_in IS NOT NULL AND created_at <= last_in + INTERVAL 24 HOUR) AS num_inside_window,
+  count(*) FILTER (WHERE NOT (last_in IS NOT NULL AND created_at <= last_in + INTERVAL 24 HOUR)) AS num_outside_window,
+  count(*) FILTER (WHERE NOT (last_in IS NOT NULL AND created_at <= last_in + INTERVAL 24 HOUR) AND tname IS NOT NULL)
+    AS num_outside_window_templates
+FROM o GROUP BY ALL"""

@@ -26,6 +26,9 @@ CASES = {
     "first_response_time": reports.FIRST_RESPONSE_TIME_SQL,
     "template_catalog_conflicts": reports.TEMPLATE_CATALOG_CONFLICTS_SQL,
     "campaign_message_outcomes": reports.CAMPAIGN_MESSAGE_OUTCOMES_SQL,
+    "orphan_rows_report": reports.ORPHAN_ROWS_REPORT_SQL,
+    "agent_first_reply_sla": reports.AGENT_FIRST_REPLY_SLA_SQL,
+    "service_window_usage": reports.SERVICE_WINDOW_USAGE_SQL,
 }
 
 
