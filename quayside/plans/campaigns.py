@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside import schemas
+from quayside.operators.joins import first_event_after
 from quayside.plans.messages import known_error_code, resolve_template, with_template_fields
 
 COMPLETED_STATUS = 1
@@ -22,8 +23,8 @@ def campaign_transactions(
     """Every message naming a campaign, with status, known error code, template and the nearest contact reply.
 
     The nearest reply is the first incoming message of the same conversation created
-    after the campaign message, found with one window over campaign and incoming
-    messages of each conversation (no pairwise join).
+    after the campaign message, found with a two-phase as-of lookup (see
+    :func:`quayside.operators.joins.first_event_after`), never a pairwise join.
     """
     conv = conversations.select(F.col("id").alias("_conv_id"), "contact_id")
     m = messages.join(conv, messages["conversation_id"] == conv["_conv_id"], "inner").drop("_conv_id")
@@ -34,33 +35,17 @@ def campaign_transactions(
     sent = sent.select(
         "id", "conversation_id", "inbox_id", "account_id", "contact_id", "campaign_id", "status", "ws_error_code",
         "ws_template_id", F.col("tp_name").isNotNull().cast("int").alias("is_ws_template"), "created_at",
-        F.lit(False).alias("_incoming"),
     )
     replies = m.filter(F.col("message_type") == INCOMING).join(
         sent.select("conversation_id").distinct(), "conversation_id", "left_semi"
-    )
-    replies = replies.select(
-        "id", "conversation_id", "inbox_id", "account_id", "contact_id",
-        *[F.lit(None).cast(t).alias(c) for c, t in (("campaign_id", "bigint"), ("status", "int"), ("ws_error_code", "int"),
-                                                    ("ws_template_id", "string"), ("is_ws_template", "int"))],
-        "created_at", F.lit(True).alias("_incoming"),
-    )
-    both = sent.unionByName(replies)
-    # Newest first, the rows before a message are the ones created after it, so a
-    # running minimum over them is linear per conversation.
-    later = (
-        Window.partitionBy("conversation_id")
-        .orderBy(F.col("created_at").desc(), F.col("id").desc())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    nearest = F.min(F.when(F.col("_incoming"), F.struct(F.col("created_at"), F.col("id")))).over(later)
-    both = both.withColumn("_nearest", nearest).filter(~F.col("_incoming"))
+    ).select("conversation_id", "created_at", "id")
+    both = first_event_after(sent, replies, "conversation_id", "created_at", "id", "_reply_at", "_reply_id")
     camp = campaigns.select(F.col("id").alias("campaign_id"), "campaign_status", "scheduled_at").dropDuplicates(["campaign_id"])
     out = both.join(camp, "campaign_id", "left").select(
         "campaign_id", "inbox_id", "account_id", "contact_id", F.col("id").alias("message_id"),
         F.col("status").alias("message_status"), F.col("ws_error_code").alias("message_error_code"),
         "is_ws_template", "ws_template_id",
-        F.col("_nearest.id").alias("nearest_replied_id"), F.col("_nearest.created_at").alias("nearest_replied_created_at"),
+        F.col("_reply_id").alias("nearest_replied_id"), F.col("_reply_at").alias("nearest_replied_created_at"),
         "campaign_status", (F.col("campaign_status") == COMPLETED_STATUS).cast("int").alias("is_done"), "scheduled_at",
     )
     return schemas.conform(out, schemas.FCT_CAMPAIGN_TRANSACTION)

@@ -22,7 +22,7 @@ from quayside.functions.dates import (
     shift_hours,
 )
 from quayside.functions.json import ERROR_CODE_SQL, EXTERNAL_ERROR_SQL, error_code, external_error, integer_text
-from quayside.operators.joins import day_spine, exists_flag, first_by_max
+from quayside.operators.joins import day_spine, exists_flag, first_by_max, last_event_before
 from quayside.operators.versions import CURRENT_CONTACTS_SQL, CURRENT_CONVERSATIONS_SQL, CURRENT_MESSAGES_SQL
 from quayside.plans.accounts import joined_messages, message_day_measures
 from quayside.plans.marts import priced_template_messages
@@ -434,22 +434,17 @@ def service_window_usage(messages: DataFrame, conversations: DataFrame, window_h
     """Outgoing messages per account and UTC day, split by whether the contact wrote within the last 24 hours.
 
     The contact's latest incoming message created strictly before each outgoing one
-    is found with a running maximum over the conversation ordered by time (an as-of
-    lookup without a pairwise join). Outgoing template messages sent outside the
-    window are counted separately, since they are the ones the provider bills as new
-    conversations.
+    comes from a two-phase as-of lookup per conversation (see
+    :func:`quayside.operators.joins.last_event_before`), never a pairwise join.
+    Outgoing template messages sent outside the window are counted separately, since
+    they are the ones the provider bills as new conversations.
     """
     m = messages.select("id", "account_id", "conversation_id", "message_type", "created_at", "additional_attributes")
     conv = conversations.select(F.col("account_id").alias("_c_account"), F.col("id").alias("_c_id"))
     m = m.join(conv, (m["account_id"] == conv["_c_account"]) & (m["conversation_id"] == conv["_c_id"]), "inner")
-    m = m.filter(F.col("message_type").isin(0, 1))
-    before = (
-        Window.partitionBy("conversation_id")
-        .orderBy(F.col("created_at"), F.col("message_type").desc(), F.col("id"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    last_in = F.max(F.when(F.col("message_type") == 0, F.col("created_at"))).over(before)
-    out = m.withColumn("_last_in", last_in).filter(F.col("message_type") == 1)
+    incoming = m.filter(F.col("message_type") == 0)
+    outgoing = m.filter(F.col("message_type") == 1)
+    out = last_event_before(outgoing, incoming, "conversation_id", "created_at", "id", "_last_in")
     inside = F.col("_last_in").isNotNull() & (F.col("created_at") <= shift_hours(F.col("_last_in"), window_hours))
     template = F.get_json_object("additional_attributes", "$.template_params.name").isNotNull()
     return out.groupBy("account_id", F.to_date("created_at").alias("day")).agg(
