@@ -54,12 +54,16 @@ def lenient_float(c: Column, default: float = DEFAULT_FLOAT) -> Column:
 
 
 def epoch_text(ts: Column) -> Column:
-    """'yyyy-MM-dd HH:mm:ss' of a UTC time, fraction dropped."""
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
+    """'yyyy-MM-dd HH:mm:ss' of a UTC time, fraction dropped.
+
+    Casting a ``timestamp_ntz`` to text involves no time zone, unlike ``date_format``.
+    """
+    return F.substring(ts.cast("timestamp_ntz").cast("string"), 1, 19)
 
 
 def iso_date(d: Column) -> Column:
-    return F.date_format(d, "yyyy-MM-dd")
+    """'yyyy-MM-dd' of a date, without any time-zone conversion."""
+    return d.cast("date").cast("string")
 
 
 def date_key_or_today(ts: Column, today: date) -> Column:

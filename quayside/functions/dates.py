@@ -44,6 +44,11 @@ def month_id(d: Column) -> Column:
     return (F.year(d) * 100 + F.month(d)).cast("int")
 
 
+def month_key(d: Column) -> Column:
+    """yyyyMM as text, used to name month partitions."""
+    return month_id(d).cast("string")
+
+
 def date_from_id(did: Column) -> Column:
     return F.make_date((did / 10000).cast("int"), ((did / 100).cast("int") % 100), did % 100)
 

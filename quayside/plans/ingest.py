@@ -17,7 +17,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.dates import BUSINESS_UTC_OFFSET_HOURS, local_date, ntz, shift_hours
+from quayside.functions.dates import BUSINESS_UTC_OFFSET_HOURS, local_date, month_key, ntz, shift_hours
 from quayside.operators.merge import changed, upsert
 from quayside.operators.schema import evolve_to, normalize_types
 from quayside.operators.versions import latest_versions
@@ -140,12 +140,12 @@ def replay_schedule(
         if history:
             touched = store.read(name).filter(F.col("partition_value").between(start, end)) if store.exists(name) else empty
             nxt = incremental_history(touched.drop("load_month"), batch, hours)
-            store.replace_partitions(name, nxt.withColumn("load_month", F.date_format("partition_value", "yyyyMM")),
+            store.replace_partitions(name, nxt.withColumn("load_month", month_key(F.col("partition_value"))),
                                      ["load_month"], sort_by=["id", AUDIT_COLUMN])
         else:
             current = store.read(name).drop("load_month") if store.exists(name) else empty
             nxt = incremental_latest(current, batch, hours)
-            store.write(name, nxt.withColumn("load_month", F.date_format("partition_value", "yyyyMM")),
+            store.write(name, nxt.withColumn("load_month", month_key(F.col("partition_value"))),
                         partition_by=["load_month"], sort_by=["id", AUDIT_COLUMN], reads_itself=True)
     return store.read(name).drop("load_month")
 

@@ -10,6 +10,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.functions.dates import month_key
+
 from quayside.operators.schema import normalize_types
 from quayside.plans import approx
 from quayside.session import run_folder
@@ -62,7 +64,7 @@ def test_stream_counts_equal_batch_counts(spark, base):
 
 def test_compaction_keeps_rows_and_layout(spark, base):
     root = run_folder(spark, "compact-test")
-    msgs = read_source(spark, base, "messages").withColumn("load_month", F.date_format("partition_value", "yyyyMM"))
+    msgs = read_source(spark, base, "messages").withColumn("load_month", month_key(F.col("partition_value")))
     msgs.repartition(20).write.partitionBy("load_month").parquet(f"{root}/src")
     out = compact_files(spark, f"{root}/src", f"{root}/dest", ["load_month"])
     assert sorted(map(repr, out.collect())) == sorted(map(repr, spark.read.parquet(f"{root}/src").collect()))

@@ -55,3 +55,16 @@ FROM s LEFT JOIN r ON r.message_id = s.id AND r._r = 1"""
 def test_nearest_campaign_reply_matches_brute_force(spark, base):
     rows = jobs.campaign_transaction(spark, base).select("message_id", "nearest_replied_id", "nearest_replied_created_at")
     assert_same(rows, base, NEAREST_REPLY_SQL)
+
+
+@pytest.mark.parametrize("name", ["convert_units", "inbox_hourly_load", "agent_weekly_activity", "late_arrival_report"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, base, name):
+    from quayside.plans import shred
+
+    sql = {"convert_units": shred.CONVERT_UNITS_SQL}.get(name) or CASES[name]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same(getattr(jobs, name)(spark, base), base, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
