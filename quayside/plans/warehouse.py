@@ -18,6 +18,7 @@ from quayside.functions.dates import BUSINESS_UTC_OFFSET_HOURS, ntz
 from quayside.operators import quality
 from quayside.plans import accounts, activity, dimensions, marts, messages, templates
 from quayside.session import run_folder
+from quayside.sources.seeds import read_csv_seed
 from quayside.sources.store import TableStore
 from quayside.sources.tables import read_current, read_source
 
@@ -119,11 +120,17 @@ class Warehouse:
         return self.as_of.date()
 
     # ---- reference data -----------------------------------------------------
-    def load_error_code_seed(self) -> DataFrame:
-        return self.store.write("dim_ws_error_code", dimensions.dim_ws_error_code(self.source("error_codes")))
-
-    def load_template_price_seed(self) -> DataFrame:
-        return self.store.write("dim_ws_template_price", dimensions.dim_ws_template_price(self.source("template_prices")))
+    def load_error_code_seed(self, csv_path: str | None = None) -> DataFrame:
+        """Replace the error-code lookup, from the source table or a CSV seed file."""
+        rows = read_csv_seed(self.spark, csv_path, schemas.DIM_WS_ERROR_CODE) if csv_path else self.source("error_codes")
+        return self.store.write("dim_ws_error_code", dimensions.dim_ws_error_code(rows))
+
+    def load_template_price_seed(self, csv_path: str | None = None) -> DataFrame:
+        """Replace the rate card, from the source table or a CSV seed file."""
+        rows = (
+            read_csv_seed(self.spark, csv_path, schemas.DIM_WS_TEMPLATE_PRICE) if csv_path else self.source("template_prices")
+        )
+        return self.store.write("dim_ws_template_price", dimensions.dim_ws_template_price(rows))
 
     def build_dim_date(self) -> DataFrame:
         nxt = dimensions.dim_date(self.stored("dim_date"), self.spark)

@@ -167,3 +167,21 @@ def test_template_status_stream_equals_batch(spark, base):
                                            run_folder(spark, "s"))
     want = streaming.template_status_counts_of(resolve(read_current(spark, base, "messages"))).drop("_rows")
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.select(*got.columns).collect()))
+
+
+def test_csv_seed_round_trip(spark, tmp_path):
+    import csv
+
+    from quayside import schemas
+    from quayside.sources.seeds import read_csv_seed
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    rows = read_source(spark, base, "error_codes").collect()
+    path = tmp_path / "error_code.csv"
+    with open(path, "w", encoding="utf-8-sig", newline="") as fh:  # written with a byte-order mark
+        writer = csv.writer(fh, quoting=csv.QUOTE_MINIMAL)
+        writer.writerow(["Code", "Type", "Description"])          # header names differ from the columns
+        for r in rows:
+            writer.writerow([r["code"], r["error_type"], r["description"]])
+    got = read_csv_seed(spark, str(path), schemas.DIM_WS_ERROR_CODE).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, rows))
