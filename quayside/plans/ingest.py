@@ -17,7 +17,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.dates import BUSINESS_UTC_OFFSET_HOURS, local_date, month_key, ntz, shift_hours
+from quayside.functions.dates import BUSINESS_UTC_OFFSET_HOURS, local_date, month_id, ntz, shift_hours
 from quayside.operators.merge import changed, upsert
 from quayside.operators.schema import evolve_to, normalize_types
 from quayside.operators.versions import latest_versions
@@ -140,16 +140,39 @@ def replay_schedule(
         if history:
             touched = store.read(name).filter(F.col("partition_value").between(start, end)) if store.exists(name) else empty
             nxt = incremental_history(touched.drop("load_month"), batch, hours)
-            store.replace_partitions(name, nxt.withColumn("load_month", month_key(F.col("partition_value"))),
+            store.replace_partitions(name, nxt.withColumn("load_month", month_id(F.col("partition_value"))),
                                      ["load_month"], sort_by=["id", AUDIT_COLUMN])
         else:
-            current = store.read(name).drop("load_month") if store.exists(name) else empty
-            nxt = incremental_latest(current, batch, hours)
-            store.write(name, nxt.withColumn("load_month", month_key(F.col("partition_value"))),
-                        partition_by=["load_month"], sort_by=["id", AUDIT_COLUMN], reads_itself=True)
+            upsert_touched_months(store, name, batch, empty, hours)
     return store.read(name).drop("load_month")
 
 
+def upsert_touched_months(store: TableStore, name: str, batch: DataFrame, empty: DataFrame,
+                          hours: int = BUSINESS_UTC_OFFSET_HOURS) -> None:
+    """Upsert a batch into a month-partitioned latest-mode bronze table, rewriting only touched months.
+
+    A changed row moves to the month of its new load day, so the touched months are
+    those holding the batch ids' stored rows plus those of the new rows. Finding the
+    former is a semi-join on the narrow id column; both lists are a handful of months.
+    """
+    stamped = batch.withColumn("_month", month_id(F.col("_load_day")))
+    new_months = {r[0] for r in stamped.select("_month").distinct().collect()}
+    if not store.exists(name):
+        nxt = incremental_latest(empty, batch, hours)
+        store.replace_partitions(name, nxt.withColumn("load_month", month_id(F.col("partition_value"))),
+                                 ["load_month"], sort_by=["id", AUDIT_COLUMN])
+        return
+    stored = store.read(name)
+    ids = batch.select("id").distinct()
+    old_months = {r[0] for r in stored.select("id", "load_month").join(ids, "id", "left_semi")
+                  .select("load_month").distinct().collect()}
+    touched = sorted(new_months | old_months)
+    current = stored.filter(F.col("load_month").isin(touched)).drop("load_month")
+    nxt = incremental_latest(current, batch, hours)
+    store.replace_partitions(name, nxt.withColumn("load_month", month_id(F.col("partition_value"))),
+                             ["load_month"], sort_by=["id", AUDIT_COLUMN])
+
+
 def snapshot_into(store: TableStore, name: str, source: DataFrame, run_at: datetime,
                   hours: int = BUSINESS_UTC_OFFSET_HOURS) -> DataFrame:
     """Replace bronze table ``name`` with a snapshot load, widening it for new source columns.
