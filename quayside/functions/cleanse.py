@@ -96,3 +96,13 @@ def fill_sentinels(df: DataFrame) -> DataFrame:
         s = sentinel_for(f.dataType)
         out.append(F.coalesce(F.col(f.name), s).alias(f.name) if s is not None else F.col(f.name))
     return df.select(*out)
+
+
+# Reference SQL (DuckDB dialect) of the contact cleansing job, for tests. DuckDB upper-cases
+# 'ß' to 'ẞ' where Java gives 'SS'; the comparison holds for text without such letters.
+_CLEAN = "CASE WHEN {c} IN ('null', 'NULL', '') THEN NULL ELSE upper(trim({c}, ' ')) END AS {c}"
+CLEAN_TEXT_COLUMNS_SQL = (
+    "SELECT id, " + ", ".join(_CLEAN.format(c=c) for c in ("name", "email", "phone_number", "location", "country_code"))
+    + " FROM (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST,"
+    " etl_inserted DESC) AS _rn FROM contacts) WHERE _rn = 1)"
+)

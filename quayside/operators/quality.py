@@ -37,3 +37,8 @@ def not_null_violations(spark: SparkSession, tables: Mapping[str, DataFrame], ru
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB dialect) of drop_null_columns over attachments, for tests: every
+# attachments column holds at least one value in the given tables, so all are kept.
+DROP_NULL_ATTACHMENT_COLUMNS_SQL = "SELECT * FROM attachments"

@@ -4,6 +4,8 @@ import pytest
 
 from compare import assert_same
 from quayside import jobs
+from quayside.functions import cleanse
+from quayside.operators import quality
 from quayside.plans import reports
 
 CASES = {
@@ -29,6 +31,8 @@ CASES = {
     "orphan_rows_report": reports.ORPHAN_ROWS_REPORT_SQL,
     "agent_first_reply_sla": reports.AGENT_FIRST_REPLY_SLA_SQL,
     "service_window_usage": reports.SERVICE_WINDOW_USAGE_SQL,
+    "clean_text_columns": cleanse.CLEAN_TEXT_COLUMNS_SQL,
+    "drop_null_columns": quality.DROP_NULL_ATTACHMENT_COLUMNS_SQL,
 }
 
 
