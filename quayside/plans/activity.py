@@ -252,3 +252,28 @@ CUBE_ACTIVE_USERS_TODAY_SQL = (
     f"SELECT * EXCLUDE (etl_inserted) FROM ({FCT_ACTIVE_USERS_DAILY_SQL}) WHERE date_id = 20240331"
 )
 CUBE_ACTIVE_USERS_CUMULATED_SQL = f"SELECT * EXCLUDE (etl_inserted) FROM ({FCT_ACTIVE_USERS_CUMULATED_SQL})"
+
+
+def _march_backfill_sql() -> str:
+    daily = daily_activity_sql("2024-03-31", "2024-03-31 16:00:00")
+    return f"""WITH d AS ({daily}),
+days AS (SELECT CAST(x AS DATE) AS rd FROM range(DATE '2024-03-01', DATE '2024-04-01', INTERVAL 1 DAY) t(x)),
+w AS (SELECT *, CAST(strptime(CAST(date_id AS VARCHAR), '%Y%m%d') AS DATE) AS day FROM d),
+k AS (SELECT w.user_id, w.account_id, days.rd FROM w JOIN days ON w.day = days.rd),
+o AS (SELECT CAST(unnest(range(0, 31)) AS INTEGER) AS off),
+g AS (SELECT k.user_id, k.account_id, k.rd, o.off, coalesce(w.is_active_today, 0) AS a, coalesce(w.num_contacts, 0) AS c,
+      coalesce(w.num_messages, 0) AS m FROM k CROSS JOIN o LEFT JOIN w ON w.user_id = k.user_id
+      AND w.account_id = k.account_id AND w.day = k.rd - o.off)
+SELECT user_id, account_id, max(a) FILTER (WHERE off = 0) AS is_daily_active,
+  max(a) FILTER (WHERE off < 8) AS is_weekly_active,
+  coalesce(max(a) FILTER (WHERE rd - off >= date_trunc('month', rd)), 0) AS is_monthly_active,
+  string_agg(CAST(a AS VARCHAR), ', ' ORDER BY off) AS activity_array,
+  string_agg(CAST(c AS VARCHAR), ', ' ORDER BY off) AS contact_array,
+  string_agg(CAST(m AS VARCHAR), ', ' ORDER BY off) AS message_array,
+  CAST(sum(c) FILTER (WHERE off < 7) AS INTEGER) AS num_contacts_7d, CAST(sum(m) FILTER (WHERE off < 7) AS INTEGER) AS num_messages_7d,
+  CAST(sum(c) AS INTEGER) AS num_contacts_30d, CAST(sum(m) AS INTEGER) AS num_messages_30d,
+  CAST(rd AS TIMESTAMP) + INTERVAL 16 HOUR AS etl_inserted
+FROM g GROUP BY user_id, account_id, rd"""
+
+
+BACKFILL_MARCH_CUMULATED_SQL = _march_backfill_sql()

@@ -140,14 +140,15 @@ def fct_conversation(tgt: DataFrame, conversations: DataFrame) -> DataFrame:
 
 
 # ---- reference SQL (DuckDB dialect) of the message fact, for tests ------------------
-def message_fact_sql(updated_since: str | None) -> str:
+def message_fact_sql(updated_since: str | None, join_conversations: bool = True) -> str:
     """Reference SQL of the fact's rows; ``updated_since`` is the lookback bound as text, or None."""
     scope = f"WHERE m.updated_at >= TIMESTAMP '{updated_since}'" if updated_since else ""
     code = ERROR_CODE_SQL.format(err=f"({EXTERNAL_ERROR_SQL})")
     return f"""WITH t AS ({INFERRED_TEMPLATES_SQL}), m AS ({CURRENT_MESSAGES_SQL}), c AS ({CURRENT_CONVERSATIONS_SQL}),
-x AS (SELECT m.*, c.contact_id, CASE WHEN json_valid(m.additional_attributes)
+x AS (SELECT m.*, {"c.contact_id" if join_conversations else "NULL::BIGINT AS contact_id"},
+        CASE WHEN json_valid(m.additional_attributes)
         THEN from_json(m.additional_attributes, '{PARAMS_JSON}') END AS aa, {code} AS code
-      FROM m JOIN c ON m.conversation_id = c.id {scope})
+      FROM m {"JOIN c ON m.conversation_id = c.id" if join_conversations else ""} {scope})
 SELECT x.id, x.sender_id AS user_id, x.account_id, x.inbox_id, x.conversation_id, x.contact_id,
   TRY_CAST(trim(x.aa.campaign_id) AS BIGINT) AS campaign_id,
   CASE WHEN x.code IN (SELECT code FROM error_codes) THEN x.code END AS ws_error_code,

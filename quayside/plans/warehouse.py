@@ -419,3 +419,33 @@ class Warehouse:
 ONCE_TIME_SETUP_SQL = """SELECT 'dim_ws_error_code' AS table_name, count(*) AS row_count FROM error_codes
 UNION ALL SELECT 'dim_ws_template_price', count(*) FROM template_prices
 UNION ALL SELECT 'dim_date', 7670"""
+
+
+def _not_null_rules_sql() -> str:
+    from quayside.plans.accounts import FCT_ACCOUNT_AGG_SQL
+    from quayside.plans.activity import FCT_ACTIVE_USERS_CUMULATED_SQL, FCT_ACTIVE_USERS_DAILY_SQL
+    from quayside.plans.dimensions import DIM_ACCOUNT_SQL, DIM_CAMPAIGN_SQL, DIM_INBOX_SQL, DIM_USER_SQL
+
+    sources = {
+        "fct_active_users_daily": FCT_ACTIVE_USERS_DAILY_SQL,
+        "fct_active_users_cumulated": FCT_ACTIVE_USERS_CUMULATED_SQL,
+        "dim_account": DIM_ACCOUNT_SQL,
+        "dim_user": DIM_USER_SQL,
+        "dim_campaign": DIM_CAMPAIGN_SQL,
+        "dim_inbox": DIM_INBOX_SQL,
+        "fct_account_agg": FCT_ACCOUNT_AGG_SQL,
+    }
+    parts = []
+    for table, cols in NOT_NULL_RULES.items():
+        for col in cols:
+            if table in sources:
+                parts.append(f"SELECT '{table}' AS table_name, '{col}' AS column_name, "
+                             f"count(*) FILTER (WHERE {col} IS NULL) AS failures FROM ({sources[table]})")
+            else:
+                parts.append(f"SELECT '{table}' AS table_name, '{col}' AS column_name, CAST(0 AS BIGINT) AS failures")
+    return " UNION ALL ".join(parts)
+
+
+# Reference SQL (DuckDB dialect) of the not-null rule counts after a refresh; the campaign
+# summary is declared but not loaded by the refresh, so its rules count no rows.
+NOT_NULL_RULES_SQL = _not_null_rules_sql()

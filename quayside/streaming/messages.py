@@ -217,3 +217,15 @@ STREAM_BRONZE_SQL = _CURRENT_MESSAGES
 STREAM_ACCOUNT_DAILY_COUNTS_SQL = f"""SELECT account_id, CAST(created_at AS DATE) AS day,
   count(*) FILTER (WHERE message_type = 0) AS num_incoming, count(*) FILTER (WHERE message_type = 1) AS num_outgoing,
   count(*) AS num_messages FROM ({_CURRENT_MESSAGES}) GROUP BY ALL"""
+
+
+def _template_status_counts_sql() -> str:
+    from quayside.plans.messages import message_fact_sql
+
+    return f"""SELECT ws_template_id, CAST(created_at AS DATE) AS day, count(*) FILTER (WHERE status = 0) AS num_sent,
+  count(*) FILTER (WHERE status = 1) AS num_delivered, count(*) FILTER (WHERE status = 2) AS num_read,
+  count(*) FILTER (WHERE status = 3) AS num_failed
+FROM ({message_fact_sql(None, join_conversations=False)}) WHERE ws_template_id IS NOT NULL GROUP BY ALL"""
+
+
+STREAM_TEMPLATE_STATUS_COUNTS_SQL = _template_status_counts_sql()
