@@ -136,18 +136,19 @@ SELECT contact_id, phone_number, market, code AS matched_code, marketing, utilit
 CONTACT_RATE_MARKET_SQL = f"SELECT contact_id, phone_number, market, matched_code FROM ({_rates_sql()})"
 
 
-def priced_rows_sql() -> str:
+def priced_rows_sql(message_rows_sql: str | None = None) -> str:
     from quayside.plans.messages import ALL_MESSAGE_ROWS_SQL
     from quayside.plans.templates import INFERRED_TEMPLATES_SQL
 
     return f"""SELECT f.*, t.category, r.market, CASE t.category WHEN 'MARKETING' THEN r.marketing
   WHEN 'UTILITY' THEN r.utility WHEN 'AUTHENTICATION' THEN r.authentication
   WHEN 'AUTHENTICATION-INTERNATIONAL' THEN r.authentication_international WHEN 'SERVICE' THEN r.service END AS price
-FROM ({ALL_MESSAGE_ROWS_SQL}) f JOIN ({INFERRED_TEMPLATES_SQL}) t ON t.id = f.ws_template_id
+FROM ({message_rows_sql or ALL_MESSAGE_ROWS_SQL}) f JOIN ({INFERRED_TEMPLATES_SQL}) t ON t.id = f.ws_template_id
 JOIN ({_rates_sql()}) r ON r.contact_id = f.contact_id"""
 
 
-CUBE_WS_TEMPLATE_STATUS_SQL = f"""WITH x AS ({priced_rows_sql()}),
+def cube_ws_template_status_sql(message_rows_sql: str | None = None) -> str:
+    return f"""WITH x AS ({priced_rows_sql(message_rows_sql)}),
 fine AS (SELECT ws_template_id, CAST(strftime(created_at, '%Y%m%d') AS INTEGER) AS date_id, market,
   count(*) FILTER (WHERE status = 0) AS s0, count(*) FILTER (WHERE status = 1) AS s1, count(*) FILTER (WHERE status = 2) AS s2,
   count(*) FILTER (WHERE ws_error_code = 131053) AS fs, count(*) FILTER (WHERE ws_error_code <> 131053) AS fw,
@@ -158,3 +159,6 @@ SELECT ws_template_id, date_id, date_id // 100 AS month_id, CAST(sum(s0) AS BIGI
   CAST(sum(coalesce(round(billable * CAST(price AS DECIMAL(20, 10)), 5), 0)) AS DOUBLE) AS total_cost,
   TIMESTAMP '2024-03-31 23:00:00' AS etl_inserted
 FROM fine GROUP BY ALL"""
+
+
+CUBE_WS_TEMPLATE_STATUS_SQL = cube_ws_template_status_sql()

@@ -449,3 +449,51 @@ def _not_null_rules_sql() -> str:
 # Reference SQL (DuckDB dialect) of the not-null rule counts after a refresh; the campaign
 # summary is declared but not loaded by the refresh, so its rules count no rows.
 NOT_NULL_RULES_SQL = _not_null_rules_sql()
+
+
+def _refresh_counts_sql() -> tuple[str, str]:
+    from quayside.plans import accounts, activity, dimensions, messages, templates
+    from quayside.plans.marts import cube_ws_template_status_sql
+
+    star = {
+        "dim_date": "SELECT 7670 AS n",
+        "dim_ws_error_code": dimensions.DIM_WS_ERROR_CODE_SQL,
+        "dim_ws_template_price": dimensions.DIM_WS_TEMPLATE_PRICE_SQL,
+        "dim_user": dimensions.DIM_USER_SQL,
+        "dim_account": dimensions.DIM_ACCOUNT_SQL,
+        "dim_account_user": dimensions.DIM_ACCOUNT_USER_SQL,
+        "dim_contact": dimensions.DIM_CONTACT_SQL,
+        "dim_channel_whatsapp": dimensions.DIM_CHANNEL_WHATSAPP_SQL,
+        "dim_inbox": dimensions.DIM_INBOX_SQL,
+        "dim_campaign": dimensions.DIM_CAMPAIGN_SQL,
+        "dim_ws_template": templates.INFERRED_TEMPLATES_SQL,
+        "fct_message": messages.FCT_MESSAGE_SQL,
+        "fct_conversation": messages.FCT_CONVERSATION_SQL,
+        "fct_account_agg": accounts.FCT_ACCOUNT_AGG_SQL,
+        "fct_active_users_daily": activity.FCT_ACTIVE_USERS_DAILY_SQL,
+        "fct_active_users_cumulated": activity.FCT_ACTIVE_USERS_CUMULATED_SQL,
+    }
+    marts = {
+        "cube_account": accounts.CUBE_ACCOUNT_SQL,
+        "cube_active_users_today": activity.CUBE_ACTIVE_USERS_TODAY_SQL,
+        "cube_active_users_cumulated": activity.CUBE_ACTIVE_USERS_CUMULATED_SQL,
+        "cube_ws_template_status": cube_ws_template_status_sql(messages.FCT_MESSAGE_SQL),
+        "dim_account": dimensions.DIM_ACCOUNT_SQL,
+        "dim_user": dimensions.DIM_USER_SQL,
+    }
+
+    def counts(tables: dict[str, str]) -> str:
+        parts = []
+        for name, sql in tables.items():
+            if name == "dim_date":
+                parts.append(f"SELECT '{name}' AS table_name, CAST(7670 AS BIGINT) AS row_count")
+            else:
+                parts.append(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})")
+        return " UNION ALL ".join(parts)
+
+    return counts(star), counts(marts)
+
+
+# Reference SQL (DuckDB dialect) of the refreshes' table counts, for tests. The marts read the
+# star schema, whose message fact holds the 30-day lookback.
+STAR_SCHEMA_COUNTS_SQL, MART_COUNTS_SQL = _refresh_counts_sql()
