@@ -89,32 +89,39 @@ def exists_flag(df: DataFrame, df_key: str, other: DataFrame, other_key: str, na
     return joined.withColumn(name, F.coalesce(F.col("_exists_hit"), F.lit(0))).drop("_exists_key", "_exists_hit")
 
 
-def last_event_before(probes: DataFrame, events: DataFrame, key: str, ts: str, probe_id: str, out: str) -> DataFrame:
+def _with_events(probes: DataFrame, events: DataFrame, key: str, order: F.Column, ev_order: F.Column) -> DataFrame:
+    """Probes and events in one frame: probe columns are NULL on event rows, ``_ev`` only on event rows."""
+    types = {f.name: f.dataType for f in probes.schema.fields}
+    pr = probes.withColumns({"_o": order, "_is_probe": F.lit(True)})
+    pr = pr.withColumn("_ev", F.lit(None).cast(pr.schema["_o"].dataType))
+    ev = events.select(
+        *[(F.col(key) if c == key else F.lit(None).cast(t)).alias(c) for c, t in types.items()],
+        ev_order.alias("_o"),
+        F.lit(False).alias("_is_probe"),
+    ).withColumn("_ev", F.col("_o"))
+    return pr.unionByName(ev)
+
+
+def last_event_before(probes: DataFrame, events: DataFrame, key: str, ts: str, out: str) -> DataFrame:
     """Add ``out``: the latest event time of the same ``key`` strictly before each probe's ``ts``.
 
-    ``probe_id`` must be unique per probe. Two phases keep every window small even for
-    a huge key: within the probe's own day a running maximum over that (key, day)
-    only; for earlier days a running maximum over per-(key, day) aggregates, of which a
-    key has one row per active day.
+    Two phases keep every window small even for a huge key: within the probe's own day
+    a running maximum over that (key, day) only; for earlier days a running maximum over
+    per-(key, day) aggregates, of which a key has one row per active day. Probe columns
+    ride along with the probes, so nothing is joined back.
     """
-    ev = events.select(F.col(key), F.col(ts).alias("_t")).withColumn("_day", F.to_date("_t"))
-    pr = probes.select(F.col(key), F.col(ts).alias("_t"), F.col(probe_id).alias("_pid")).withColumn("_day", F.to_date("_t"))
-    both = pr.withColumn("_ev", F.lit(None).cast("timestamp_ntz")).unionByName(
-        ev.withColumn("_pid", F.lit(None).cast(pr.schema["_pid"].dataType)).withColumn("_ev", F.col("_t"))
-    )
+    both = _with_events(probes, events, key, F.col(ts), F.col(ts)).withColumn("_day", F.to_date("_o"))
     # Events at a probe's own time are not before it: they sort after probes of equal time.
-    same_day = Window.partitionBy(key, "_day").orderBy(F.col("_t"), F.col("_ev").isNotNull()).rowsBetween(
+    same_day = Window.partitionBy(key, "_day").orderBy(F.col("_o"), F.col("_ev").isNotNull()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    within = both.withColumn("_same", F.max("_ev").over(same_day)).filter(F.col("_pid").isNotNull())
-    per_day = ev.groupBy(key, "_day").agg(F.max("_t").alias("_day_max"))
-    days = pr.select(key, "_day").distinct().join(per_day, [key, "_day"], "full_outer")
+    within = both.withColumn("_same", F.max("_ev").over(same_day)).filter(F.col("_is_probe"))
+    per_day = events.groupBy(F.col(key), F.to_date(F.col(ts)).alias("_day")).agg(F.max(ts).alias("_day_max"))
+    days = within.select(key, "_day").distinct().join(per_day, [key, "_day"], "full_outer")
     earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.withColumn("_before", F.max("_day_max").over(earlier)).select(key, "_day", "_before")
-    found = within.join(days, [key, "_day"], "left").select(
-        F.col("_pid").alias(probe_id), F.greatest("_same", "_before").alias(out)
-    )
-    return probes.join(found, probe_id, "left")
+    found = within.join(days, [key, "_day"], "left").withColumn(out, F.greatest("_same", "_before"))
+    return found.select(*probes.columns, out)
 
 
 def first_event_after(
@@ -122,29 +129,22 @@ def first_event_after(
 ) -> DataFrame:
     """Add the (time, id) of the first event of the same ``key`` after each probe in (time, id) order.
 
-    ``order_id`` identifies rows of both frames and must be unique per probe. Same two
-    phases as :func:`last_event_before`, looking forward: a running minimum over later
-    rows of the probe's own (key, day), then over later days' minima.
+    Same two phases as :func:`last_event_before`, looking forward: a running minimum
+    over later rows of the probe's own (key, day), then over later days' minima.
     """
     stamp = F.struct(F.col(ts).alias("t"), F.col(order_id).cast("bigint").alias("i"))
-    ev = events.select(F.col(key), stamp.alias("_o")).withColumn("_day", F.to_date("_o.t"))
-    pr = probes.select(F.col(key), stamp.alias("_o"), F.col(order_id).alias("_pid")).withColumn("_day", F.to_date("_o.t"))
-    both = pr.withColumn("_ev", F.lit(None).cast("struct<t:timestamp_ntz,i:bigint>")).unionByName(
-        ev.withColumn("_pid", F.lit(None).cast(pr.schema["_pid"].dataType)).withColumn("_ev", F.col("_o"))
-    )
+    both = _with_events(probes, events, key, stamp, stamp).withColumn("_day", F.to_date("_o.t"))
     # An event with exactly the probe's own stamp is not after it: probes sort first among equals.
     later_same_day = (
         Window.partitionBy(key, "_day")
         .orderBy(F.col("_o").desc(), F.col("_ev").isNotNull())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    within = both.withColumn("_same", F.min("_ev").over(later_same_day)).filter(F.col("_pid").isNotNull())
-    per_day = ev.groupBy(key, "_day").agg(F.min("_o").alias("_day_min"))
-    days = pr.select(key, "_day").distinct().join(per_day, [key, "_day"], "full_outer")
+    within = both.withColumn("_same", F.min("_ev").over(later_same_day)).filter(F.col("_is_probe"))
+    per_day = events.groupBy(F.col(key), F.to_date(F.col(ts)).alias("_day")).agg(F.min(stamp).alias("_day_min"))
+    days = within.select(key, "_day").distinct().join(per_day, [key, "_day"], "full_outer")
     later = Window.partitionBy(key).orderBy(F.col("_day").desc()).rowsBetween(Window.unboundedPreceding, -1)
     days = days.withColumn("_after", F.min("_day_min").over(later)).select(key, "_day", "_after")
     first = F.least("_same", "_after")
-    found = within.join(days, [key, "_day"], "left").select(
-        F.col("_pid").alias(order_id), first.getField("t").alias(out_ts), first.getField("i").alias(out_id)
-    )
-    return probes.join(found, order_id, "left")
+    found = within.join(days, [key, "_day"], "left")
+    return found.select(*probes.columns, first.getField("t").alias(out_ts), first.getField("i").alias(out_id))

@@ -444,7 +444,7 @@ def service_window_usage(messages: DataFrame, conversations: DataFrame, window_h
     m = m.join(conv, (m["account_id"] == conv["_c_account"]) & (m["conversation_id"] == conv["_c_id"]), "inner")
     incoming = m.filter(F.col("message_type") == 0)
     outgoing = m.filter(F.col("message_type") == 1)
-    out = last_event_before(outgoing, incoming, "conversation_id", "created_at", "id", "_last_in")
+    out = last_event_before(outgoing, incoming, "conversation_id", "created_at", "_last_in")
     inside = F.col("_last_in").isNotNull() & (F.col("created_at") <= shift_hours(F.col("_last_in"), window_hours))
     template = F.get_json_object("additional_attributes", "$.template_params.name").isNotNull()
     return out.groupBy("account_id", F.to_date("created_at").alias("day")).agg(
