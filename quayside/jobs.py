@@ -27,105 +27,130 @@ from quayside.streaming import messages as streaming
 
 # ---- reference data and star schema ------------------------------------------
 def load_error_code_seed(spark: SparkSession, base: str) -> DataFrame:
+    """Replace the provider error-code lookup with every row of its source."""
     return Warehouse(spark, base).load_error_code_seed()
 
 
 def load_template_price_seed(spark: SparkSession, base: str) -> DataFrame:
+    """Replace the per-market template rate card with every row of its source."""
     return Warehouse(spark, base).load_template_price_seed()
 
 
 def once_time_setup(spark: SparkSession, base: str) -> DataFrame:
+    """Load both lookups and the 2010-2030 calendar; report each table's row count."""
     return Warehouse(spark, base).once_time_setup()
 
 
 def build_dim_account(spark: SparkSession, base: str) -> DataFrame:
+    """Merge accounts into the account dimension (name and updated_at change with updated_at)."""
     return Warehouse(spark, base).build_dim_account()
 
 
 def build_dim_user(spark: SparkSession, base: str) -> DataFrame:
+    """Merge agents into the user dimension (profile fields change with updated_at)."""
     return Warehouse(spark, base).build_dim_user()
 
 
 def build_dim_account_user(spark: SparkSession, base: str) -> DataFrame:
+    """Merge memberships keyed by (account, agent); active_at keeps its first value."""
     return Warehouse(spark, base).build_dim_account_user()
 
 
 def build_dim_contact(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the current version of every contact into the contact dimension."""
     return Warehouse(spark, base).build_dim_contact()
 
 
 def build_dim_channel_whatsapp(spark: SparkSession, base: str) -> DataFrame:
+    """Merge WhatsApp channels; phone number and updated_at always refresh."""
     return Warehouse(spark, base).build_dim_channel_whatsapp()
 
 
 def build_dim_inbox(spark: SparkSession, base: str) -> DataFrame:
+    """Merge inboxes; name and channel type change with updated_at."""
     return Warehouse(spark, base).build_dim_inbox()
 
 
 def build_dim_campaign(spark: SparkSession, base: str) -> DataFrame:
+    """Merge campaigns; title and status always refresh."""
     return Warehouse(spark, base).build_dim_campaign()
 
 
 def build_dim_ws_template(spark: SparkSession, base: str) -> DataFrame:
+    """Shred channels' template lists into one template row per id."""
     return Warehouse(spark, base).build_dim_ws_template()
 
 
 def infer_missing_templates(spark: SparkSession, base: str) -> DataFrame:
+    """The template dimension plus templates that messages name but no channel lists."""
     return Warehouse(spark, base).template_dimension()
 
 
 def build_fct_message(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the last 30 days of messages, with contact, campaign, template, media and error code."""
     return Warehouse(spark, base, materialize_current=True).build_fct_message()
 
 
 def build_fct_conversation(spark: SparkSession, base: str) -> DataFrame:
+    """Merge current conversations; status and updated_at change only with the status."""
     return Warehouse(spark, base).build_fct_conversation()
 
 
 def build_fct_account_agg(spark: SparkSession, base: str) -> DataFrame:
+    """Twelve account measures for the UTC day of the reporting time, replacing that day's partition."""
     return Warehouse(spark, base).build_fct_account_agg()
 
 
 def build_fct_active_users_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Dense agent x account x business-day activity through the reporting day."""
     return Warehouse(spark, base).build_fct_active_users_daily()
 
 
 def build_fct_active_users_cumulated(spark: SparkSession, base: str) -> DataFrame:
+    """Daily, weekly and monthly agent activity flags with 31-day histories, as one load."""
     return Warehouse(spark, base).build_fct_active_users_cumulated()
 
 
 def star_schema_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Build the whole star schema in dependency order; report each table's row count."""
     return Warehouse(spark, base).star_schema_refresh()
 
 
 # ---- marts --------------------------------------------------------------------
 def cube_account(spark: SparkSession, base: str) -> DataFrame:
+    """The reporting day's account measures with the account name."""
     return Warehouse(spark, base).cube_account()
 
 
 def cube_active_users_today(spark: SparkSession, base: str) -> DataFrame:
+    """Agent activity of the latest day from the latest load."""
     return Warehouse(spark, base).cube_active_users_today()
 
 
 def cube_active_users_cumulated(spark: SparkSession, base: str) -> DataFrame:
+    """Cumulated agent activity of the latest load."""
     return Warehouse(spark, base).cube_active_users_cumulated()
 
 
 def cube_ws_template_status(spark: SparkSession, base: str) -> DataFrame:
+    """Per template and UTC day: delivery status counts, failures and billable cost."""
     wh = Warehouse(spark, base, materialize_current=True)
     wh.template_dimension()
     return wh.cube_ws_template_status()
 
 
 def stg_dim_account(spark: SparkSession, base: str) -> DataFrame:
+    """Serve account ids and names."""
     return Warehouse(spark, base).stg_dim_account()
 
 
 def stg_dim_user(spark: SparkSession, base: str) -> DataFrame:
+    """Serve agent ids, names, email and type."""
     return Warehouse(spark, base).stg_dim_user()
 
 
 def mart_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Refresh the star schema, then rebuild the six marts from it; report row counts."""
     wh = Warehouse(spark, base)
     wh.star_schema_refresh()
     return wh.mart_refresh()
@@ -141,14 +166,17 @@ def _src(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def latest_versions(spark: SparkSession, base: str) -> DataFrame:
+    """The current version of every message."""
     return _cur(spark, base, "messages")
 
 
 def account_daily_activity_series(spark: SparkSession, base: str) -> DataFrame:
+    """A dense daily series of message measures per account over the loaded quarter."""
     return reports.account_daily_activity_series(_cur(spark, base, "messages"), _cur(spark, base, "support_conversations"))
 
 
 def failed_messages_by_error(spark: SparkSession, base: str) -> DataFrame:
+    """Failed outgoing messages per account, day and provider error code."""
     return reports.failed_messages_by_error(_cur(spark, base, "messages"), _src(spark, base, "error_codes"))
 
 
@@ -158,35 +186,42 @@ def _unscoped_message_rows(spark: SparkSession, base: str) -> tuple[Warehouse, D
 
 
 def template_delivery_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Per template over the whole period: how its messages progressed."""
     wh, rows = _unscoped_message_rows(spark, base)
     return reports.template_delivery_funnel(rows, wh.template_dimension())
 
 
 def template_cost_by_market_month(spark: SparkSession, base: str) -> DataFrame:
+    """Template spend per rate-card market and month."""
     wh, rows = _unscoped_message_rows(spark, base)
     return reports.template_cost_by_market_month(rows, wh.template_dimension(), wh.contact_markets())
 
 
 def contact_rate_market(spark: SparkSession, base: str) -> DataFrame:
+    """Each contact's rate-card market by longest dialling-code prefix."""
     markets = marts.contact_markets(_cur(spark, base, "contacts"), _src(spark, base, "template_prices"))
     return markets.select("contact_id", "phone_number", "market", "matched_code")
 
 
 def agent_weekly_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Each agent's outgoing messages, contacts and active days per business week."""
     return reports.agent_weekly_activity(_cur(spark, base, "messages"), _cur(spark, base, "support_conversations"))
 
 
 def monthly_active_agents(spark: SparkSession, base: str) -> DataFrame:
+    """Active agents per account and business month against the membership."""
     return reports.monthly_active_agents(
         _cur(spark, base, "messages"), _cur(spark, base, "support_conversations"), _src(spark, base, "account_users")
     )
 
 
 def conversation_status_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Current conversations per account, inbox and status."""
     return reports.conversation_status_summary(_cur(spark, base, "support_conversations"))
 
 
 def agent_contact_reach_31d(spark: SparkSession, base: str) -> DataFrame:
+    """Exact distinct contacts over 31 days next to the sum of daily counts."""
     return reports.agent_contact_reach_31d(
         _src(spark, base, "account_users"), _cur(spark, base, "messages"), _cur(spark, base, "support_conversations"),
         REPORT_AS_OF,
@@ -194,6 +229,7 @@ def agent_contact_reach_31d(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dormant_agents(spark: SparkSession, base: str) -> DataFrame:
+    """Memberships without outgoing messages in the last 30 business days."""
     return reports.dormant_agents(
         _src(spark, base, "account_users"), _cur(spark, base, "messages"), _cur(spark, base, "support_conversations"),
         REPORT_AS_OF,
@@ -201,10 +237,12 @@ def dormant_agents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def media_share_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Share of messages with attachments per account and day."""
     return reports.media_share_daily(_cur(spark, base, "messages"), _src(spark, base, "attachments"))
 
 
 def orphan_rows_report(spark: SparkSession, base: str) -> DataFrame:
+    """Failure counts of seven referential checks."""
     return reports.orphan_rows_report(
         _cur(spark, base, "messages"),
         _cur(spark, base, "support_conversations"),
@@ -217,114 +255,139 @@ def orphan_rows_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def duplicate_versions_report(spark: SparkSession, base: str) -> DataFrame:
+    """Rows, ids, versioned ids and whole-row copies of each change extract."""
     parts = [reports.duplicate_versions_profile(n, _src(spark, base, n)) for n in CHANGE_EXTRACTS]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per change extract and load day, rows that arrived more than a day late."""
     parts = [reports.late_arrival_profile(n, _src(spark, base, n)) for n in CHANGE_EXTRACTS]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def top_accounts_by_outgoing_month(spark: SparkSession, base: str) -> DataFrame:
+    """The ten accounts sending most outgoing messages in each month."""
     return reports.top_accounts_by_outgoing_month(_cur(spark, base, "messages"))
 
 
 def busiest_conversations(spark: SparkSession, base: str) -> DataFrame:
+    """The hundred conversations with the most messages."""
     return reports.busiest_conversations(_cur(spark, base, "messages"), _cur(spark, base, "support_conversations"))
 
 
 def template_catalog_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Template ids listed more than once across channels."""
     return reports.template_catalog_conflicts(_src(spark, base, "channel_whatsapp"))
 
 
 def contacts_without_conversations(spark: SparkSession, base: str) -> DataFrame:
+    """Per account, contacts that never had a conversation."""
     return reports.contacts_without_conversations(_cur(spark, base, "contacts"), _cur(spark, base, "support_conversations"))
 
 
 def campaign_message_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Per campaign: messages by delivery outcome and contacts reached."""
     return reports.campaign_message_outcomes(
         _cur(spark, base, "messages"), _cur(spark, base, "support_conversations"), _src(spark, base, "campaigns")
     )
 
 
 def inbox_hourly_load(spark: SparkSession, base: str) -> DataFrame:
+    """Incoming messages per inbox and business hour."""
     return reports.inbox_hourly_load(_cur(spark, base, "messages"))
 
 
 def message_status_transitions(spark: SparkSession, base: str) -> DataFrame:
+    """Status changes between captured message versions per day."""
     return reports.message_status_transitions(_src(spark, base, "messages"))
 
 
 def first_response_time(spark: SparkSession, base: str) -> DataFrame:
+    """Per account and day, how long contacts waited for the first agent reply."""
     return reports.first_response_time(_cur(spark, base, "messages"), _cur(spark, base, "support_conversations"))
 
 
 def agent_first_reply_sla(spark: SparkSession, base: str) -> DataFrame:
+    """Per replying agent and business day: first replies and how many came within 5, 15 and 60 minutes."""
     return reports.agent_first_reply_sla(_cur(spark, base, "messages"), _cur(spark, base, "support_conversations"))
 
 
 def service_window_usage(spark: SparkSession, base: str) -> DataFrame:
+    """Outgoing messages inside versus outside the contact's 24-hour service window."""
     return reports.service_window_usage(_cur(spark, base, "messages"), _cur(spark, base, "support_conversations"))
 
 
 def message_error_codes(spark: SparkSession, base: str) -> DataFrame:
+    """The provider error of every message that has one, with code and type."""
     return reports.message_error_codes(_cur(spark, base, "messages"), _src(spark, base, "error_codes"))
 
 
 def message_template_params(spark: SparkSession, base: str) -> DataFrame:
+    """Template parameters of template messages as typed columns."""
     return shred.message_template_params(_cur(spark, base, "messages"))
 
 
 # ---- cleansing and quality ------------------------------------------------------
 def clean_text_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Contact text with null-like values removed, trimmed and upper-cased."""
     contacts = _cur(spark, base, "contacts")
     cols = ["name", "email", "phone_number", "location", "country_code"]
     return cleanse.clean_text_columns(contacts, cols).select("id", *cols)
 
 
 def coerce_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Message campaign id, private flag and status coerced with defaults."""
     return shred.coerce_message_fields(_cur(spark, base, "messages"))
 
 
 def convert_units(spark: SparkSession, base: str) -> DataFrame:
+    """Message times as epoch seconds, text, ISO load day and date key."""
     return shred.render_message_times(_cur(spark, base, "messages"), REPORT_AS_OF)
 
 
 def fill_sentinels(spark: SparkSession, base: str) -> DataFrame:
+    """Current messages with every NULL replaced by its type's sentinel."""
     return cleanse.fill_sentinels(_cur(spark, base, "messages"))
 
 
 def drop_null_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Attachments without the columns that are NULL in every row."""
     return quality.drop_null_columns(_src(spark, base, "attachments"))
 
 
 # ---- backfills, checks and approximate reports ---------------------------------
 def backfill_account_agg(spark: SparkSession, base: str) -> DataFrame:
+    """Account measures for every day of the loaded quarter, one partition per day."""
     return Warehouse(spark, base).backfill_account_agg(reports.PERIOD_START, reports.PERIOD_END)
 
 
 def backfill_active_users_cumulated(spark: SparkSession, base: str) -> DataFrame:
+    """Cumulated agent activity as each business day of March would have produced it."""
     last = REPORT_AS_OF.date()
     days = [last.replace(day=d) for d in range(1, last.day + 1)]
     return Warehouse(spark, base).backfill_active_users_cumulated(days)
 
 
 def check_not_null_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Refresh the star schema and count violations of the 33 not-null rules."""
     wh = Warehouse(spark, base)
     wh.star_schema_refresh()
     return wh.check_not_null_rules()
 
 
 def approx_active_contacts_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct incoming contacts per account and day (HyperLogLog++)."""
     return approx.approx_active_contacts_daily(_cur(spark, base, "messages"))
 
 
 def approx_conversation_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated median and 90th percentile conversation length per account."""
     return approx.approx_conversation_length_quantiles(_cur(spark, base, "messages"), _cur(spark, base, "support_conversations"))
 
 
 def approx_top_templates(spark: SparkSession, base: str) -> DataFrame:
+    """Template names used by at least 1% of template messages, with counts."""
     return approx.approx_top_templates(_cur(spark, base, "messages"))
 
 
@@ -335,6 +398,7 @@ RESUME_STOP = (datetime(2024, 3, 30, 6, 0, 0), datetime(2024, 3, 30, 12, 0, 0))
 
 
 def ingest_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """Snapshot-load accounts into bronze, stamped with load day and local load time."""
     store = TableStore(spark, run_folder(spark, "bronze"))
     rows = ingest.snapshot_load(_src(spark, base, "accounts"), SNAPSHOT_AS_OF)
     return store.write("accounts", rows, sort_by=["id"])
@@ -348,14 +412,17 @@ def _replay(spark: SparkSession, base: str, history: bool) -> DataFrame:
 
 
 def ingest_incremental_latest(spark: SparkSession, base: str) -> DataFrame:
+    """Replay 20-minute incremental loads of messages into latest-version bronze."""
     return _replay(spark, base, history=False)
 
 
 def ingest_incremental_history(spark: SparkSession, base: str) -> DataFrame:
+    """Replay 20-minute incremental loads of messages into one version per id and load day."""
     return _replay(spark, base, history=True)
 
 
 def ingest_resume_from_marks(spark: SparkSession, base: str) -> DataFrame:
+    """Run the scheduled ingest of all tables over three days with a stop; report final marks."""
     store = TableStore(spark, run_folder(spark, "bronze"))
     runner = ingest.ScheduledIngest(spark, base, store)
     runs = ingest.schedule(RESUME_START, REPORT_AS_OF, pauses=[RESUME_STOP])
@@ -363,6 +430,7 @@ def ingest_resume_from_marks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def end_to_end_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Bronze ingest, star schema and marts with one reporting time; report row counts per layer."""
     return pipeline.end_to_end_refresh(spark, base, REPORT_AS_OF)
 
 
@@ -373,14 +441,17 @@ def _message_changes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_messages_to_bronze(spark: SparkSession, base: str) -> DataFrame:
+    """Stream message changes into a bronze table of current versions."""
     return streaming.upsert_messages_to_bronze(spark, _message_changes(spark, base), run_folder(spark, "stream"))
 
 
 def stream_account_daily_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Stream running per-account daily incoming and outgoing counts."""
     return streaming.account_daily_counts(spark, _message_changes(spark, base), run_folder(spark, "stream"))
 
 
 def stream_template_status_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Stream running per-template daily delivery status counts."""
     templates = Warehouse(spark, base).template_dimension()
 
     def resolve(stream: DataFrame) -> DataFrame:
@@ -400,11 +471,13 @@ def _campaign_transactions(spark: SparkSession, base: str) -> tuple[Warehouse, D
 
 
 def campaign_transaction(spark: SparkSession, base: str) -> DataFrame:
+    """One row per campaign message with status, error, template and nearest contact reply."""
     wh, rows = _campaign_transactions(spark, base)
     return wh.store.write("fct_campaign_transaction", rows, sort_by=["campaign_id", "message_id"])
 
 
 def campaign_agg(spark: SparkSession, base: str) -> DataFrame:
+    """Per campaign and inbox: contacts targeted by outcome, replies and error codes."""
     wh, rows = _campaign_transactions(spark, base)
     stored = wh.store.write("fct_campaign_transaction", rows, sort_by=["campaign_id", "message_id"])
     return wh.store.write("fct_campaign_agg", campaigns.campaign_summary(stored), sort_by=["campaign_id"])
