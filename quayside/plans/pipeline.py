@@ -33,9 +33,13 @@ def load_bronze(spark: SparkSession, base: str, store: TableStore, as_of: dateti
     return counts
 
 
-def end_to_end_refresh(spark: SparkSession, base: str, as_of: datetime) -> DataFrame:
-    """Bronze, star schema and marts with one as_of; one row per written table with its row count."""
-    root = run_folder(spark, "refresh")
+def end_to_end_refresh(spark: SparkSession, base: str, as_of: datetime, root: str | None = None) -> DataFrame:
+    """Bronze, star schema and marts with one as_of; one row per written table with its row count.
+
+    ``root`` names the folder holding all three layers; a rerun into the same folder with
+    the same inputs and as_of leaves every table as it was.
+    """
+    root = root or run_folder(spark, "refresh")
     bronze = TableStore(spark, f"{root}/bronze")
     counts = [("bronze", t, n) for t, n in load_bronze(spark, base, bronze, as_of).items()]
     wh = Warehouse(spark, bronze.root, root=f"{root}/warehouse", as_of=as_of)

@@ -41,3 +41,28 @@ def test_star_schema_counts_and_rerun(spark):
     assert second == first
     for name, rows in snapshot.items():
         assert sorted(map(repr, again.store.read(name).collect())) == rows, name
+
+
+def test_end_to_end_rerun_changes_nothing(spark):
+    from datetime import datetime
+
+    from quayside.plans import pipeline
+    from quayside.sources.store import TableStore
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    root = run_folder(spark, "e2e-test")
+    as_of = datetime(2024, 3, 31, 16, 0)
+    first = sorted(map(tuple, pipeline.end_to_end_refresh(spark, base, as_of, root).collect()))
+    assert {r[0] for r in first} == {"bronze", "star_schema", "mart"} and len(first) == 32
+    bronze = TableStore(spark, f"{root}/bronze")
+    star = TableStore(spark, f"{root}/warehouse")
+    before = {
+        "bronze": sorted(map(repr, bronze.read("messages.parquet").collect())),
+        "fct_message": sorted(map(repr, star.read("fct_message").collect())),
+        "dim_contact": sorted(map(repr, star.read("dim_contact").collect())),
+    }
+    second = sorted(map(tuple, pipeline.end_to_end_refresh(spark, base, as_of, root).collect()))
+    assert second == first
+    assert sorted(map(repr, bronze.read("messages.parquet").collect())) == before["bronze"]
+    assert sorted(map(repr, star.read("fct_message").collect())) == before["fct_message"]
+    assert sorted(map(repr, star.read("dim_contact").collect())) == before["dim_contact"]
