@@ -167,6 +167,8 @@ def upsert_touched_months(store: TableStore, name: str, batch: DataFrame, empty:
     old_months = {r[0] for r in stored.select("id", "load_month").join(ids, "id", "left_semi")
                   .select("load_month").distinct().collect()}
     touched = sorted(new_months | old_months)
+    if not touched:
+        return
     current = stored.filter(F.col("load_month").isin(touched)).drop("load_month")
     nxt = incremental_latest(current, batch, hours)
     store.replace_partitions(name, nxt.withColumn("load_month", month_id(F.col("partition_value"))),
@@ -249,14 +251,20 @@ class ScheduledIngest:
         batch = audit_range(normalize_types(captured_versions(src)), lo, run_at, spec.audit_column)
         batch = batch.withColumns({"_run_at": ntz(run_at), "_load_day": F.lit(local_date(run_at, self.hours))})
         columns = batch.drop("_run_at", "_load_day", "_captured_at").schema
+        empty = self.spark.createDataFrame([], columns).withColumns(
+            {"partition_value": F.lit(None).cast("date"), "etl_inserted": F.lit(None).cast("timestamp_ntz")}
+        )
         if self.store.exists(spec.table):
-            current = self.store.read(spec.table)
-        else:
-            current = self.spark.createDataFrame([], columns).withColumns(
-                {"partition_value": F.lit(None).cast("date"), "etl_inserted": F.lit(None).cast("timestamp_ntz")}
-            )
-        nxt = incremental_latest(evolve_to(current, columns), batch, self.hours)
-        self.store.write(spec.table, nxt, sort_by=["id", spec.audit_column], reads_itself=True)
+            stored = self.store.read(spec.table)
+            if [c for c in columns.fieldNames() if c not in stored.columns]:
+                # The source gained columns: widen the whole table once, in the evolved layout.
+                current = evolve_to(stored.drop("load_month"), columns)
+                nxt = incremental_latest(current, batch, self.hours)
+                self.store.write(spec.table, nxt.withColumn("load_month", month_id(F.col("partition_value"))),
+                                 partition_by=["load_month"], sort_by=["id", spec.audit_column], reads_itself=True)
+                return
+        # Otherwise only the months holding the batch ids' old and new rows are rewritten.
+        upsert_touched_months(self.store, spec.table, batch, empty, self.hours)
 
     def run(self, runs: list[datetime], snapshots: bool = True) -> None:
         """Consecutive runs of one load day that share a lower bound, read as one batch.

@@ -107,7 +107,7 @@ class TableStore:
         if cluster:
             df = df.repartition(*partition_by)
         self._write(df, staging, partition_by, sort_by, "overwrite")
-        staged = self.spark.read.parquet(staging)
+        staged = self.spark.read.schema(df.schema).parquet(staging)
         writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*partition_by).parquet(self.path(name))
         self._remove_own(staging)
