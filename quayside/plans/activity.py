@@ -142,11 +142,6 @@ def fct_active_users_cumulated(daily: DataFrame, as_of: datetime, hours: int = B
     return schemas.conform(out, schemas.FCT_ACTIVE_USERS_CUMULATED)
 
 
-def replace_load(stored: DataFrame, load: DataFrame, as_of: datetime) -> DataFrame:
-    """Append ``load`` to the stored cumulated rows, replacing rows stamped with the same as_of."""
-    return stored.filter(~F.col("etl_inserted").eqNullSafe(ntz(as_of))).unionByName(load)
-
-
 def cumulated_for_days(daily: DataFrame, as_ofs: list[datetime], hours: int = BUSINESS_UTC_OFFSET_HOURS) -> DataFrame:
     """The cumulated rows each of ``as_ofs`` would have produced, in one pass.
 

@@ -308,3 +308,12 @@ def test_drop_null_columns(spark):
 def test_fill_sentinels(spark):
     df = frame(spark, [(None, None, None, None, None)], "a bigint, b double, c string, d boolean, e date")
     assert tuple(cleanse.fill_sentinels(df).first()) == (-999, -999.0, "Unknown", False, date(1000, 10, 10))
+
+
+def test_rows_at_key_max_keeps_ties(spark):
+    from quayside.operators.versions import rows_at_global_max, rows_at_key_max
+
+    df = frame(spark, [(1, T(2024, 1, 2), "a"), (1, T(2024, 1, 2), "b"), (1, T(2024, 1, 1), "c"), (2, T(2024, 1, 1), "d")],
+               "k bigint, ts timestamp_ntz, v string")
+    assert sorted(r["v"] for r in rows_at_key_max(df, ["k"], "ts").collect()) == ["a", "b", "d"]
+    assert sorted(r["v"] for r in rows_at_global_max(df, ["ts"]).collect()) == ["a", "b"]
