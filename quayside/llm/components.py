@@ -1,0 +1,33 @@
+"""Connected components of a graph given as a table of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``id`` and ``component`` (the smallest id reachable) for every id in an edge between two different ids.
+
+    ``edges`` has the columns ``a`` and ``b``. Each pass links the neighbours of every id
+    to the smallest of them, first the larger neighbours, then the smaller ones, until
+    each component is a star around its smallest id. The number of passes grows with the
+    logarithm of the longest path. Neighbour lists are never gathered: a pass is made of
+    aggregates and joins.
+    """
+    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    before, now = None, _state(edges)
+    while now != before:
+        both = edges.union(edges.select(F.col("b"), F.col("a")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = small.union(least.select("a", F.col("m").alias("b"))).distinct().checkpoint()
+        before, now = now, _state(edges)
+    roots = edges.select(F.col("b").alias("id")).distinct()
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots.select("id", F.col("id").alias("component")))
