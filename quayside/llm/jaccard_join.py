@@ -83,13 +83,14 @@ def document_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(describe, "doc_id long, n long, print long, common long")
 
 
-def shared_keys(docs: DataFrame, blocks: int, common: np.ndarray) -> DataFrame:
-    """For each class (``print``) the keys of the shingles that it shares with other classes, and ``n``.
+def shared_keys(docs: DataFrame, blocks: int, common: np.ndarray, similarity: float) -> DataFrame:
+    """``print``, ``n`` and ``keys`` of each class that shares at least ``similarity`` of its shingles with other classes.
 
     A key holds the number of classes that have the shingle in its upper bits, so that
     keys sort from rare to frequent. Shingles are dealt to ``blocks`` groups by hash.
     Those in ``common`` are known to be shared and need no counting; they go to groups of
-    their own by chunk of texts, so that no group holds all texts with one of them.
+    their own by chunk of texts, so that no group holds all texts with one of them. The
+    keys then return to their classes, which are dealt to as many groups again.
     """
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -136,12 +137,32 @@ def shared_keys(docs: DataFrame, blocks: int, common: np.ndarray) -> DataFrame:
         else:
             keys = (np.int64(_MOST) << _TOKEN_BITS) | low.astype(np.int64)
         starts = np.flatnonzero(np.diff(holder, prepend=-1))
-        held = holder[starts]
-        return pd.DataFrame({"print": prints[held], "n": sizes[held], "keys": np.split(keys, starts[1:]) if len(starts) else []})
-
-    dealt = docs.select("text").mapInPandas(deal, "block long, prints binary, sizes binary, counts binary, low binary")
-    found = dealt.groupBy("block").applyInPandas(count, "print long, n int, keys array<long>")
-    return found.groupBy("print").agg(F.first("n").alias("n"), F.array_distinct(F.flatten(F.collect_list("keys"))).alias("keys"))
+        held, number = holder[starts], np.diff(starts, append=len(holder))
+        home = mixed(prints[held].view(np.uint64)).astype(np.int64) % blocks
+        order = np.argsort(home, kind="stable")
+        out = []
+        for b, rows in zip(*_grouped(home[order], order), strict=True):
+            own = np.concatenate([keys[i : i + k] for i, k in zip(starts[rows], number[rows], strict=True)])
+            out.append((b, prints[held[rows]].tobytes(), sizes[held[rows]].tobytes(), number[rows].astype(np.int32).tobytes(), own.tobytes()))
+        return pd.DataFrame(out, columns=["home", "prints", "sizes", "counts", "keys"])
+
+    def gather(rows: pd.DataFrame) -> pd.DataFrame:
+        prints, sizes, counts, keys = (np.frombuffer(b"".join(rows[c]), t) for c, t in (("prints", np.int64), ("sizes", np.int32), ("counts", np.int32), ("keys", np.int64)))
+        holder = np.repeat(prints, counts)
+        order = np.lexsort((keys, holder))
+        keys, holder = keys[order], holder[order]
+        new = np.ones(len(keys), bool)
+        new[1:] = (keys[1:] != keys[:-1]) | (holder[1:] != holder[:-1])
+        keys, holder = keys[new], holder[new]
+        print_, first = np.unique(prints, return_index=True)
+        begin, end = np.searchsorted(holder, print_), np.searchsorted(holder, print_, side="right")
+        enough = np.flatnonzero(end - begin >= np.ceil(similarity * sizes[first] - 1e-9))
+        return pd.DataFrame({"print": print_[enough], "n": sizes[first[enough]], "keys": [keys[begin[i] : end[i]] for i in enough]})
+
+    binaries = "prints binary, sizes binary, counts binary"
+    dealt = docs.select("text").mapInPandas(deal, f"block long, {binaries}, low binary")
+    found = dealt.groupBy("block").applyInPandas(count, f"home long, {binaries}, keys binary")
+    return found.groupBy("home").applyInPandas(gather, "print long, n int, keys array<long>")
 
 
 def _grouped(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -231,7 +252,7 @@ def linked(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     classes = sets.where("n > 0").groupBy("print").agg(F.min("doc_id").alias("class"))
 
     blocks = 1 + total["n"] // SHINGLES_PER_BLOCK
-    candidates = shared_keys(docs, blocks, common).where(F.size("keys") >= F.ceil(F.col("n") * similarity - 1e-9))
+    candidates = shared_keys(docs, blocks, common, similarity)
     candidates = candidates.join(classes.where("class is not null"), "print").select("class", "n", "keys").checkpoint()
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -278,7 +299,7 @@ def verified(members: DataFrame, similarity: float) -> DataFrame:
             edges.append(pd.DataFrame({"a": ids[moved], "b": ids[label[moved]]}))
         return pd.concat(edges) if edges else pd.DataFrame({"a": [], "b": []}, dtype="int64")
 
-    return members.withColumn("group", group).groupBy("group").applyInPandas(lambda rows: verify(rows), "a long, b long")
+    return members.withColumn("group", group).groupBy("group").applyInPandas(verify, "a long, b long")
 
 
 def without_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
