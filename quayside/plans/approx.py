@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.json import parse_additional_attributes
@@ -41,11 +41,11 @@ def approx_top_templates(messages: DataFrame, share: float = TOP_SHARE) -> DataF
     """Template names used by at least ``share`` of template messages, with their counts.
 
     Counting per name is a partial (map-side) aggregate, so its cost is one pass and
-    a shuffle of one row per name and task; only the per-name totals meet in the
-    final window that compares each name with the overall total.
+    a shuffle of one row per name and task. The overall total is an aggregate of its own,
+    so the names are never gathered in one task.
     """
     name = parse_additional_attributes("additional_attributes").getField("template_params").getField("name")
     named = messages.select(name.alias("template_name")).filter(F.col("template_name").isNotNull())
     counts = named.groupBy("template_name").agg(F.count(F.lit(1)).alias("approx_count"))
-    total = F.sum("approx_count").over(Window.partitionBy())
-    return counts.withColumn("_total", total).filter(F.col("approx_count") >= F.col("_total") * share).drop("_total")
+    total = named.agg(F.count(F.lit(1))).scalar()
+    return counts.filter(F.col("approx_count") >= total * share)

@@ -138,15 +138,26 @@ def replay_schedule(
     for start, end in month_batches(first_day, last_day):
         batch = versions.filter(F.col("_load_day").between(start, end))
         if history:
-            touched = store.read(name).filter(F.col("partition_value").between(start, end)) if store.exists(name) else empty
-            nxt = incremental_history(touched.drop("load_month"), batch, hours)
-            store.replace_partitions(name, nxt.withColumn("load_month", month_id(F.col("partition_value"))),
-                                     ["load_month"], sort_by=["id", AUDIT_COLUMN])
+            upsert_history_month(store, name, batch, empty, start, hours)
         else:
             upsert_touched_months(store, name, batch, empty, hours)
     return store.read(name).drop("load_month")
 
 
+def upsert_history_month(store: TableStore, name: str, batch: DataFrame, empty: DataFrame, day: date,
+                         hours: int = BUSINESS_UTC_OFFSET_HOURS) -> None:
+    """Upsert a history-mode batch whose load days lie in the month of ``day``.
+
+    The whole month is replaced, so all its stored rows take part, those of earlier days too.
+    """
+    stored = empty
+    if store.exists(name):
+        stored = store.read(name).filter(F.col("load_month") == month_id(F.lit(day))).drop("load_month")
+    nxt = incremental_history(stored, batch, hours)
+    store.replace_partitions(name, nxt.withColumn("load_month", month_id(F.col("partition_value"))),
+                             ["load_month"], sort_by=["id", AUDIT_COLUMN])
+
+
 def upsert_touched_months(store: TableStore, name: str, batch: DataFrame, empty: DataFrame,
                           hours: int = BUSINESS_UTC_OFFSET_HOURS) -> None:
     """Upsert a batch into a month-partitioned latest-mode bronze table, rewriting only touched months.
@@ -170,9 +181,15 @@ def upsert_touched_months(store: TableStore, name: str, batch: DataFrame, empty:
     if not touched:
         return
     current = stored.filter(F.col("load_month").isin(touched)).drop("load_month")
-    nxt = incremental_latest(current, batch, hours)
-    store.replace_partitions(name, nxt.withColumn("load_month", month_id(F.col("partition_value"))),
-                             ["load_month"], sort_by=["id", AUDIT_COLUMN])
+    nxt = incremental_latest(current, batch, hours).withColumn("load_month", month_id(F.col("partition_value")))
+    emptied = old_months - new_months
+    if emptied:
+        emptied -= {r[0] for r in nxt.select("load_month").distinct().collect()}
+    store.replace_partitions(name, nxt, ["load_month"], sort_by=["id", AUDIT_COLUMN])
+    # A month whose rows have all moved on is not in the result, so it is cleared on its own.
+    nothing = store.spark.createDataFrame([], nxt.schema)
+    for month in sorted(emptied):
+        store.replace_partition_value(name, nothing, "load_month", str(month))
 
 
 def snapshot_into(store: TableStore, name: str, source: DataFrame, run_at: datetime,
@@ -259,10 +276,14 @@ class ScheduledIngest:
             if [c for c in columns.fieldNames() if c not in stored.columns]:
                 # The source gained columns: widen the whole table once, in the evolved layout.
                 current = evolve_to(stored.drop("load_month"), columns)
-                nxt = incremental_latest(current, batch, self.hours)
+                merge = incremental_latest if spec.only_latest else incremental_history
+                nxt = merge(current, batch, self.hours)
                 self.store.write(spec.table, nxt.withColumn("load_month", month_id(F.col("partition_value"))),
                                  partition_by=["load_month"], sort_by=["id", spec.audit_column], reads_itself=True)
                 return
+        if not spec.only_latest:
+            upsert_history_month(self.store, spec.table, batch, empty, local_date(run_at, self.hours), self.hours)
+            return
         # Otherwise only the months holding the batch ids' old and new rows are rewritten.
         upsert_touched_months(self.store, spec.table, batch, empty, self.hours)
 

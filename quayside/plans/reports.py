@@ -371,7 +371,9 @@ def first_response_time(messages: DataFrame, conversations: DataFrame) -> DataFr
     first_in = joined.filter(F.col("message_type") == 0).groupBy("account_id", "conversation_id").agg(
         F.min(F.struct("created_at", "id")).getField("created_at").alias("first_in_at")
     )
-    replies = agent_messages(joined).select("account_id", "conversation_id", F.col("created_at").alias("reply_at"))
+    # A reply counts whoever the agent was, so a missing sender_id does not matter here.
+    written = joined.filter((F.col("message_type") == 1) & (F.col("sender_type") == AGENT_SENDER_TYPE))
+    replies = written.select("account_id", "conversation_id", F.col("created_at").alias("reply_at"))
     answered = (
         replies.join(first_in, ["account_id", "conversation_id"], "inner")
         .filter(F.col("reply_at") >= F.col("first_in_at"))
@@ -591,7 +593,7 @@ FIRST_RESPONSE_TIME_SQL = f"""{_JOINED},
 fi AS (SELECT account_id, conversation_id, min(created_at) AS first_in_at FROM j WHERE message_type = 0 GROUP BY ALL),
 rp AS (SELECT fi.account_id, fi.conversation_id, min(j.created_at) AS reply_at FROM fi JOIN j
        ON j.account_id = fi.account_id AND j.conversation_id = fi.conversation_id
-       WHERE j.message_type = 1 AND j.sender_type = 'User' AND j.sender_id IS NOT NULL AND j.created_at >= fi.first_in_at
+       WHERE j.message_type = 1 AND j.sender_type = 'User' AND j.created_at >= fi.first_in_at
        GROUP BY ALL),
 w AS (SELECT fi.*, rp.reply_at, (epoch_us(rp.reply_at) - epoch_us(fi.first_in_at)) / 1e6 AS wait FROM fi
       LEFT JOIN rp USING (account_id, conversation_id))

@@ -261,9 +261,9 @@ class Warehouse:
         return self._write_loads(load)
 
     def _write_loads(self, loads: DataFrame) -> DataFrame:
-        """Cumulated loads are stored one partition per load day; only the written days are replaced."""
+        """Cumulated loads are stored one partition per load time; only a load of the same time is replaced."""
         out = self.store.replace_partitions(
-            "fct_active_users_cumulated", loads.withColumn("load_day", F.to_date("etl_inserted")), ["load_day"]
+            "fct_active_users_cumulated", loads.withColumn("load_time", F.date_format("etl_inserted", "yyyyMMdd'T'HHmmss")), ["load_time"]
         )
         return schemas.conform(out, schemas.FCT_ACTIVE_USERS_CUMULATED)
 

@@ -8,7 +8,6 @@ skew-join splitting) and no web UI.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,14 +23,22 @@ SESSION_SETTINGS = {
 }
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "quayside") -> SparkSession:
-    """A local session with the package's settings, for tests and single-machine runs."""
+def local_session(
+    storage: str | None = None, cores: int | str = "*", shuffle_partitions: int = 8, app: str = "quayside"
+) -> SparkSession:
+    """A local session with the package's settings, for tests and single-machine runs.
+
+    ``storage`` is the folder that jobs write tables and checkpoints to; without it
+    the session keeps what the Spark defaults say.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
     )
+    if storage:
+        builder = builder.config("spark.checkpoint.dir", storage)
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -40,24 +47,14 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster-wide folder for checkpoints and written tables.
+    """The folder for checkpoints and written tables, which all executors share.
 
-    Read from ``spark.checkpoint.dir``. Only a local-mode session without that
-    setting gets a fresh temporary folder; on a cluster the setting is required,
-    because a machine-local folder is not visible to other executors.
+    It is the session's ``spark.checkpoint.dir``, set when the session starts.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs on a cluster")
-    root = tempfile.mkdtemp(prefix="quayside-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+        raise RuntimeError("start the session with spark.checkpoint.dir set to a folder that all executors share")
+    return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, label: str) -> str:

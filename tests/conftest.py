@@ -7,11 +7,7 @@ from quayside.session import local_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    s = local_session(cores=4, shuffle_partitions=4, app="quayside-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        folder = str(tmp_path_factory.mktemp("shared"))
-        s.conf.set("spark.checkpoint.dir", folder)
-        s.sparkContext.setCheckpointDir(folder)
+    s = local_session(str(tmp_path_factory.mktemp("shared")), cores=4, shuffle_partitions=4, app="quayside-tests")
     yield s
 
 
