@@ -17,12 +17,15 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.words import chunks
+
 DOCUMENTS_PER_GROUP = 6_000
 CHARACTERS_PER_GROUP = 20_000_000
 END_ID = 0
@@ -30,40 +33,38 @@ _PYTHON_ONLY_SPACES = re.compile("[\x1c-\x1f]")
 _SPACES = re.compile(r"[^\S\x1c-\x1f]+")
 
 
-class WordIds(dict):
-    """Token ids of words, as little-endian bytes, computed when first asked for.
+class WordIds:
+    """Token ids of words, as little-endian bytes, computed when first met.
 
     The tokenizer never joins what white space parts, so the ids of a text are those of
-    its words in a row. Memory is bounded: a full table starts anew.
+    its words in a row. Nor does it join letters and signs, so a word that ends in signs
+    takes its ids from both parts. Memory is bounded: a full table starts anew.
     """
 
     def __init__(self, path: str, entries: int = 900_000):
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker for each core
         self.tokenizer = Tokenizer.from_file(path)
         self.entries = entries
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.entries:
-            self.clear()
-        lower = word.lower()
-        if word != lower and lower in self:
-            found = self[lower]
-        elif "<|" in word:
-            found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        else:
-            plain = self.tokenizer.normalizer.normalize_str(word)
-            parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(plain)
-            ids = [token.id for part, _ in parts for token in self.tokenizer.model.tokenize(part)]
-            found = np.array(ids, "<u4").tobytes()
-        self[word] = found
-        return found
-
-    def encode(self, text: str) -> bytes:
-        words = text.split()
-        if _PYTHON_ONLY_SPACES.search(text):
-            words = [w for w in _SPACES.split(text) if w]
-        return b"".join(map(self.__getitem__, words))
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [[w for w in _SPACES.split(text) if w] if _PYTHON_ONLY_SPACES.search(text) else text.split() for text in texts]
+        if len(self.known) >= self.entries:
+            self.known.clear()
+        new = set().union(*split).difference(self.known)
+        ends = {}
+        for word in new:
+            letters = word.rstrip(punctuation)
+            if letters != word and letters.lower().isalpha():
+                ends[word] = letters, word[len(letters) :]
+        parts = list(new.difference(ends).union(*ends.values()).difference(self.known))
+        for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False), strict=True):
+            self.known[part] = np.array(found.ids, "<u4").tobytes()
+        for word, (letters, signs) in ends.items():
+            self.known[word] = self.known[letters] + self.known[signs]
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=2)
@@ -131,16 +132,15 @@ def packed(
         table = word_ids(path)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = table.encode(text or "") + end
-                for piece, at in enumerate(range(0, len(ids), 4 * length)):
-                    part = ids[at : at + 4 * length]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), part if with_ids else None))
-                if len(rows) >= 5_000:
-                    yield pd.DataFrame(rows, columns=columns)
-                    rows = []
-            yield pd.DataFrame(rows, columns=columns)
+            texts = [text or "" for text in batch["text"]]
+            for some in chunks(texts):
+                rows = []
+                for doc_id, ids in zip(batch["doc_id"].array[some], table.encode(texts[some]), strict=True):
+                    ids += end
+                    for piece, at in enumerate(range(0, len(ids), 4 * length)):
+                        part = ids[at : at + 4 * length]
+                        rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), part if with_ids else None))
+                yield pd.DataFrame(rows, columns=columns)
 
     def place(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
         pieces = pieces.sort_values(["length", "doc_id", "piece", "ids_crc32"], ascending=[False, True, True, True])
