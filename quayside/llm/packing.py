@@ -59,8 +59,14 @@ class WordIds:
             letters = word.rstrip(punctuation)
             if letters != word and letters.lower().isalpha():
                 ends[word] = letters, word[len(letters) :]
-        parts = list(new.difference(ends).union(*ends.values()).difference(self.known))
-        for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False), strict=True):
+        parts = new.difference(ends).union(*ends.values()).difference(self.known)
+        plain = {part: part.lower() for part in parts if part.isascii() and part.isalpha()}
+        for part in set(plain.values()).difference(self.known):
+            self.known[part] = np.array([token.id for token in self.tokenizer.model.tokenize(part)], "<u4").tobytes()
+        for part, lower in plain.items():
+            self.known[part] = self.known[lower]
+        others = list(parts.difference(plain))
+        for part, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
             self.known[part] = np.array(found.ids, "<u4").tobytes()
         for word, (letters, signs) in ends.items():
             self.known[word] = self.known[letters] + self.known[signs]
