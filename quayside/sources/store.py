@@ -123,6 +123,31 @@ class TableStore:
         self._write(df, self.path(name), partition_by, (), "append")
         return self.spark.read.parquet(self.path(name))
 
+    # ---- versioned state ----------------------------------------------------
+    def write_version(self, name: str, version: int, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        """Write ``df`` as one version of table ``name`` beside the others and return its folder."""
+        path = f"{self.path(name)}/version={version}"
+        self._made.append(path)
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+        return path
+
+    def versions(self, name: str) -> dict[int, str]:
+        """Folders of all versions whose write has committed, oldest first; an interrupted write leaves none."""
+        found = {int(child.rsplit("=", 1)[1]): f"{self.path(name)}/{child}" for child in self.children(self.path(name))}
+        return {v: found[v] for v in sorted(found) if "_SUCCESS" in self.children(found[v], folders=False)}
+
+    def children(self, path: str, folders: bool = True) -> list[str]:
+        """Names of the folders, or of the files, directly under ``path``."""
+        fs, p = self._fs_path(path)
+        return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory() == folders] if fs.exists(p) else []
+
+    def drop_superseded(self, version: str, part: str = "") -> None:
+        """Remove a version written by this object, or one partition folder of it."""
+        if version in self._made:
+            fs, p = self._fs_path(f"{version}/{part}" if part else version)
+            fs.delete(p, True)
+
     @staticmethod
     def _write(df: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str], mode: str) -> None:
         if sort_by:

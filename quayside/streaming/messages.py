@@ -2,12 +2,13 @@
 
 Each micro-batch (``foreachBatch``) is merged into a current-version table that
 keeps, per message id, the row with the greatest (updated_at, etl_inserted). The
-table is partitioned by a hash bucket of the id, so a micro-batch rewrites only
-the buckets its ids fall into. Running counts change by the difference between
-the batch ids' rows after and before the merge, so their cost follows the batch,
-not the table. Counts record the epoch they applied and the next state is staged
-before anything is replaced, so replaying a batch after a stop, even one that died
-mid-batch, gives the same tables; the stream's progress lives in its checkpoint.
+table is partitioned by a hash bucket of the id. A batch writes the next state of its
+buckets into a folder of its own and never touches an earlier one; the folder counts
+once its write has committed. Running counts are kept the same way and change by the
+difference between the batch ids' rows after and before the merge. A stop at any point
+therefore leaves complete states only, and the batch that is run again starts from the
+state before it. The stream's progress lives in its checkpoint, which belongs to the
+tables: one is of no use without the other.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from quayside.operators.versions import latest_versions
 from quayside.sources.store import TableStore
@@ -38,36 +39,53 @@ class CurrentVersions:
         self.schema = schema
         self.buckets = buckets
 
+    def _live(self, before: int | None = None) -> dict[str, str]:
+        """Newest version folder of each bucket, among all versions or those earlier than ``before``."""
+        live = {}
+        for version, folder in self.store.versions(self.name).items():
+            if before is None or version < before:
+                live |= dict.fromkeys(self.store.children(folder), folder)
+        return live
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        schema = StructType([*self.schema.fields, StructField(BUCKET, IntegerType())])
+        if not paths:
+            return self.store.spark.createDataFrame([], schema)
+        reader = self.store.spark.read.schema(schema).option("basePath", self.store.path(self.name))
+        return reader.parquet(*paths).select(*schema.names)
+
     def read(self) -> DataFrame:
-        if self.store.exists(self.name):
-            return self.store.read(self.name)
-        return self.store.spark.createDataFrame([], self.schema).withColumn(BUCKET, F.lit(None).cast("int"))
+        return self._read([f"{folder}/{bucket}" for bucket, folder in self._live().items()])
 
-    def merge(self, batch: DataFrame, on_change: Callable[[DataFrame, DataFrame], None] | None = None) -> None:
-        """Merge a micro-batch into the buckets its ids fall into.
+    def merge(self, batch: DataFrame, epoch: int, on_change: Callable[[DataFrame, DataFrame], None] | None = None) -> None:
+        """Merge the micro-batch ``epoch`` into the buckets its ids fall into.
 
         An older version arriving after a newer one never replaces it; a copy changes
-        nothing. The next state of the touched buckets is written to a staging table
-        first; ``on_change(before, after)`` then sees the batch ids' rows before and
-        after the merge, and only then are the buckets replaced. A replay of the same
-        batch finds the same next state.
+        nothing. ``on_change(before, after)`` sees the batch ids' rows before and after
+        the merge. When a batch is run again, what it wrote before is ignored and replaced.
         """
+        live = self._live(before=epoch)
+        for version, folder in self.store.versions(self.name).items():
+            if version < epoch:  # earlier batches are done and never run again
+                for bucket in self.store.children(folder):
+                    if live[bucket] != folder:
+                        self.store.drop_superseded(folder, bucket)
         incoming = latest_versions(batch).withColumn(BUCKET, id_bucket("id", self.buckets))
-        touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
-        stored = self.read().filter(F.col(BUCKET).isin(touched))
+        touched = [f"{BUCKET}={r[0]}" for r in incoming.select(BUCKET).distinct().collect()]
+        stored = self._read([f"{live[bucket]}/{bucket}" for bucket in touched if bucket in live])
         merged = latest_versions(stored.unionByName(incoming.select(*stored.columns)))
-        staged = self.store.write(f"_{self.name}_next", merged.repartition(BUCKET), partition_by=[BUCKET])
+        folder = self.store.write_version(self.name, epoch, merged.repartition(BUCKET), [BUCKET])
         if on_change is not None:
             ids = incoming.select("id")
-            on_change(stored.join(ids, "id", "left_semi"), staged.join(ids, "id", "left_semi"))
-        self.store.replace_partitions(self.name, staged, [BUCKET], cluster=True, reads_target=False)
+            after = self._read([f"{folder}/{bucket}" for bucket in touched])
+            on_change(stored.join(ids, "id", "left_semi"), after.join(ids, "id", "left_semi"))
 
 
 class DeltaCounts:
     """Additive counts per key, maintained from (after - before) rows of each micro-batch.
 
-    Each write stores the epoch of the batch it applied; a replayed epoch is skipped,
-    so counts are applied exactly once even when a batch is re-run after a stop.
+    Every batch writes the counts anew as a version named by its epoch. An epoch that has
+    one is skipped, so counts are applied exactly once even when a batch is run again.
     Keys whose messages all moved away disappear.
     """
 
@@ -77,30 +95,25 @@ class DeltaCounts:
         self.keys = list(keys)
         self.aggregate = aggregate
 
-    def applied_epoch(self) -> int:
-        if not self.store.exists(self.name):
-            return -1
-        value = self.store.read(self.name).agg(F.max("_epoch")).first()[0]
-        return -1 if value is None else value
-
     def apply(self, before: DataFrame, after: DataFrame, epoch: int) -> None:
-        if epoch <= self.applied_epoch():
+        versions = self.store.versions(self.name)
+        if versions and epoch <= max(versions):
             return
         plus = self.aggregate(after)
         measures = [c for c in plus.columns if c not in self.keys]
-        minus = self.aggregate(before).select(*self.keys, *[(-F.col(c)).alias(c) for c in measures])
-        parts = [plus, minus]
-        if self.store.exists(self.name):
-            parts.append(self.store.read(self.name).drop("_epoch"))
-        total = parts[0]
-        for p in parts[1:]:
-            total = total.unionByName(p)
+        total = plus.unionByName(self.aggregate(before).select(*self.keys, *[(-F.col(c)).alias(c) for c in measures]))
+        if versions:
+            total = total.unionByName(self._stored(versions))
         nxt = total.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in measures])
-        nxt = nxt.filter(F.col("_rows") > 0).withColumn("_epoch", F.lit(epoch))
-        self.store.write(self.name, nxt, sort_by=self.keys, reads_itself=True)
+        self.store.write_version(self.name, epoch, nxt.filter(F.col("_rows") > 0))
+        for folder in versions.values():
+            self.store.drop_superseded(folder)
+
+    def _stored(self, versions: dict[int, str]) -> DataFrame:
+        return self.store.spark.read.parquet(versions[max(versions)])
 
     def read(self) -> DataFrame:
-        return self.store.read(self.name).drop("_epoch", "_rows")
+        return self._stored(self.store.versions(self.name)).drop("_rows")
 
 
 def run_stream(
@@ -139,7 +152,7 @@ def upsert_messages_to_bronze(spark: SparkSession, stream: DataFrame, root: str)
     table = CurrentVersions(store, "messages", stream.schema)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        table.merge(batch)
+        table.merge(batch, epoch_id)
 
     run_stream(spark, stream, on_batch, f"{root}/_checkpoints/messages")
     return table.read().drop(BUCKET)
@@ -172,7 +185,7 @@ def account_daily_counts(spark: SparkSession, stream: DataFrame, root: str) -> D
     counts = DeltaCounts(store, "account_daily_counts", ["account_id", "day"], account_daily_counts_of)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        table.merge(batch, lambda before, after: counts.apply(before, after, epoch_id))
+        table.merge(batch, epoch_id, lambda before, after: counts.apply(before, after, epoch_id))
 
     run_stream(spark, narrow, on_batch, f"{root}/_checkpoints/account_daily_counts")
     return counts.read()
@@ -202,7 +215,7 @@ def template_status_counts(
     counts = DeltaCounts(store, "template_status_counts", ["ws_template_id", "day"], template_status_counts_of)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        table.merge(batch, lambda before, after: counts.apply(before, after, epoch_id))
+        table.merge(batch, epoch_id, lambda before, after: counts.apply(before, after, epoch_id))
 
     run_stream(spark, resolved, on_batch, f"{root}/_checkpoints/template_status_counts")
     return counts.read()

@@ -17,6 +17,7 @@ from quayside.plans import approx
 from quayside.session import run_folder
 from quayside.sources import jdbc
 from quayside.sources.maintenance import compact_files
+from quayside.sources.store import TableStore
 from quayside.sources.tables import read_current, read_source
 from quayside.streaming import messages as streaming
 
@@ -62,6 +63,35 @@ def test_stream_counts_equal_batch_counts(spark, base):
     assert sorted(map(repr, counts.collect())) == sorted(map(repr, want.select(*counts.columns).collect()))
 
 
+@pytest.mark.parametrize("committed", [True, False])
+def test_stream_survives_a_stop_at_every_write(spark, base, monkeypatch, committed):
+    folder = run_folder(spark, "changes")
+    schema = _write_change_files(spark, folder, base, 2)
+    write, writes = TableStore.write_version, []
+
+    def stopping(store, *args):
+        path = write(store, *args)
+        writes.append(path)
+        if writes.count(path) == 1:  # the first attempt at each write ends the stream
+            if not committed:
+                fs, marker = store._fs_path(f"{path}/_SUCCESS")
+                fs.delete(marker, False)
+            raise RuntimeError("stopped")
+        return path
+
+    monkeypatch.setattr(TableStore, "write_version", stopping)
+    root, counts = run_folder(spark, "s"), None
+    for _ in range(6):
+        try:
+            counts = streaming.account_daily_counts(spark, streaming.message_stream(spark, folder, schema, 1), root)
+            break
+        except Exception as error:
+            assert "stopped" in str(error)
+    want = streaming.account_daily_counts_of(read_current(spark, base, "messages")).drop("_rows")
+    assert len(writes) > 4
+    assert sorted(map(repr, counts.collect())) == sorted(map(repr, want.select(*counts.columns).collect()))
+
+
 def test_compaction_keeps_rows_and_layout(spark, base):
     root = run_folder(spark, "compact-test")
     msgs = read_source(spark, base, "messages").withColumn("load_month", month_key(F.col("partition_value")))
