@@ -49,6 +49,11 @@ def parse_additional_attributes(col: str | Column = "additional_attributes") ->
     return F.from_json(F.col(col) if isinstance(col, str) else col, ADDITIONAL_ATTRIBUTES)
 
 
+def one_value(text: Column) -> Column:
+    """``text`` if it is one JSON value and nothing else; NULL for malformed text and for text after the value."""
+    return F.when(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, text)
+
+
 def external_error(col: str | Column = "content_attributes") -> Column:
     """``external_error`` of an object stored plain or wrapped in a JSON string.
 
@@ -56,7 +61,7 @@ def external_error(col: str | Column = "content_attributes") -> Column:
     text, so one expression reads both encodings; malformed text gives NULL.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.get_json_object(F.get_json_object(c, "$"), "$.external_error")
+    return F.get_json_object(one_value(F.get_json_object(one_value(c), "$")), "$.external_error")
 
 
 def error_code(error_text: Column) -> Column:

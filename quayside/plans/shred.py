@@ -15,7 +15,8 @@ from quayside.functions.json import header_type, integer_text, parse_additional_
 def message_template_params(messages: DataFrame) -> DataFrame:
     """One row per message whose additional_attributes holds a template_params object."""
     aa = parse_additional_attributes("additional_attributes")
-    m = messages.select("id", "inbox_id", aa.alias("aa")).filter(F.col("aa.template_params").isNotNull())
+    params = F.get_json_object("additional_attributes", "$.template_params.header_params")
+    m = messages.select("id", "inbox_id", aa.alias("aa"), F.json_array_length(params).alias("num_header_params")).filter(F.col("aa.template_params").isNotNull())
     hp = F.col("aa.template_params.header_params")
     return m.select(
         "id",
@@ -24,7 +25,7 @@ def message_template_params(messages: DataFrame) -> DataFrame:
         F.col("aa.template_params.name").alias("template_name"),
         F.col("aa.template_params.category").alias("template_category"),
         F.col("aa.template_params.language").alias("template_language"),
-        F.when(hp.isNotNull(), F.size(hp)).cast("int").alias("num_header_params"),
+        "num_header_params",
         header_type(hp).alias("header_type"),
         integer_text(F.col("aa.campaign_id")).alias("campaign_id"),
     )

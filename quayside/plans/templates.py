@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside import schemas
-from quayside.functions.json import CHANNEL_TEMPLATES, channel_header_type, header_type, parse_additional_attributes
+from quayside.functions.json import CHANNEL_TEMPLATES, channel_header_type, header_type, one_value, parse_additional_attributes
 from quayside.operators.joins import first_by_max
 from quayside.operators.merge import upsert_columns
 from quayside.operators.versions import top1_per_key
@@ -19,11 +19,13 @@ TEMPLATE_KEY_SEPARATOR = "|"
 
 
 def channel_template_elements(channels: DataFrame) -> DataFrame:
-    """Every element of every channel's template list; NULL, empty or unparsable lists give none."""
+    """Every element of every channel's template list; NULL, empty or unparsable lists and lone objects give none."""
+    text = F.col("message_templates")
+    listed = F.when(F.json_array_length(text).isNotNull(), one_value(text))
     return channels.select(
         F.col("id").alias("channel_id"),
         F.col("account_id"),
-        F.explode(F.from_json("message_templates", CHANNEL_TEMPLATES)).alias("t"),
+        F.explode(F.from_json(listed, CHANNEL_TEMPLATES)).alias("t"),
     ).select(
         "channel_id",
         "account_id",

@@ -18,7 +18,7 @@ from quayside.operators.merge import upsert_mapped
 from quayside.operators.quality import drop_null_columns
 from quayside.operators.schema import evolve_to
 from quayside.operators.versions import latest_versions
-from quayside.plans import accounts, activity, dimensions, ingest, marts, messages, templates
+from quayside.plans import accounts, activity, dimensions, ingest, marts, messages, shred, templates
 
 T = datetime
 
@@ -317,3 +317,21 @@ def test_rows_at_key_max_keeps_ties(spark):
                "k bigint, ts timestamp_ntz, v string")
     assert sorted(r["v"] for r in rows_at_key_max(df, ["k"], "ts").collect()) == ["a", "b", "d"]
     assert sorted(r["v"] for r in rows_at_global_max(df, ["ts"]).collect()) == ["a", "b"]
+
+
+def test_text_after_a_json_value_makes_it_malformed(spark):
+    texts = ['{"external_error":"470: x"} junk', '"{\\"external_error\\":\\"470: x\\"} junk"', '{"external_error":"470: x"} ']
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, content_attributes string")
+    assert [r[0] for r in df.orderBy("id").select(external_error()).collect()] == [None, None, "470: x"]
+
+
+def test_only_whole_template_lists_count(spark):
+    texts = ['[{"id":"7"}]', '[{"id":"7"}] junk', '{"id":"7"}', "[]", None]
+    channels = spark.createDataFrame([(i, 1, t) for i, t in enumerate(texts)], "id int, account_id int, message_templates string")
+    assert [r.channel_id for r in templates.channel_template_elements(channels).collect()] == [0]
+
+
+def test_header_parameters_need_not_be_objects(spark):
+    text = '{"template_params":{"name":"a","header_params":["u","v"]}}'
+    found = shred.message_template_params(spark.createDataFrame([(1, 2, text)], "id int, inbox_id int, additional_attributes string"))
+    assert [r.num_header_params for r in found.collect()] == [2]
