@@ -108,19 +108,9 @@ def message_rows(
     return schemas.conform(m, schemas.FCT_MESSAGE)
 
 
-def fct_message_batch(
-    messages: DataFrame,
-    conversations: DataFrame,
-    attachments: DataFrame,
-    templates: DataFrame,
-    error_codes: DataFrame,
-    as_of: datetime,
-    lookback_days: int | None = MESSAGE_LOOKBACK_DAYS,
-) -> DataFrame:
-    """The rows one refresh writes: messages updated within the lookback before ``as_of``."""
-    if lookback_days is not None:
-        messages = messages.filter(F.col("updated_at") >= ntz(as_of - timedelta(days=lookback_days)))
-    return message_rows(messages, conversations, attachments, templates, error_codes)
+def updated_within(messages: DataFrame, as_of: datetime, days: int) -> DataFrame:
+    """Rows updated within ``days`` before ``as_of``, or after it."""
+    return messages.filter(F.col("updated_at") >= ntz(as_of - timedelta(days=days)))
 
 
 def merge_messages(tgt: DataFrame, batch: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quayside import schemas
 from quayside.functions.dates import BUSINESS_UTC_OFFSET_HOURS, ntz
 from quayside.operators import quality
+from quayside.operators.versions import latest_versions
 from quayside.plans import accounts, activity, dimensions, marts, messages, templates
 from quayside.session import run_folder
 from quayside.sources.seeds import read_csv_seed
@@ -194,15 +195,22 @@ class Warehouse:
 
     # ---- facts --------------------------------------------------------------
     def message_rows(self, lookback_days: int | None) -> DataFrame:
+        """Fact rows of current messages, all or those updated within the lookback before as_of.
+
+        The newest version of a message is within the lookback exactly when any of its
+        versions is, so the bound is applied before versions are reduced and reaches the scan.
+        """
         tpl = self.template_dimension()
-        return messages.fct_message_batch(
-            self.current("messages"),
+        if lookback_days is None:
+            rows = self.current("messages")
+        else:
+            rows = latest_versions(messages.updated_within(self.source("messages"), self.as_of, lookback_days))
+        return messages.message_rows(
+            rows,
             self.current("support_conversations"),
             self.source("attachments"),
             tpl,
             self.source("error_codes"),
-            self.as_of,
-            lookback_days,
         )
 
     def build_fct_message(self, lookback_days: int | None = messages.MESSAGE_LOOKBACK_DAYS) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from quayside import jobs
 from quayside.plans import ingest
+from quayside.plans.warehouse import Warehouse
 from quayside.sources.tables import read_current, read_source
 
 LAZY = [
@@ -49,3 +50,8 @@ def test_current_versions_read_only_needed_columns(spark, sf):
     scan = [line for line in text.splitlines() if "FileScan parquet" in line][0]
     assert "content" not in scan and "additional_attributes" not in scan
     assert "WindowGroupLimit" in text
+
+
+def test_message_fact_bounds_the_scan(spark, sf):
+    text = plan(Warehouse(spark, sf).message_rows(30))
+    assert "GreaterThanOrEqual(updated_at" in text
