@@ -1,9 +1,10 @@
 """Removal of lines that recur across documents, found by their templates.
 
 Lines go down a tree of fixed depth, as log lines do in template mining: by their number
-of words, then by their leading words, with digits masked. At a leaf the rest of the line
-is compared in quarters. A quarter that recurs belongs to the template; one that differs
-is a variable field. A line of which at least half recurs is an instance of a template.
+of words, then by their leading words, with digits masked. At a leaf the words after the
+leading ones are compared, in quarters. All but one quarter must recur together in one
+earlier line; the one that differs is a variable field. In a short line three quarters are
+a common phrase at most, so it has no variable field and must recur as a whole.
 
 A short line recurs by chance sooner than a long one, so what counts is the number of
 words repeated: length times occurrences after the first. The first document that has a
@@ -18,19 +19,21 @@ from pyspark.sql import functions as F
 
 PARTS = 4
 LEADING_WORDS = 2
+FIELD_WORDS = 8  # words after the leading ones from which on a quarter may differ
 
 
 def _leaf_keys(line: Column) -> Column:
-    """The number of words of a line and a key for each quarter of them; the keys are NULL for lines under 3 words."""
+    """The number of words of a line and its keys, one for each quarter that may differ; the keys are NULL for lines under 3 words."""
     # Higher-order functions name a value once, so that it is not computed for each use.
     split = F.split(F.trim(F.regexp_replace(F.regexp_replace(line, "[0-9]+", "0"), r"[\x09-\x0D ]+", " ")), " ")
 
     def keys(words: Column) -> Column:
         count = F.size(words)
-        edges = [F.floor(count * i / PARTS).cast("int") for i in range(PARTS + 1)]
-        leading = F.slice(words, 1, LEADING_WORDS)
-        parts = [F.xxhash64(count, leading, F.lit(i), F.slice(words, edges[i] + 1, edges[i + 1] - edges[i])) for i in range(PARTS)]
-        return F.struct(count.alias("words"), F.when(count >= 3, F.array(*parts)).alias("keys"))
+        rest = count - LEADING_WORDS
+        edges = [LEADING_WORDS + F.floor(rest * i / PARTS).cast("int") for i in range(PARTS + 1)]
+        others = [F.xxhash64(count, F.lit(i), F.slice(words, 1, edges[i]), F.slice(words, edges[i + 1] + 1, count)) for i in range(PARTS)]
+        found = F.when(rest >= FIELD_WORDS, F.array(*others)).when(count >= 3, F.array(F.xxhash64(count, words)))
+        return F.struct(count.alias("words"), found.alias("keys"))
 
     return F.transform(F.array(split), keys)[0]
 
@@ -46,8 +49,8 @@ def line_keys(docs: DataFrame) -> DataFrame:
 def recurring_lines(docs: DataFrame, repeated_words: int = 50) -> DataFrame:
     """Lines that repeat a template of an earlier document: ``doc_id``, ``doc_hash``, ``line`` and ``words``.
 
-    A quarter of a line recurs if it is in two documents at least and its line's length
-    times its further occurrences reaches ``repeated_words``. Documents are in order of
+    A key of a line recurs if it is in two documents at least and its line's length times
+    its further occurrences reaches ``repeated_words``. Documents are in order of
     ``doc_id``, NULL last.
     """
     last = F.lit((1 << 63) - 1)
@@ -56,8 +59,8 @@ def recurring_lines(docs: DataFrame, repeated_words: int = 50) -> DataFrame:
     counted = parts.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("n"), F.max("words").alias("_words"))
     templates = counted.where((F.col("first") < F.col("last")) & ((F.col("n") - 1) * F.col("_words") >= repeated_words)).select("key", "first")
     repeats = parts.join(templates, "key").where("doc > first")
-    lines = repeats.groupBy("doc", "doc_hash", "line").agg(F.max("words").alias("words"), F.count_distinct("key").alias("n"))
-    return lines.where(F.col("n") * 2 >= PARTS).select(F.nullif("doc", last).alias("doc_id"), "doc_hash", "line", "words")
+    lines = repeats.groupBy("doc", "doc_hash", "line").agg(F.max("words").alias("words"))
+    return lines.select(F.nullif("doc", last).alias("doc_id"), "doc_hash", "line", "words")
 
 
 def without_recurring_lines(docs: DataFrame, repeated_words: int = 50, copied_share: float = 0.8) -> DataFrame:

@@ -122,6 +122,14 @@ def test_recurring_lines_go_and_copies_stay(docs, empty):
     assert line_templates.line_report(empty).count() == 0
 
 
+def test_lines_with_a_common_beginning_stay(spark):
+    nouns = "night house story winter letter garden summer morning village journey question mistake pleasure promise".split()
+    order = "Dear reader, your order {} has left our house today and will be with you before the end of this week."
+    texts = [f"It was my {n}\nIt was a long and cold {n} for {n} and others\n{order.format(n)}" for n in nouns]
+    found = line_templates.line_report(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.dropped for r in found} == {i: [2] if i else [] for i in range(len(nouns))}
+
+
 def test_language_model(docs, empty):
     texts = [(i, [*WORD.findall((t or "").translate({c: c + 32 for c in range(65, 91)})), None]) for i, t in pairs(docs)]
     counts = collections.Counter(w for i, ws in texts if zlib.crc32(str("" if i is None else i).encode()) % 10 for w in ws)
