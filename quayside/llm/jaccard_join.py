@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 from quayside.llm.components import components
 from quayside.llm.words import Words, chunks, mixed, words
+from quayside.session import run_folder
+from quayside.sources.store import TableStore
 
 WIDTH = 5
 SHINGLES_PER_BLOCK = 3_000_000
@@ -303,10 +305,20 @@ def verified(members: DataFrame, similarity: float) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest ``doc_id``.
+    """``docs`` with one row of each group of near-duplicates, the one with the smallest ``doc_id``, NULL last.
 
-    Of rows that share that ``doc_id`` the one with the smallest text stays. Documents
-    without words are no duplicates of each other and all stay, as do all columns.
+    Of rows that share that ``doc_id`` the one with the smallest text stays, and of repeated
+    rows any one. Documents without words are no duplicates of each other and all stay, as
+    do all columns.
     """
-    found = linked(docs, similarity).where("n_shingles > 0 and doc_id != component_id").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(found, F.col("doc_id") == F.col("_id"), "left_anti")
+    store = TableStore(docs.sparkSession, run_folder(docs.sparkSession, "near-duplicates"))
+    # Row numbers differ from one evaluation to the next, so they are stored with their rows.
+    rows = store.write("rows", docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("id")))
+    found = linked(rows.select(F.col("id").alias("doc_id"), "row.text"), similarity)
+    # Stored tables have a known size, so that a small one is broadcast and no text is shuffled.
+    others = store.write("others", found.where("n_shingles > 0 and doc_id != component_id").select(F.col("doc_id").alias("id"), F.col("component_id").alias("component")))
+    members = others.union(others.select(F.col("component").alias("id"), "component").distinct())
+    order = F.struct(F.col("row.doc_id").isNull().alias("no_id"), "row.doc_id", "row.text", "id")
+    first = rows.join(members, "id").groupBy("component").agg(F.min(order).alias("first")).select("first.id")
+    removed = store.write("removed", members.join(first, "id", "left_anti").select("id"))
+    return rows.join(removed, "id", "left_anti").select("row.*")

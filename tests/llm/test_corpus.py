@@ -205,6 +205,15 @@ def test_near_duplicates_equal_brute_force(docs, empty, monkeypatch, tile):
     assert jaccard_join.without_near_duplicates(docs).columns == docs.columns
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    draw = random.Random(8)
+    one, two, three, clean = (sentence(draw, 60) for _ in range(4))
+    rows = [(1, one), (1, one), (2, one + " end"), (2, clean), (None, two), (None, two), (None, three), (5, three), (7, ""), (7, ""), (8, None)]
+    found = jaccard_join.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    wanted = [(1, one), (2, clean), (None, two), (5, three), (7, ""), (7, ""), (8, None)]
+    assert sorted(map(str, pairs(found))) == sorted(map(str, wanted))
+
+
 @pytest.mark.parametrize("tile", [6_000, 7])
 def test_embedding_links_equal_brute_force(spark, monkeypatch, tile):
     monkeypatch.setattr(embedding_join, "TILE", tile)
