@@ -8,8 +8,8 @@ a common phrase at most, so it has no variable field and must recur as a whole.
 
 A short line recurs by chance sooner than a long one, so what counts is the number of
 words repeated: length times occurrences after the first. The first document that has a
-line keeps it. A document made almost wholly of recurring lines is a copy of others, not
-a text with boilerplate; it stays whole, for near-duplicate removal to decide on.
+line keeps it. A near-duplicate of one earlier document keeps the lines it has from there,
+so that near-duplicate removal finds the two alike and takes out the copy as a whole.
 """
 
 from __future__ import annotations
@@ -17,9 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.session import run_folder
+from quayside.sources.store import TableStore
+
 PARTS = 4
 LEADING_WORDS = 2
 FIELD_WORDS = 8  # words after the leading ones from which on a quarter may differ
+SHINGLE_WORDS = 5
+_LAST = (1 << 63) - 1  # stands for a NULL doc_id
 
 
 def _leaf_keys(line: Column) -> Column:
@@ -47,39 +52,64 @@ def line_keys(docs: DataFrame) -> DataFrame:
 
 
 def recurring_lines(docs: DataFrame, repeated_words: int = 50) -> DataFrame:
-    """Lines that repeat a template of an earlier document: ``doc_id``, ``doc_hash``, ``line`` and ``words``.
+    """Lines that repeat a template of an earlier document: ``doc``, ``doc_hash``, ``line``, ``words`` and ``source``.
 
     A key of a line recurs if it is in two documents at least and its line's length times
     its further occurrences reaches ``repeated_words``. Documents are in order of
-    ``doc_id``, NULL last.
+    ``doc_id``, NULL last; ``source`` is the first one that has the line.
     """
-    last = F.lit((1 << 63) - 1)
     lines = line_keys(docs)
-    parts = lines.select(F.coalesce("doc_id", last).alias("doc"), "doc_hash", "line", "words", F.explode("keys").alias("key"))
+    parts = lines.select(F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), "doc_hash", "line", "words", F.explode("keys").alias("key"))
     counted = parts.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("n"), F.max("words").alias("_words"))
     templates = counted.where((F.col("first") < F.col("last")) & ((F.col("n") - 1) * F.col("_words") >= repeated_words)).select("key", "first")
     repeats = parts.join(templates, "key").where("doc > first")
-    lines = repeats.groupBy("doc", "doc_hash", "line").agg(F.max("words").alias("words"))
-    return lines.select(F.nullif("doc", last).alias("doc_id"), "doc_hash", "line", "words")
+    return repeats.groupBy("doc", "doc_hash", "line").agg(F.max("words").alias("words"), F.min("first").alias("source"))
+
+
+def _shingles(text: Column) -> Column:
+    """Hashes of the distinct runs of five words, A to Z in lower case."""
+    lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    split = F.split(F.trim(F.regexp_replace(lower, r"[\x09-\x0D ]+", " ")), " ")
+
+    def runs(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
+        return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, SHINGLE_WORDS))))
+
+    return F.transform(F.array(split), runs)[0]
+
+
+def copies(docs: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
+    """Documents that are near-duplicates of the one they share most words with: ``doc``, ``doc_hash`` and ``source``."""
+    shared = found.groupBy("doc", "doc_hash", "source").agg(F.sum("words").alias("words"))
+    pairs = shared.groupBy("doc", "doc_hash").agg(F.max_by("source", F.struct("words", -F.col("source"))).alias("source"))
+    texts = docs.select(F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), F.xxhash64("text").alias("doc_hash"), "text")
+    own = texts.join(pairs, ["doc", "doc_hash"]).select("doc", "doc_hash", "source", _shingles(F.col("text")).alias("own"))
+    sources = texts.join(pairs.select(F.col("source").alias("doc")).distinct(), "doc").select(F.col("doc").alias("source"), _shingles(F.col("text")).alias("other"))
+    both = F.size(F.array_intersect("own", "other"))
+    alike = both >= similarity * (F.size("own") + F.size("other") - both)
+    return own.join(sources, "source").where(alike).select("doc", "doc_hash", "source").distinct()
 
 
-def without_recurring_lines(docs: DataFrame, repeated_words: int = 50, copied_share: float = 0.8) -> DataFrame:
+def without_recurring_lines(docs: DataFrame, repeated_words: int = 50, similarity: float = 0.8) -> DataFrame:
     """``docs`` plus ``dropped`` (numbers of the lines taken out of ``text``, in order) and ``whole_copy``.
 
-    A document keeps its text if recurring lines hold more than ``copied_share`` of its
-    words; ``whole_copy`` is then true. Rows never go, even if no line is left. NULL and
-    empty texts stay as they are. Rows equal in id and text are treated alike.
+    ``whole_copy`` is true for a document whose word shingles have a Jaccard similarity of
+    ``similarity`` or more with those of one earlier document. It keeps the lines that come
+    from there. Rows never go, even if no line is left. NULL and empty texts stay as they
+    are. Rows equal in id and text are treated alike.
     """
-    found = recurring_lines(docs, repeated_words)
-    by_document = found.groupBy(F.col("doc_id").alias("_id"), F.col("doc_hash").alias("_hash")).agg(
-        F.sort_array(F.collect_set("line")).alias("_dropped"), F.sum("words").alias("_repeated")
+    store = TableStore(docs.sparkSession, run_folder(docs.sparkSession, "recurring-lines"))
+    # Stored tables have a known size, so that a small one is broadcast and no text is shuffled.
+    found = store.write("found", recurring_lines(docs, repeated_words))
+    copied = store.write("copies", copies(docs, found, similarity)).withColumnRenamed("source", "copy_of")
+    found = found.join(copied, ["doc", "doc_hash"], "left")
+    by_document = found.groupBy(F.col("doc").alias("_doc"), F.col("doc_hash").alias("_hash")).agg(
+        F.sort_array(F.collect_set(F.when(~F.col("source").eqNullSafe(F.col("copy_of")), F.col("line")))).alias("_dropped"), F.max("copy_of").isNotNull().alias("_copy")
     )
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("text").alias("hash"))
-    rows = rows.join(by_document, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("hash") == F.col("_hash")), "left")
-    total = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
-    copy = F.coalesce(F.col("_repeated") > copied_share * total, F.lit(False))
-    rows = rows.withColumn("whole_copy", F.when(F.col("_repeated").isNotNull(), copy).otherwise(False))
-    rows = rows.withColumn("dropped", F.when(~F.col("whole_copy") & F.col("_dropped").isNotNull(), F.col("_dropped")).otherwise(F.array().cast("array<int>")))
+    by_document = store.write("documents", by_document)
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), "text", F.xxhash64("text").alias("hash"))
+    rows = rows.join(by_document, (F.col("doc") == F.col("_doc")) & (F.col("hash") == F.col("_hash")), "left")
+    rows = rows.withColumn("whole_copy", F.coalesce("_copy", F.lit(False))).withColumn("dropped", F.coalesce("_dropped", F.array().cast("array<int>")))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("dropped", i)), "\n")
     text = F.when(F.size("dropped") > 0, kept).otherwise(F.col("text"))
     others = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("text", "dropped", "whole_copy")]

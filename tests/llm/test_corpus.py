@@ -130,6 +130,14 @@ def test_lines_with_a_common_beginning_stay(spark):
     assert {r.doc_id: r.dropped for r in found} == {i: [2] if i else [] for i in range(len(nouns))}
 
 
+def test_only_near_duplicates_of_one_document_keep_its_lines(spark):
+    draw = random.Random(6)
+    lines = [sentence(draw, 60) for _ in range(12)]
+    texts = ["\n".join(lines[:6]), "\n".join(lines[6:]), "\n".join([lines[0], lines[7]]), "\n".join([*lines[:6], "The end."]), lines[8]]
+    found = {r.doc_id: r for r in line_templates.line_report(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
+    assert {i: (r.dropped, r.whole_copy) for i, r in found.items()} == {0: ([], False), 1: ([], False), 2: ([0, 1], False), 3: ([], True), 4: ([0], False)}
+
+
 def test_language_model(docs, empty):
     texts = [(i, [*WORD.findall((t or "").translate({c: c + 32 for c in range(65, 91)})), None]) for i, t in pairs(docs)]
     counts = collections.Counter(w for i, ws in texts if zlib.crc32(str("" if i is None else i).encode()) % 10 for w in ws)
