@@ -23,9 +23,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that earlier documents have; ``n_chars`` follows the text."""
-    cleaned = line_templates.without_recurring_lines(docs)
-    n_chars = F.when(F.size("dropped") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    """All documents, without the lines and passages that earlier documents have; ``n_chars`` follows the text."""
+    cleaned = line_templates.without_recurring_lines(docs.withColumn("_length", F.length("text")))
+    n_chars = F.when(F.length("text") < F.col("_length"), F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", n_chars).select(docs.columns)
 
 

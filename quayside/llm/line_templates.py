@@ -1,22 +1,25 @@
-"""Removal of lines that recur across documents, found by their templates.
-
-Lines go down a tree of fixed depth, as log lines do in template mining: by their number
-of words, then by their leading words, with digits masked. At a leaf the words after the
-leading ones are compared, in quarters. All but one quarter must recur together in one
-earlier line; the one that differs is a variable field. In a short line three quarters are
-a common phrase at most, so it has no variable field and must recur as a whole.
-
-A short line recurs by chance sooner than a long one, so what counts is the number of
-words repeated: length times occurrences after the first. The first document that has a
-line keeps it. A near-duplicate of one earlier document keeps the lines it has from there,
-so that near-duplicate removal finds the two alike and takes out the copy as a whole.
+"""Removal of lines and passages that recur across documents, found by their templates.
+
+Lines are cut into sentences. These go down a tree of fixed depth, as log lines do in
+template mining: by their number of words, then by their leading words, with digits masked.
+At a leaf the words after the leading ones are compared, in quarters. All but one quarter
+must recur together in one earlier sentence; the one that differs is a variable field. In a
+short sentence three quarters are a common phrase at most, so it has no variable field and
+must recur as a whole.
+
+A sentence that recurs may be chance. What goes is a run of such sentences that holds enough
+words, over the ends of lines too, or a whole line that recurs so often that its repeated
+words are as many: length times occurrences after the first. The first document that has a
+passage keeps it. A near-duplicate of one earlier document keeps what it has from there, so
+that near-duplicate removal finds the two alike and takes out the copy as a whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.llm.components import components
 from quayside.session import run_folder
 from quayside.sources.store import TableStore
 
@@ -24,13 +27,20 @@ PARTS = 4
 LEADING_WORDS = 2
 FIELD_WORDS = 8  # words after the leading ones from which on a quarter may differ
 SHINGLE_WORDS = 5
+# After the space that follows a full stop, or after a full-width one. The parts joined give the line again.
+SENTENCE_ENDS = r"(?<=[.!?][\x09-\x0D ])|(?<=[\u3002\uFF01\uFF1F])"
 _LAST = (1 << 63) - 1  # stands for a NULL doc_id
 
 
-def _leaf_keys(line: Column) -> Column:
-    """The number of words of a line and its keys, one for each quarter that may differ; the keys are NULL for lines under 3 words."""
+def _place(line: Column, sentence: Column) -> Column:
+    """One number for a sentence's place, in the order of the text."""
+    return F.shiftleft(line.cast("long"), 31) + sentence
+
+
+def _leaf_keys(sentence: Column) -> Column:
+    """The number of words of a sentence and its keys, one for each quarter that may differ; the keys are NULL under 3 words."""
     # Higher-order functions name a value once, so that it is not computed for each use.
-    split = F.split(F.trim(F.regexp_replace(F.regexp_replace(line, "[0-9]+", "0"), r"[\x09-\x0D ]+", " ")), " ")
+    split = F.split(F.trim(F.regexp_replace(F.regexp_replace(sentence, "[0-9]+", "0"), r"[\x09-\x0D ]+", " ")), " ")
 
     def keys(words: Column) -> Column:
         count = F.size(words)
@@ -43,77 +53,122 @@ def _leaf_keys(line: Column) -> Column:
     return F.transform(F.array(split), keys)[0]
 
 
-def line_keys(docs: DataFrame) -> DataFrame:
-    """One row per line of 3 words or more: ``doc_id``, ``doc_hash``, ``line``, ``words`` and ``keys``."""
-    lines = docs.select("doc_id", F.xxhash64("text").alias("doc_hash"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    # Stored before the filter, which would otherwise compute the keys a second time.
-    lines = lines.select("doc_id", "doc_hash", "line", _leaf_keys(F.col("content")).alias("leaf")).checkpoint()
-    return lines.select("doc_id", "doc_hash", "line", "leaf.words", "leaf.keys").where("keys is not null")
+def sentence_keys(docs: DataFrame) -> DataFrame:
+    """One row per sentence of 3 words or more: ``doc``, ``doc_hash``, ``place``, ``number``, ``of_line``, ``words`` and ``keys``.
+
+    ``number`` counts these sentences through the document, and ``of_line`` is how many its line has.
+    """
 
+    def of_line(line: Column, i: Column) -> Column:
+        leaves = F.transform(F.split(line, SENTENCE_ENDS), lambda sentence, j: F.struct(_place(i, j).alias("place"), _leaf_keys(sentence).alias("leaf")))
+        return F.filter(leaves, lambda x: x["leaf"]["keys"].isNotNull())
 
-def recurring_lines(docs: DataFrame, repeated_words: int = 50) -> DataFrame:
-    """Lines that repeat a template of an earlier document: ``doc``, ``doc_hash``, ``line``, ``words`` and ``source``.
+    leaves = F.transform(F.split("text", "\n"), of_line)
+    leaves = F.flatten(F.transform(leaves, lambda line: F.transform(line, lambda x: F.struct(x["place"].alias("place"), F.size(line).alias("of_line"), x["leaf"].alias("leaf")))))
+    rows = docs.select(F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), F.xxhash64("text").alias("doc_hash"), F.posexplode(leaves).alias("number", "at"))
+    return rows.select("doc", "doc_hash", "at.place", "number", "at.of_line", "at.leaf.words", "at.leaf.keys")
 
-    A key of a line recurs if it is in two documents at least and its line's length times
-    its further occurrences reaches ``repeated_words``. Documents are in order of
-    ``doc_id``, NULL last; ``source`` is the first one that has the line.
+
+def recurring_sentences(sentences: DataFrame, repeated_words: int) -> DataFrame:
+    """Sentences that repeat a template of an earlier document, with their ``source``, the first one that has it.
+
+    ``often`` says that the sentence's length times its further occurrences reaches
+    ``repeated_words``. Documents are in order of ``doc_id``, NULL last.
     """
-    lines = line_keys(docs)
-    parts = lines.select(F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), "doc_hash", "line", "words", F.explode("keys").alias("key"))
-    counted = parts.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("n"), F.max("words").alias("_words"))
-    templates = counted.where((F.col("first") < F.col("last")) & ((F.col("n") - 1) * F.col("_words") >= repeated_words)).select("key", "first")
-    repeats = parts.join(templates, "key").where("doc > first")
-    return repeats.groupBy("doc", "doc_hash", "line").agg(F.max("words").alias("words"), F.min("first").alias("source"))
+    places = [c for c in sentences.columns if c != "keys"]
+    counted = sentences.select("doc", "words", F.explode("keys").alias("key")).groupBy("key").agg(
+        F.min("doc").alias("source"), F.max("doc").alias("last"), F.count("*").alias("n"), F.max("words").alias("_words")
+    )
+    templates = counted.where("source < last").select("key", "source", ((F.col("n") - 1) * F.col("_words") >= repeated_words).alias("often"))
+    repeats = sentences.select(*places, F.explode("keys").alias("key")).join(templates, "key").where("doc > source")
+    return repeats.groupBy(places).agg(F.min("source").alias("source"), F.max("often").alias("often"))
+
+
+def passages(found: DataFrame, repeated_words: int) -> DataFrame:
+    """``doc``, ``doc_hash`` and ``cuts``, the first and last places of what is to go from each document."""
+    # A window holds one document's sentences at most.
+    document, line = ["doc", "doc_hash"], F.shiftright("place", 31)
+    found = found.withColumn("run", F.col("number") - F.row_number().over(Window.partitionBy(document).orderBy("number")))
+    long_run = F.sum("words").over(Window.partitionBy(*document, "run")) >= repeated_words
+    whole_line = F.count_if("often").over(Window.partitionBy(*document, line)) == F.col("of_line")
+    entire = F.count("*").over(Window.partitionBy(*document, "run", line)) == F.col("of_line")
+    # Sentences of one or two words go with a run around them, or with their line.
+    first, last = F.when(entire, _place(line, F.lit(0))).otherwise(F.col("place")), F.when(entire, _place(line + 1, F.lit(-1))).otherwise(F.col("place"))
+    cuts = found.select(*document, F.when(long_run, F.col("run")).when(whole_line, -2 - line).alias("cut"), first.alias("first"), last.alias("last"))
+    cuts = cuts.where("cut is not null").groupBy(*document, "cut").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return cuts.groupBy(document).agg(F.collect_list(F.struct("first", "last")).alias("cuts"))
 
 
 def _shingles(text: Column) -> Column:
-    """Hashes of the distinct runs of five words, A to Z in lower case."""
+    """Hashes of the distinct runs of five words, A to Z in lower case; 32 bits are enough to compare two texts."""
     lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     split = F.split(F.trim(F.regexp_replace(lower, r"[\x09-\x0D ]+", " ")), " ")
 
     def runs(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
-        return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, SHINGLE_WORDS))))
+        return F.array_distinct(F.transform(starts, lambda i: F.hash(F.slice(words, i, SHINGLE_WORDS))))
 
     return F.transform(F.array(split), runs)[0]
 
 
-def copies(docs: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
-    """Documents that are near-duplicates of the one they share most words with: ``doc``, ``doc_hash`` and ``source``."""
+def nearest_sources(found: DataFrame) -> DataFrame:
+    """For each document the ``sources`` that it may be a copy of.
+
+    These are the one it shares most words with and the latest one it shares a sentence
+    with, which is the link before it in a chain of changed copies.
+    """
     shared = found.groupBy("doc", "doc_hash", "source").agg(F.sum("words").alias("words"))
-    pairs = shared.groupBy("doc", "doc_hash").agg(F.max_by("source", F.struct("words", -F.col("source"))).alias("source"))
+    nearest = F.array_distinct(F.array(F.max_by("source", F.struct("words", -F.col("source"))), F.max("source")))
+    return shared.groupBy("doc", "doc_hash").agg(nearest.alias("sources"))
+
+
+def copies(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """Near-duplicates of one of their ``sources``: ``doc``, ``doc_hash`` and ``source``."""
     texts = docs.select(F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), F.xxhash64("text").alias("doc_hash"), "text")
-    own = texts.join(pairs, ["doc", "doc_hash"]).select("doc", "doc_hash", "source", _shingles(F.col("text")).alias("own"))
-    sources = texts.join(pairs.select(F.col("source").alias("doc")).distinct(), "doc").select(F.col("doc").alias("source"), _shingles(F.col("text")).alias("other"))
+    own = texts.join(pairs, ["doc", "doc_hash"]).select("doc", "doc_hash", "sources", _shingles(F.col("text")).alias("own"))
+    wanted = pairs.select(F.explode("sources").alias("doc")).distinct()
+    sources = texts.join(wanted, "doc").select(F.col("doc").alias("source"), _shingles(F.col("text")).alias("other"))
     both = F.size(F.array_intersect("own", "other"))
     alike = both >= similarity * (F.size("own") + F.size("other") - both)
-    return own.join(sources, "source").where(alike).select("doc", "doc_hash", "source").distinct()
+    return own.withColumn("source", F.explode("sources")).join(sources, "source").where(alike).select("doc", "doc_hash", "source").distinct()
 
 
 def without_recurring_lines(docs: DataFrame, repeated_words: int = 50, similarity: float = 0.8) -> DataFrame:
-    """``docs`` plus ``dropped`` (numbers of the lines taken out of ``text``, in order) and ``whole_copy``.
+    """``docs`` without recurring passages in ``text``, plus ``dropped`` and ``whole_copy``.
 
-    ``whole_copy`` is true for a document whose word shingles have a Jaccard similarity of
-    ``similarity`` or more with those of one earlier document. It keeps the lines that come
-    from there. Rows never go, even if no line is left. NULL and empty texts stay as they
-    are. Rows equal in id and text are treated alike.
+    ``dropped`` has the numbers of the lines of which nothing is left, in order. Other lines
+    may have lost sentences. ``whole_copy`` is true for a document whose word shingles have a
+    Jaccard similarity of ``similarity`` or more with those of one earlier document. It keeps
+    what comes from there. Rows never go, even if no line is left. NULL and empty texts stay
+    as they are. Rows equal in id and text are treated alike.
     """
     store = TableStore(docs.sparkSession, run_folder(docs.sparkSession, "recurring-lines"))
     # Stored tables have a known size, so that a small one is broadcast and no text is shuffled.
-    found = store.write("found", recurring_lines(docs, repeated_words))
-    copied = store.write("copies", copies(docs, found, similarity)).withColumnRenamed("source", "copy_of")
-    found = found.join(copied, ["doc", "doc_hash"], "left")
-    by_document = found.groupBy(F.col("doc").alias("_doc"), F.col("doc_hash").alias("_hash")).agg(
-        F.sort_array(F.collect_set(F.when(~F.col("source").eqNullSafe(F.col("copy_of")), F.col("line")))).alias("_dropped"), F.max("copy_of").isNotNull().alias("_copy")
-    )
-    by_document = store.write("documents", by_document)
+    sentences = store.write("sentences", sentence_keys(docs))
+    found = store.write("found", recurring_sentences(sentences, repeated_words))
+    pairs = store.write("pairs", nearest_sources(found))
+    copied = store.write("copies", copies(docs, pairs, similarity))
+    # Near-duplicate removal leaves one document of each group, so what comes from the own group stays.
+    groups = store.write("groups", components(copied.select(F.col("doc").alias("a"), F.col("source").alias("b"))))
+    of_copy = copied.select("doc", "doc_hash").distinct().join(groups.select(F.col("id").alias("doc"), "component"), "doc")
+    of_source = groups.select(F.col("id").alias("source"), F.col("component").alias("source_component"))
+    others = found.join(of_copy, ["doc", "doc_hash"], "left").join(of_source, "source", "left").where("component is null or not component <=> source_component")
+    by_document = passages(others, repeated_words).join(of_copy.select("doc", "doc_hash", F.lit(True).alias("_copy")), ["doc", "doc_hash"], "full")
+    by_document = store.write("documents", by_document.withColumnsRenamed({"doc": "_doc", "doc_hash": "_hash", "cuts": "_cuts"}))
     rows = docs.select(F.struct("*").alias("row"), F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), "text", F.xxhash64("text").alias("hash"))
     rows = rows.join(by_document, (F.col("doc") == F.col("_doc")) & (F.col("hash") == F.col("_hash")), "left")
-    rows = rows.withColumn("whole_copy", F.coalesce("_copy", F.lit(False))).withColumn("dropped", F.coalesce("_dropped", F.array().cast("array<int>")))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("dropped", i)), "\n")
-    text = F.when(F.size("dropped") > 0, kept).otherwise(F.col("text"))
+
+    def left(line: Column, i: Column) -> Column:
+        inside = lambda j: F.exists("_cuts", lambda c: _place(i, j).between(c["first"], c["last"]))
+        return F.filter(F.split(line, SENTENCE_ENDS), lambda _, j: ~inside(j))
+
+    # The sentences left of each line; stays NULL for a text without cuts.
+    rows = rows.withColumn("_left", F.when(F.col("_cuts").isNotNull(), F.transform(F.split("text", "\n"), left)))
+    numbered = F.transform("_left", lambda line, i: F.when(F.size(line) == 0, i))
+    dropped = F.coalesce(F.filter(numbered, lambda i: i.isNotNull()), F.array().cast("array<int>"))
+    text = F.array_join(F.transform(F.filter("_left", lambda line: F.size(line) > 0), lambda line: F.array_join(line, "")), "\n")
     others = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("text", "dropped", "whole_copy")]
-    return rows.select(*others, text.alias("text"), "dropped", "whole_copy")
+    return rows.select(*others, F.coalesce(text, "text").alias("text"), dropped.alias("dropped"), F.coalesce("_copy", F.lit(False)).alias("whole_copy"))
 
 
 def line_report(docs: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quayside.llm import components, embedding_join, jaccard_join, language_model, line_templates, mixing, packing, quality, secret_scan, sharding, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -138,6 +139,18 @@ def test_only_near_duplicates_of_one_document_keep_its_lines(spark):
     assert {i: (r.dropped, r.whole_copy) for i, r in found.items()} == {0: ([], False), 1: ([], False), 2: ([0, 1], False), 3: ([], True), 4: ([0], False)}
 
 
+def test_passages_over_several_lines_and_inside_lines_go(spark):
+    draw = random.Random(9)
+    own = [" ".join(f"{draw.choice('abcdefgh')}{draw.randrange(10**6):06x}".translate(str.maketrans("0123456789", "ghijklmnop")) for _ in range(12)) + "." for _ in range(40)]
+    passage = own[:5]
+    texts = [" ".join(own[:12]), "\n".join([own[12], *passage, own[13]]), " ".join([own[14], *passage[:2], "Yes.", *passage[2:], own[15]]), " ".join([own[16], *passage[:3], own[17]])]
+    found = {r.doc_id: r for r in line_templates.line_report(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
+    assert [found[i].text for i in range(4)] == [texts[0], f"{own[12]}\n{own[13]}", f"{own[14]} {own[15]}", texts[3]]
+    assert [found[i].dropped for i in range(4)] == [[], [1, 2, 3, 4, 5], [], []]
+    rows = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    assert all(r.n_chars == len(r.text) for r in corpus_pipeline.drop_recurring_lines(spark, rows, "").collect())
+
+
 def test_language_model(docs, empty):
     texts = [(i, [*WORD.findall((t or "").translate({c: c + 32 for c in range(65, 91)})), None]) for i, t in pairs(docs)]
     counts = collections.Counter(w for i, ws in texts if zlib.crc32(str("" if i is None else i).encode()) % 10 for w in ws)
