@@ -24,6 +24,7 @@ from quayside.llm.words import chunks, span_hashes, words
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "il", "|": "il", "+": "t"}
 _SIGNS = "0-9@$!|+"
 SWAPPED = re.compile(rf"(?<![\w@$!|+])[A-Za-z]*[{_SIGNS}]+[A-Za-z][\w@$!|+]*")
+SWAPPED_END = re.compile(rf"(?<![\w@$!|+])[A-Za-z]+[{_SIGNS}]+(?![\w@$!|+])")
 SPACED = re.compile(rf"(?<!\w)(?:[A-Za-z{_SIGNS}][ .*_-]){{3,}}[A-Za-z{_SIGNS}](?!\w)")
 REPEATED = re.compile(r"(?<!\w)[A-Za-z]*?([A-Za-z])\1\1[A-Za-z]*")
 PREFIX_BYTES = 4
@@ -56,11 +57,11 @@ def letter_model(docs: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(axis=1, keepdims=True))
 
 
-def restored(observed: str, model: np.ndarray) -> str:
+def restored(observed: str, model: np.ndarray, shrink: bool = True) -> str:
     """The likeliest word behind a disguised string.
 
-    Every character becomes a letter it may stand for. A character equal to the one
-    before it may also repeat that letter, at no cost, so that long runs shrink.
+    Every character becomes a letter it may stand for. With ``shrink``, a character equal to
+    the one before it may also repeat that letter, at no cost, so that long runs shrink.
     """
     shown = [c for c in observed.lower() if c not in " .*_-"]
     best: dict[str, tuple[float, str]] = {" ": (0.0, "")}
@@ -70,7 +71,7 @@ def restored(observed: str, model: np.ndarray) -> str:
         came: dict[str, tuple[str, bool]] = {}
         for letter in STANDS_FOR.get(c, c):
             options = [(cost + model[ord(last) & 255, ord(letter) & 255], last, True) for last, (cost, _) in best.items()]
-            if i and shown[i - 1] == c and letter in best:
+            if shrink and i and shown[i - 1] == c and letter in best:
                 options.append((best[letter][0], letter, False))
             cost, last, new = max(options)
             following[letter], came[letter] = (cost, last), (last, new)
@@ -86,14 +87,30 @@ def restored(observed: str, model: np.ndarray) -> str:
     return "".join(reversed(letters))
 
 
+def likelihood(word: str, model: np.ndarray) -> float:
+    """Log-probability of a word between spaces."""
+    data = np.frombuffer(f" {word.lower()} ".encode(), np.uint8)
+    return float(model[data[:-1], data[1:]].sum())
+
+
 def restored_words(text: str, model: np.ndarray) -> str:
-    return " ".join(restored(m[0], model) for pattern in (SWAPPED, SPACED, REPEATED) for m in pattern.finditer(text))
+    """All words behind disguised strings.
+
+    Signs at the end of a word may be just what they are, as in "room5" or "word!"; it is
+    restored if that reading is the likelier one. Its double signs may be double letters.
+    """
+    found = [restored(m[0], model) for pattern in (SWAPPED, SPACED, REPEATED) for m in pattern.finditer(text)]
+    for m in SWAPPED_END.finditer(text):
+        full = restored(m[0], model, shrink=False)
+        if likelihood(full, model) > likelihood(m[0], model):
+            found += {full, restored(m[0], model)}
+    return " ".join(found)
 
 
 def _disguised(data: np.ndarray, found) -> np.ndarray:
-    """Texts that may hold a disguised word: a sign before a letter, a letter three times, or four single characters in a row."""
+    """Texts that may hold a disguised word: a sign beside a letter, a letter three times, or four single characters in a row."""
     letter, sign = _LETTER[data], _SIGN[data]
-    places = np.flatnonzero(sign[:-1] & letter[1:])
+    places = np.flatnonzero((sign[:-1] & letter[1:]) | (letter[:-1] & sign[1:]))
     runs = np.flatnonzero(letter[2:] & (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2]))
     single = (found.end - found.start) == 1
     four = np.flatnonzero(single[3:] & single[2:-1] & single[1:-2] & single[:-3]) if len(single) > 3 else np.zeros(0, int)

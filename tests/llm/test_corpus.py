@@ -181,6 +181,18 @@ def test_disguised_toxic_words_count(spark, empty):
     assert toxicity.document_toxicity(docs, labels.limit(0)).where("predicted = 1").count() == 0
 
 
+def test_words_disguised_at_their_end_are_restored():
+    text = "they kill and hate the ass on the hill, all pass the gate at room5 and room5 " * 20
+    counts = np.full((256, 256), 0.5)
+    data = np.frombuffer(text.encode(), np.uint8)
+    np.add.at(counts, (data[:-1], data[1:]), 1)
+    model = np.log(counts / counts.sum(axis=1, keepdims=True))
+    for shown, word in [("a55", "ass"), ("a$$", "ass"), ("ki11", "kill"), ("hat3", "hate")]:
+        assert word in toxicity.restored_words(f"the {shown}.", model).split()
+        assert toxicity.features([word], model)[0][0] in toxicity.features([f"the {shown} there"], model)[0]
+    assert toxicity.restored_words("the room5 there", model) == ""
+
+
 def test_mixture(docs, empty):
     found = mixing.mixture(docs).collect()
     targets = {(r.source_size, r.target) for r in found}
