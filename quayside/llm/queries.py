@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.llm import language_model as language_model_
 from quayside.llm import line_templates as line_templates_
-from quayside.llm import embedding_join, jaccard_join, mixing, secret_scan, sharding
+from quayside.llm import embedding_join, jaccard_join, mixing, secret_scan, sharding, source_divergence, token_files, whitening
 from quayside.llm import packing as packing_
 from quayside.llm import quality as quality_
 from quayside.llm import toxicity as toxicity_
+from quayside.session import run_folder
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -64,3 +68,20 @@ def embedding_duplicates(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicates among all documents."""
     return jaccard_join.linked(_table(spark, base, "documents"))
+
+
+def token_archive(spark: SparkSession, base: str) -> DataFrame:
+    """All documents as token ids in binary files, and what the files hold of each when read back."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    files = token_files.write_token_files(_table(spark, base, "documents"), run_folder(spark, "tokens"), tokenizer, end_id=2)
+    return token_files.read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def source_audit(spark: SparkSession, base: str) -> DataFrame:
+    """How far the sources of each language diverge, and the terms that set each apart."""
+    return source_divergence.divergence(_table(spark, base, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """All embeddings on their first 32 principal components, at unit variance."""
+    return whitening.whitened_components(_table(spark, base, "embeddings"))
