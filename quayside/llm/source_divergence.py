@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 DOCUMENTS_PER_TERM = 10
 TOP_TERMS = 10
 TERMS_IN_MEMORY = 500_000
+SOURCES_TO_BROADCAST = 100_000
 # Bytes of UTF-8 text as the term splitter sees them: A-Z in lower case, other ASCII but a-z as spaces.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
@@ -156,8 +157,10 @@ def divergence(docs: DataFrame, documents_per_term: int = DOCUMENTS_PER_TERM, to
     docs = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")))
     numbered = F.row_number().over(Window.partitionBy("lang").orderBy("source")).cast("long") - 1
     sources = docs.select("lang", "source").distinct().withColumn("number", numbered).checkpoint()
+    # Tables with an entry per source go to all tasks while they are small; beyond that, joins shuffle.
+    small = F.broadcast if sources.count() <= SOURCES_TO_BROADCAST else lambda table: table
 
-    counts = term_counts(docs).join(sources, ["lang", "source"]).repartition("lang", "term")
+    counts = term_counts(docs).join(small(sources), ["lang", "source"]).repartition("lang", "term")
     counts = counts.groupBy("lang", "term", "number").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     path = F.array_sort(F.collect_list(F.struct(F.col("number").alias("source"), "n")))
     terms = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"), path.alias("path"))
@@ -171,7 +174,7 @@ def divergence(docs: DataFrame, documents_per_term: int = DOCUMENTS_PER_TERM, to
     sizes = sources.join(sizes, ["lang", "number"], "left").join(langs, "lang", "left").na.fill(0, ["n", "v", "lang_n"])
     sizes = sizes.select("lang", "source", "number", "v", (F.col("n") + 2 * F.col("v")).alias("size"), (F.col("lang_n") + 2 * F.col("v")).alias("lang_size"))
     sizes = sizes.withColumn("zero", rate(F.lit(0), F.col("size"))).checkpoint()
-    by_lang = sizes.groupBy("lang", "lang_size").agg(F.array_sort(F.collect_list(F.struct("number", "size"))).alias("sizes"))
+    by_lang = small(sizes.groupBy("lang", "lang_size").agg(F.array_sort(F.collect_list(F.struct("number", "size"))).alias("sizes")))
 
     # Each item of a path with its rates. Sources are numbered from 0, so a number is a place in the list of sizes.
     def rates(i: Column) -> Column:
