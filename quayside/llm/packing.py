@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,6 +32,11 @@ CHARACTERS_PER_GROUP = 20_000_000
 END_ID = 0
 _PYTHON_ONLY_SPACES = re.compile("[\x1c-\x1f]")
 _SPACES = re.compile(r"[^\S\x1c-\x1f]+")
+_LATIN_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordIds:
@@ -43,34 +49,44 @@ class WordIds:
 
     def __init__(self, path: str, entries: int = 900_000):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker for each core
         self.tokenizer = Tokenizer.from_file(path)
         self.entries = entries
         self.known: dict[str, bytes] = {}
+        # The model sees UTF-8 bytes as characters of their own.
+        bytes_shown = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.shown = {c: bytes_shown.pre_tokenize_str(chr(c))[0][0] for c in range(192, 256)}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [[w for w in _SPACES.split(text) if w] if _PYTHON_ONLY_SPACES.search(text) else text.split() for text in texts]
+        self.learn(set().union(*split))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    def learn(self, words: set[str]) -> None:
+        """Make sure that ``known`` has all of these words."""
         if len(self.known) >= self.entries:
             self.known.clear()
-        new = set().union(*split).difference(self.known)
-        ends = {}
+        new = words.difference(self.known)
+        ends = {}  # words that end in signs, and their letters
         for word in new:
             letters = word.rstrip(punctuation)
             if letters != word and letters.lower().isalpha():
-                ends[word] = letters, word[len(letters) :]
-        parts = new.difference(ends).union(*ends.values()).difference(self.known)
-        plain = {part: part.lower() for part in parts if part.isascii() and part.isalpha()}
+                ends[word] = letters
+        signs = {word[len(letters) :] for word, letters in ends.items()}
+        parts = new.difference(ends).union(ends.values(), signs).difference(self.known)
+        plain = {part: part.lower() for part in parts if _LATIN_LETTERS(part)}
         for part in set(plain.values()).difference(self.known):
-            self.known[part] = np.array([token.id for token in self.tokenizer.model.tokenize(part)], "<u4").tobytes()
+            shown = part if part.isascii() else part.translate(self.shown)
+            self.known[part] = _as_bytes([token.id for token in self.tokenizer.model.tokenize(shown)])
         for part, lower in plain.items():
             self.known[part] = self.known[lower]
         others = list(parts.difference(plain))
         for part, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            self.known[part] = np.array(found.ids, "<u4").tobytes()
-        for word, (letters, signs) in ends.items():
-            self.known[word] = self.known[letters] + self.known[signs]
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            self.known[part] = _as_bytes(found.ids)
+        for word, letters in ends.items():
+            self.known[word] = self.known[letters] + self.known[word[len(letters) :]]
 
 
 @lru_cache(maxsize=2)

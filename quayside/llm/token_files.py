@@ -24,18 +24,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.packing import word_ids
-from quayside.llm.words import chunks
+from quayside.llm.packing import WordIds, word_ids
 
 MAGIC = b"QTOKENS1"
 BLOCK_BITS = 512
 IDS_PER_FILE = 32_000_000
 IDS_PER_READ = 2_000_000
+WORDS_PER_STEP = 500_000
 
 
 class TokenFileWriter:
@@ -135,6 +136,33 @@ class TokenFile:
         return pa.array(self._array("<i8", n, self.directory), mask=missing), self._array("<i8", n, self.directory + 8 * n)
 
 
+def token_runs(table: WordIds, texts: pa.Array, end: bytes) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """The tokens of ``texts``, ``end`` after each, in runs: which texts, their numbers of tokens, and all tokens.
+
+    The tokenizer never joins what white space parts, so each different word is looked up
+    once. A run has about half a million words, or one longer text.
+    """
+    split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    words = split.flatten().dictionary_encode()
+    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+    table.learn(set(distinct))
+    parts = [*map(table.known.__getitem__, distinct), end]
+    ids = np.frombuffer(b"".join(parts), "<u4")
+    length = np.array([len(part) // 4 for part in parts])
+    first = np.cumsum(length) - length
+    offsets = split.offsets.to_numpy() - split.offsets[0].as_py()
+    i = 0
+    while i < len(texts):
+        j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + WORDS_PER_STEP, "right")) - 1)
+        ends = offsets[i + 1 : j + 1] - offsets[i]
+        word = np.insert(words.indices[offsets[i] : offsets[j]].to_numpy(), ends, len(distinct))
+        n = length[word]
+        before = np.append(0, np.cumsum(n))
+        at = np.repeat(first[word] - before[:-1], n) + np.arange(before[-1])
+        yield slice(i, j), np.diff(before[ends + np.arange(1, j - i + 1)], prepend=0), ids[at]
+        i = j
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, ids_per_file: int = IDS_PER_FILE) -> DataFrame:
     """Tokenise all documents and write them in ascending order of ``doc_id``; returns the table of files.
 
@@ -161,10 +189,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
 
         for batch in batches:
             doc_ids = batch.column("doc_id").to_pylist()
-            texts = batch.column("text").to_pylist()
-            for some in chunks(texts):
-                encoded = [ids + end for ids in table.encode([text or "" for text in texts[some]])]
-                writer.add(doc_ids[some], np.array([len(ids) // 4 for ids in encoded]), np.frombuffer(b"".join(encoded), "<u4"))
+            for some, lengths, ids in token_runs(table, batch.column("text"), end):
+                writer.add(doc_ids[some], lengths, ids)
                 if writer.ends[-1] >= ids_per_file:
                     yield written()
                     number, writer = number + 1, TokenFileWriter()

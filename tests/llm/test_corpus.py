@@ -299,6 +299,6 @@ def test_packing_keeps_every_capacity():
 def test_words_split_like_the_tokenizer():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, table = Tokenizer.from_file(path), packing.WordIds(path)
-    texts = ["x y z\x1cq\x85w", "İI ſ ΑΣ Σ", "don't 's", "a​b﻿c", "\x00 a\x01b", "<|endoftext|> a", "ÉTÉ été 12,5", "İ|> Σ. ΑΣ!!", "a.'s a's' ½.", ""]
+    texts = ["x y z\x1cq\x85w", "İI ſ ΑΣ Σ", "don't 's", "a​b﻿c", "\x00 a\x01b", "<|endoftext|> a", "ÉTÉ été 12,5", "İ|> Σ. ΑΣ!!", "a.'s a's' ½.", "", " ".join(map(chr, range(160, 400))), "Straße, ÑANDÚ! naïve naïve ÿ Ÿ ªº"]
     for text, ids in zip(texts, table.encode(texts), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
