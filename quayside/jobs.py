@@ -7,7 +7,7 @@ folder in the session's shared checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quayside.functions import cleanse
 from quayside.operators import quality
 from quayside import schemas
-from quayside.plans import approx, campaigns, ingest, marts, pipeline, reports, shred
+from quayside.plans import approx, campaigns, contact_history, ingest, marts, pipeline, reports, shred, state_log
 from quayside.sources import jdbc
 from quayside.session import run_folder
 from quayside.sources.store import TableStore
@@ -318,6 +318,31 @@ def service_window_usage(spark: SparkSession, base: str) -> DataFrame:
     return reports.service_window_usage(_cur(spark, base, "messages"), _cur(spark, base, "support_conversations"))
 
 
+LOG_FIRST_DAY = date(2023, 12, 12)
+
+
+def agent_workload_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Per account, business day and agent: open conversations at the day's end, and the account's spread."""
+    return state_log.agent_workload_balance(_src(spark, base, "conversation_changes"), LOG_FIRST_DAY, REPORT_AS_OF.date())
+
+
+def inbox_backlog_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per inbox and business day: open conversations at the day's end and the longest wait for an agent."""
+    return state_log.inbox_backlog_daily(_src(spark, base, "conversation_changes"), LOG_FIRST_DAY, REPORT_AS_OF.date())
+
+
+def conversation_resolution_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per inbox and business month: conversations resolved and reopened, and the hours to a first resolution."""
+    return state_log.conversation_resolution_report(_src(spark, base, "conversation_changes"))
+
+
+def contact_lifetime_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per contact: first and last message, conversations, templates received and replies to campaigns."""
+    return contact_history.contact_lifetime_summary(
+        _cur(spark, base, "contacts"), _cur(spark, base, "support_conversations"), _cur(spark, base, "messages")
+    )
+
+
 def message_error_codes(spark: SparkSession, base: str) -> DataFrame:
     """The provider error of every message that has one, with code and type."""
     return reports.message_error_codes(_cur(spark, base, "messages"), _src(spark, base, "error_codes"))

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "accounts", "users", "account_users", "inboxes", "channel_whatsapp", "contacts", "campaigns",
-    "support_conversations", "messages", "attachments", "template_prices", "error_codes",
+    "support_conversations", "conversation_changes", "messages", "attachments", "template_prices", "error_codes",
 )
 
 
