@@ -71,6 +71,19 @@ def date_key_or_today(ts: Column, today: date) -> Column:
     return F.coalesce(date_id(F.to_date(ts)), F.lit(int(today.strftime("%Y%m%d"))))
 
 
+UNKNOWN_DATE_KEY = 10101010
+
+
+def date_key_or_unknown(ts: Column) -> Column:
+    """yyyyMMdd of the UTC date, or the fixed key for unknown dates when the time is NULL."""
+    return F.coalesce(date_id(F.to_date(ts)), F.lit(UNKNOWN_DATE_KEY))
+
+
+def from_minor_units(df: DataFrame, columns: Sequence[str], per_unit: int = 100_000) -> DataFrame:
+    """``columns`` that count fractions of a currency unit, turned into whole units with decimals; NULL stays."""
+    return df.withColumns({c: F.col(c).cast("double") / per_unit for c in columns})
+
+
 def sentinel_for(dtype: T.DataType) -> Column | None:
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return F.lit(SENTINELS["integer"]).cast(dtype)
@@ -106,3 +119,7 @@ CLEAN_TEXT_COLUMNS_SQL = (
     + " FROM (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST,"
     " etl_inserted DESC) AS _rn FROM contacts) WHERE _rn = 1)"
 )
+
+# Reference SQL (DuckDB dialect) of the campaigns' calendar keys, for tests.
+CAMPAIGN_DATE_KEYS_SQL = """SELECT id, CAST(strftime(created_at, '%Y%m%d') AS INTEGER) AS created_date_id,
+  coalesce(CAST(strftime(scheduled_at, '%Y%m%d') AS INTEGER), 10101010) AS scheduled_date_id FROM campaigns"""

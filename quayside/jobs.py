@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions import cleanse
+from quayside.functions.dates import month_id
 from quayside.operators import quality
 from quayside import schemas
 from quayside.plans import approx, campaigns, contact_history, ingest, marts, pipeline, reports, shred, state_log
 from quayside.sources import jdbc
 from quayside.session import run_folder
 from quayside.sources.store import TableStore
+from quayside.plans import warehouse
 from quayside.plans.warehouse import REPORT_AS_OF, Warehouse
 from quayside.plans import messages as messages_plan
 from quayside.sources.tables import CHANGE_EXTRACTS, read_current, read_source, table_path
@@ -116,6 +118,14 @@ def star_schema_refresh(spark: SparkSession, base: str) -> DataFrame:
     return Warehouse(spark, base).star_schema_refresh()
 
 
+DAILY_RUNS = [datetime(2024, 3, day, 16, 0, 0) for day in (29, 30, 31)]
+
+
+def star_schema_daily_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Refresh the star schema on three days in a row from its stored tables; report what it holds at the end."""
+    return warehouse.stored_changes(warehouse.daily_runs(spark, base, run_folder(spark, "daily"), DAILY_RUNS))
+
+
 # ---- marts --------------------------------------------------------------------
 def cube_account(spark: SparkSession, base: str) -> DataFrame:
     """The reporting day's account measures with the account name."""
@@ -150,8 +160,8 @@ def stg_dim_user(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mart_refresh(spark: SparkSession, base: str) -> DataFrame:
-    """Refresh the star schema, then rebuild the six marts from it; report row counts."""
-    wh = Warehouse(spark, base)
+    """Refresh the star schema with all messages, then rebuild the six marts from it; report row counts."""
+    wh = Warehouse(spark, base, message_lookback=None)
     wh.star_schema_refresh()
     return wh.mart_refresh()
 
@@ -376,6 +386,12 @@ def fill_sentinels(spark: SparkSession, base: str) -> DataFrame:
     return cleanse.fill_sentinels(_cur(spark, base, "messages"))
 
 
+def campaign_date_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Calendar keys of every campaign's creation and schedule days, with the fixed key for unknown dates."""
+    keys = {f"{c}_date_id": cleanse.date_key_or_unknown(F.col(f"{c}_at")) for c in ("created", "scheduled")}
+    return _src(spark, base, "campaigns").select("id", *[key.alias(name) for name, key in keys.items()])
+
+
 def drop_null_columns(spark: SparkSession, base: str) -> DataFrame:
     """Attachments without the columns that are NULL in every row."""
     return quality.drop_null_columns(_src(spark, base, "attachments"))
@@ -454,6 +470,19 @@ def ingest_resume_from_marks(spark: SparkSession, base: str) -> DataFrame:
     return runner.run_schedule(runs)
 
 
+def ingest_history_from_marks(spark: SparkSession, base: str) -> DataFrame:
+    """Scheduled history-mode ingest of the changing tables over three days with a stop; every stored version.
+
+    The first run of a day still reads from the older mark, so the day also holds the latest
+    version of whatever changed on the day before.
+    """
+    store = TableStore(spark, run_folder(spark, "bronze"))
+    specs = [ingest.IngestSpec(name, "incremental", only_latest=False) for name in CHANGE_EXTRACTS]
+    ingest.ScheduledIngest(spark, base, store, specs).run_schedule(ingest.schedule(RESUME_START, REPORT_AS_OF, pauses=[RESUME_STOP]))
+    parts = [store.read(n).select(F.lit(n).alias("table_name"), "id", "partition_value", "updated_at") for n in CHANGE_EXTRACTS]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def end_to_end_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Bronze ingest, star schema and marts with one reporting time; report row counts per layer."""
     return pipeline.end_to_end_refresh(spark, base, REPORT_AS_OF)
@@ -495,17 +524,23 @@ def _campaign_transactions(spark: SparkSession, base: str) -> tuple[Warehouse, D
     return wh, rows
 
 
+def _by_scheduled_month(store: TableStore, name: str, rows: DataFrame, sort_by: list[str]) -> DataFrame:
+    """Write a campaign table in one partition per month of scheduled_at, and return it read back."""
+    stored = rows.withColumn("scheduled_month", month_id(F.to_date("scheduled_at")))
+    return store.write(name, stored, partition_by=["scheduled_month"], sort_by=sort_by).select(rows.columns)
+
+
 def campaign_transaction(spark: SparkSession, base: str) -> DataFrame:
     """One row per campaign message with status, error, template and nearest contact reply."""
     wh, rows = _campaign_transactions(spark, base)
-    return wh.store.write("fct_campaign_transaction", rows, sort_by=["campaign_id", "message_id"])
+    return _by_scheduled_month(wh.store, "fct_campaign_transaction", rows, ["campaign_id", "message_id"])
 
 
 def campaign_agg(spark: SparkSession, base: str) -> DataFrame:
     """Per campaign and inbox: contacts targeted by outcome, replies and error codes."""
     wh, rows = _campaign_transactions(spark, base)
-    stored = wh.store.write("fct_campaign_transaction", rows, sort_by=["campaign_id", "message_id"])
-    return wh.store.write("fct_campaign_agg", campaigns.campaign_summary(stored), sort_by=["campaign_id"])
+    stored = _by_scheduled_month(wh.store, "fct_campaign_transaction", rows, ["campaign_id", "message_id"])
+    return _by_scheduled_month(wh.store, "fct_campaign_agg", campaigns.campaign_summary(stored), ["campaign_id"])
 
 
 SERVING_TABLE = "fct_active_users_daily_dwh"

@@ -29,7 +29,7 @@ def load_bronze(spark: SparkSession, base: str, store: TableStore, as_of: dateti
         first = src.agg(F.min(F.to_date("updated_at"))).first()[0]
         counts[name] = ingest.replay_schedule(store, f"{name}.parquet", src, as_of, False, first).count()
     for name in LOOKUPS:
-        store.write(f"{name}.parquet", read_source(spark, base, name))
+        counts[name] = store.write(f"{name}.parquet", read_source(spark, base, name)).count()
     return counts
 
 
@@ -42,7 +42,7 @@ def end_to_end_refresh(spark: SparkSession, base: str, as_of: datetime, root: st
     root = root or run_folder(spark, "refresh")
     bronze = TableStore(spark, f"{root}/bronze")
     counts = [("bronze", t, n) for t, n in load_bronze(spark, base, bronze, as_of).items()]
-    wh = Warehouse(spark, bronze.root, root=f"{root}/warehouse", as_of=as_of)
+    wh = Warehouse(spark, bronze.root, root=f"{root}/warehouse", as_of=as_of, message_lookback=None)
     counts += [("star_schema", r["table_name"], r["row_count"]) for r in wh.star_schema_refresh().collect()]
     counts += [("mart", r["table_name"], r["row_count"]) for r in wh.mart_refresh().collect()]
     return spark.createDataFrame(counts, "layer string, table_name string, row_count bigint")

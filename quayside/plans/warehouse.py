@@ -21,7 +21,7 @@ from quayside.plans import accounts, activity, dimensions, marts, messages, temp
 from quayside.session import run_folder
 from quayside.sources.seeds import read_csv_seed
 from quayside.sources.store import TableStore
-from quayside.sources.tables import read_current, read_source
+from quayside.sources.tables import CHANGE_EXTRACTS, read_source
 
 # Reporting time used when a caller gives none: the close of the loaded quarter.
 REPORT_AS_OF = datetime(2024, 3, 31, 16, 0, 0)
@@ -83,8 +83,17 @@ class Warehouse:
         as_of: datetime = REPORT_AS_OF,
         hours: int = BUSINESS_UTC_OFFSET_HOURS,
         materialize_current: bool = False,
+        message_lookback: int | None = messages.MESSAGE_LOOKBACK_DAYS,
+        known_only: bool = False,
     ):
+        """``message_lookback`` bounds the message fact, None taking all messages.
+
+        With ``known_only`` change extracts are read as they stood at ``as_of``, which
+        matters when a run of an earlier day is repeated.
+        """
         self.spark = spark
+        self.message_lookback = message_lookback
+        self.known_only = known_only
         self.materialize_current = materialize_current
         self._current: dict[str, DataFrame] = {}
         self._lock = threading.RLock()
@@ -97,7 +106,8 @@ class Warehouse:
 
     # ---- inputs -------------------------------------------------------------
     def source(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.base, name)
+        rows = read_source(self.spark, self.base, name)
+        return rows.filter(F.col("updated_at") <= ntz(self.as_of)) if self.known_only and name in CHANGE_EXTRACTS else rows
 
     def current(self, name: str) -> DataFrame:
         """Current versions of a change extract.
@@ -106,10 +116,10 @@ class Warehouse:
         written to the store, so builders that share an extract share one shuffle.
         """
         if not self.materialize_current:
-            return read_current(self.spark, self.base, name)
+            return latest_versions(self.source(name))
         with self._lock:
             if name not in self._current:
-                self._current[name] = self.store.write(f"_current_{name}", read_current(self.spark, self.base, name))
+                self._current[name] = self.store.write(f"_current_{name}", latest_versions(self.source(name)))
             return self._current[name]
 
     def stored(self, name: str) -> DataFrame:
@@ -213,13 +223,13 @@ class Warehouse:
             self.source("error_codes"),
         )
 
-    def build_fct_message(self, lookback_days: int | None = messages.MESSAGE_LOOKBACK_DAYS) -> DataFrame:
+    def build_fct_message(self) -> DataFrame:
         """Merge the lookback batch into the fact, rewriting only the months the batch touches.
 
         The batch is written once; the touched months (a handful of values) are read
         from it, and only those month partitions of the stored fact are read and replaced.
         """
-        batch = messages.message_month(self.message_rows(lookback_days))
+        batch = messages.message_month(self.message_rows(self.message_lookback))
         if not self.store.exists("fct_message"):
             out = self.store.replace_partitions("fct_message", batch, ["created_month"], sort_by=["id"])
             return schemas.conform(out, schemas.FCT_MESSAGE)
@@ -423,6 +433,47 @@ class Warehouse:
         return self.spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 
+def daily_runs(spark: SparkSession, base: str, root: str, as_ofs: list[datetime]) -> Warehouse:
+    """Refresh the star schema under ``root`` once for each time, every run merging into what the last one left.
+
+    Repeating the last run changes nothing. Returns the warehouse of the last run.
+    """
+    for as_of in as_ofs:
+        warehouse = Warehouse(spark, base, root=root, as_of=as_of, known_only=True)
+        warehouse.star_schema_refresh()
+    return warehouse
+
+
+def stored_changes(warehouse: Warehouse) -> DataFrame:
+    """Id, status and times of all rows in the three tables that merge change extracts."""
+    parts = []
+    for name in ("dim_contact", "fct_conversation", "fct_message"):
+        rows = schemas.conform(warehouse.store.read(name), schemas.TABLE_SCHEMAS[name])
+        status = F.col("status") if "status" in rows.columns else F.lit(None).cast("int").alias("status")
+        parts.append(rows.select(F.lit(name).alias("table_name"), "id", status, "created_at", "updated_at"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# Reference SQL (DuckDB dialect) of three daily runs: what each run saw, and what merging leaves.
+def _known(table: str, run: int) -> str:
+    return (f"SELECT {run} AS run, * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, "
+            f"etl_inserted DESC) AS _rn FROM {table} WHERE updated_at <= TIMESTAMP '2024-03-{28 + run} 16:00:00') WHERE _rn = 1")
+
+
+def _all_runs(table: str) -> str:
+    return " UNION ALL ".join(_known(table, run) for run in (1, 2, 3))
+
+
+DAILY_RUNS_SQL = f"""WITH k AS ({_known("contacts", 3)}), c AS ({_all_runs("support_conversations")}), m AS ({_all_runs("messages")}),
+s AS (SELECT *, lag(status) OVER (PARTITION BY id ORDER BY run) AS before, row_number() OVER (PARTITION BY id ORDER BY run) AS n,
+        first_value(created_at) OVER (PARTITION BY id ORDER BY run) AS first_created FROM c),
+t AS (SELECT m.*, first_value(m.created_at) OVER (PARTITION BY m.id ORDER BY m.run) AS first_created FROM m JOIN c
+      ON m.conversation_id = c.id AND m.run = c.run WHERE m.updated_at >= TIMESTAMP '2024-03-29 16:00:00' + to_days(m.run - 31))
+SELECT 'dim_contact' AS table_name, id, CAST(NULL AS INTEGER) AS status, created_at, updated_at FROM k
+UNION ALL SELECT 'fct_conversation', id, arg_max({{'s': status}}, run).s, max(first_created), arg_max(updated_at, run)
+FROM s WHERE n = 1 OR status IS DISTINCT FROM before GROUP BY id
+UNION ALL SELECT 'fct_message', id, arg_max({{'s': status}}, run).s, max(first_created), arg_max(updated_at, run) FROM t GROUP BY id"""
+
 # Reference SQL (DuckDB dialect) of the one-time setup's table counts, for tests.
 ONCE_TIME_SETUP_SQL = """SELECT 'dim_ws_error_code' AS table_name, count(*) AS row_count FROM error_codes
 UNION ALL SELECT 'dim_ws_template_price', count(*) FROM template_prices
@@ -485,7 +536,7 @@ def _refresh_counts_sql() -> tuple[str, str]:
         "cube_account": accounts.CUBE_ACCOUNT_SQL,
         "cube_active_users_today": activity.CUBE_ACTIVE_USERS_TODAY_SQL,
         "cube_active_users_cumulated": activity.CUBE_ACTIVE_USERS_CUMULATED_SQL,
-        "cube_ws_template_status": cube_ws_template_status_sql(messages.FCT_MESSAGE_SQL),
+        "cube_ws_template_status": cube_ws_template_status_sql(messages.ALL_MESSAGE_ROWS_SQL),
         "dim_account": dimensions.DIM_ACCOUNT_SQL,
         "dim_user": dimensions.DIM_USER_SQL,
     }
@@ -502,6 +553,6 @@ def _refresh_counts_sql() -> tuple[str, str]:
     return counts(star), counts(marts)
 
 
-# Reference SQL (DuckDB dialect) of the refreshes' table counts, for tests. The marts read the
-# star schema, whose message fact holds the 30-day lookback.
+# Reference SQL (DuckDB dialect) of the refreshes' table counts, for tests. The marts read a
+# star schema whose message fact holds all messages.
 STAR_SCHEMA_COUNTS_SQL, MART_COUNTS_SQL = _refresh_counts_sql()

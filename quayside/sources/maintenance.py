@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,48 +10,33 @@ from pyspark.sql import functions as F
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-def file_sizes(spark: SparkSession, path: str, partition_by: Sequence[str]) -> DataFrame:
-    """One row per data file of the table with its partition values and size (file metadata only)."""
-    df = spark.read.parquet(path)
-    return df.select(*partition_by, F.col("_metadata.file_path").alias("file_path"),
-                     F.col("_metadata.file_size").alias("file_size")).distinct()
+def file_sizes(spark: SparkSession, path: str) -> DataFrame:
+    """One row per data file of a table with its partition values and ``length``; no file is opened."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
+    return files.drop("content", "modificationTime")
 
 
 def compact_files(
     spark: SparkSession, src: str, dest: str, partition_by: Sequence[str], target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Write ``src`` to ``dest`` with each partition's small files merged into files of about ``target_bytes``.
+    """Merge the files of ``src`` below ``target_bytes`` into files of about that size under ``dest``.
 
-    Rows of files at or above the target keep a file of their own; rows of smaller
-    files are spread over ``ceil(small bytes / target)`` files per partition. The
-    partition layout and the multiset of rows are unchanged. ``src`` is never
-    modified; ``dest`` must be a new folder.
+    Files are chosen by their size before anything is read: larger ones stay where they are,
+    unread, and the returned table takes its rows from both places. Small files are dealt,
+    each as a whole, to ``ceil(small bytes / target)`` files per partition. The partition
+    layout and the multiset of rows are unchanged. ``src`` is never modified; ``dest`` must
+    be a new folder.
     """
-    sizes = file_sizes(spark, src, partition_by)
-    small_bytes = (
-        sizes.filter(F.col("file_size") < target_bytes)
-        .groupBy(*partition_by)
-        .agg(F.sum("file_size").alias("_small_bytes"))
-        .withColumn("_n_out", F.greatest(F.lit(1), F.ceil(F.col("_small_bytes") / F.lit(target_bytes))).cast("int"))
+    table = spark.read.parquet(src)
+    small = F.col("_metadata.file_size") < target_bytes
+    outputs = file_sizes(spark, src).filter(F.col("length") < target_bytes).groupBy(*partition_by).agg(
+        F.greatest(F.lit(1), F.ceil(F.sum("length") / target_bytes)).cast("int").alias("_outputs")
     )
-    rows = spark.read.parquet(src).withColumn("_file", F.col("_metadata.file_path")).withColumn(
-        "_size", F.col("_metadata.file_size")
-    )
-    rows = rows.join(F.broadcast(small_bytes.drop("_small_bytes")), list(partition_by), "left")
-    # Each small file goes whole into one of its partition's output files; a large
-    # file keeps an output file of its own.
-    out_file = F.when(F.col("_size") < target_bytes, F.pmod(F.xxhash64("_file"), F.col("_n_out"))).otherwise(
-        F.lit(-1) - F.pmod(F.xxhash64("_file"), F.lit(1 << 30))
-    )
-    rows = rows.withColumn("_out", out_file)
-    n_files = sizes.count()
-    estimate = max(1, math.ceil(n_files / 4))
-    data_cols = [c for c in spark.read.parquet(src).columns]
-    (
-        rows.repartition(estimate, *partition_by, "_out")
-        .select(*data_cols)
-        .write.mode("errorifexists")
-        .partitionBy(*partition_by)
-        .parquet(dest)
-    )
-    return spark.read.parquet(dest)
+    same_partition = [table[c].eqNullSafe(outputs[c]) for c in partition_by]
+    rows = table.withColumn("_file", F.col("_metadata.file_path")).filter(small).join(outputs, same_partition)
+    rows = rows.withColumn("_out", F.pmod(F.xxhash64("_file"), F.col("_outputs"))).select(*[table[c] for c in table.columns], "_out")
+    total = outputs.agg(F.sum("_outputs")).first()[0]
+    if not total:
+        return table
+    rows.repartition(total, *partition_by, "_out").drop("_out").write.mode("errorifexists").partitionBy(*partition_by).parquet(dest)
+    return spark.read.schema(table.schema).parquet(dest).unionByName(table.filter(~small))

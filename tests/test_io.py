@@ -16,6 +16,7 @@ from quayside.operators.schema import normalize_types
 from quayside.plans import approx
 from quayside.session import run_folder
 from quayside.sources import jdbc
+from quayside.functions import cleanse
 from quayside.sources.maintenance import compact_files
 from quayside.sources.store import TableStore
 from quayside.sources.tables import read_current, read_source
@@ -104,6 +105,23 @@ def test_compaction_keeps_rows_and_layout(spark, base):
     assert sorted(os.listdir(f"{root}/src".replace("file:", ""))) == sorted(os.listdir(f"{root}/dest".replace("file:", "")))
 
 
+def test_compaction_leaves_large_files_unread(spark):
+    root = run_folder(spark, "compact-large")
+    rows = spark.range(60_000).select("id", F.when(F.col("id") < 50_000, 1).otherwise(F.col("id") % 2).alias("month"))
+    rows.filter("id < 50000").coalesce(1).write.partitionBy("month").parquet(f"{root}/src")
+    rows.filter("id >= 50000").repartition(8).write.mode("append").partitionBy("month").parquet(f"{root}/src")
+    out = compact_files(spark, f"{root}/src", f"{root}/dest", ["month"], target_bytes=100_000)
+    files = {(r.month, r.file.rsplit("/month=", 1)[0].rsplit("/", 1)[1]): r.n for r in out.groupBy("month", F.input_file_name().alias("file")).agg(
+        F.count("*").alias("n")).collect()}
+    assert files == {(1, "src"): 50_000, (1, "dest"): 5_000, (0, "dest"): 5_000}
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_prices_in_minor_units_become_whole_units(spark):
+    prices = spark.createDataFrame([(1_234_567, 0), (None, 5)], "marketing long, utility long")
+    assert [tuple(r) for r in cleanse.from_minor_units(prices, ["marketing", "utility"]).collect()] == [(12.34567, 0.0), (None, 0.00005)]
+
+
 def test_normalize_types_round_trip(spark):
     # Made-up rows for the test.
     df = spark.createDataFrame(

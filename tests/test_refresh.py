@@ -53,7 +53,7 @@ def test_end_to_end_rerun_changes_nothing(spark):
     root = run_folder(spark, "e2e-test")
     as_of = datetime(2024, 3, 31, 16, 0)
     first = sorted(map(tuple, pipeline.end_to_end_refresh(spark, base, as_of, root).collect()))
-    assert {r[0] for r in first} == {"bronze", "star_schema", "mart"} and len(first) == 32
+    assert {r[0] for r in first} == {"bronze", "star_schema", "mart"} and len(first) == 34
     bronze = TableStore(spark, f"{root}/bronze")
     star = TableStore(spark, f"{root}/warehouse")
     before = {

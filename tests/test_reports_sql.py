@@ -32,6 +32,7 @@ CASES = {
     "agent_first_reply_sla": reports.AGENT_FIRST_REPLY_SLA_SQL,
     "service_window_usage": reports.SERVICE_WINDOW_USAGE_SQL,
     "clean_text_columns": cleanse.CLEAN_TEXT_COLUMNS_SQL,
+    "campaign_date_keys": cleanse.CAMPAIGN_DATE_KEYS_SQL,
     "drop_null_columns": quality.DROP_NULL_ATTACHMENT_COLUMNS_SQL,
 }
 
