@@ -29,10 +29,10 @@ SPACED = re.compile(rf"(?<!\w)(?:[A-Za-z{_SIGNS}][ .*_-]){{3,}}[A-Za-z{_SIGNS}](
 REPEATED = re.compile(r"(?<!\w)[A-Za-z]*?([A-Za-z])\1\1[A-Za-z]*")
 PREFIX_BYTES = 4
 ROWS_PER_LABEL = 15_000
-MOST_FEATURES = 2_048
 _LETTER, _SIGN = np.zeros(256, bool), np.zeros(256, bool)
 _LETTER[97:123] = True
 _SIGN[list(b"0123456789@$!|+")] = True
+_GAP = np.isin(np.arange(256), list(b" .*_-"))
 _PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?\"'()*$%&#"))
 
 
@@ -108,18 +108,18 @@ def restored_words(text: str, model: np.ndarray) -> str:
 
 
 def _disguised(data: np.ndarray, found) -> np.ndarray:
-    """Texts that may hold a disguised word: a sign beside a letter, a letter three times, or four single characters in a row."""
+    """Texts that may hold a disguised word, no fewer than the patterns match.
+
+    They have a sign beside a letter, a letter three times in a row, or four single
+    characters with a gap between each two.
+    """
     letter, sign = _LETTER[data], _SIGN[data]
-    places = np.flatnonzero((sign[:-1] & letter[1:]) | (letter[:-1] & sign[1:]))
+    beside = np.flatnonzero((sign[:-1] & letter[1:]) | (letter[:-1] & sign[1:]))
     runs = np.flatnonzero(letter[2:] & (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2]))
-    single = (found.end - found.start) == 1
-    four = np.flatnonzero(single[3:] & single[2:-1] & single[1:-2] & single[:-3]) if len(single) > 3 else np.zeros(0, int)
-    joined = np.flatnonzero(np.isin(data[1:-2], list(b".*_-")) & letter[:-3] & letter[2:-1] & np.isin(data[3:], list(b".*_-")))
-    breaks = np.flatnonzero(np.diff(found.first) >= 0)
-    of_word = lambda at: np.searchsorted(found.first, at, side="right") - 1
-    of_byte = lambda at: of_word(np.maximum(np.searchsorted(found.start, at, side="right") - 1, 0))
-    hit = np.unique(np.concatenate([of_byte(places), of_byte(runs), of_word(four), of_byte(joined)]))
-    return hit[(hit >= 0) & (hit < len(breaks))]
+    one, gap = letter | sign, _GAP[data]
+    spaced = np.flatnonzero(one[:-6] & gap[1:-5] & one[2:-4] & gap[3:-3] & one[4:-2] & gap[5:-1] & one[6:])
+    word = np.searchsorted(found.start, np.concatenate([beside, runs, spaced]), side="right") - 1
+    return np.unique(np.searchsorted(found.first, word, side="right") - 1)
 
 
 def _text_features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -192,14 +192,23 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, letters: np.ndarray, rows
     rate, clean_rate = F.col("t") / sizes["toxic"], (F.col("n") - F.col("t")) / (sizes["n"] - sizes["toxic"])
     # How far the feature's share among toxic texts lies above that among clean ones, in standard errors.
     gain = (rate - clean_rate) / F.sqrt((rate + 0.001) / sizes["toxic"] + (clean_rate + 0.001) / (sizes["n"] - sizes["toxic"]))
-    chosen = counted.where("t >= 2").withColumn("gain", gain).where("gain > 1.5").orderBy(F.desc("gain"), "feature").limit(MOST_FEATURES)
-    table = np.sort(chosen.select("feature").toPandas()["feature"].to_numpy(np.int64))
-    wanted = F.array_sort(F.array_intersect("features", F.array(*[F.lit(int(v)) for v in table]))) if len(table) else F.array().cast("array<long>")
-    # At most two times rows_per_label rows with at most MOST_FEATURES features each.
-    data = rows.select("toxic", wanted.alias("features")).toPandas()
-    row = np.repeat(np.arange(len(data)), data["features"].map(len).to_numpy(int))
-    column = np.searchsorted(table, np.concatenate([np.asarray(f, np.int64) for f in data["features"]])) if len(row) else np.zeros(0, int)
-    weights, bias = fitted(row, column, data["toxic"].to_numpy(float), len(table))
+    # At most as many features as rows. Written first: collected as it is, each partition would send that many.
+    chosen = counted.where("t >= 2").withColumn("gain", gain).where("gain > 1.5").orderBy(F.desc("gain"), "feature").limit(sizes["n"])
+    table = np.sort(np.array([r["feature"] for r in chosen.select("feature").checkpoint().collect()], np.int64))
+    shared = docs.sparkSession.sparkContext.broadcast(table)
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each batch as one row of bytes: labels, and the numbers of all features by row."""
+        for batch in batches:
+            each = [np.flatnonzero(np.isin(shared.value, np.asarray(f, np.int64), assume_unique=True)) for f in batch["features"]]
+            parts = batch["toxic"].to_numpy(np.uint8), np.array([len(f) for f in each], "<i4"), np.concatenate(each).astype("<i4")
+            yield pd.DataFrame([[part.tobytes() for part in parts]], columns=["toxic", "lengths", "columns"])
+
+    # At most two times rows_per_label rows, four bytes for each feature of one.
+    data = rows.mapInPandas(pack, "toxic binary, lengths binary, columns binary").collect()
+    toxic, lengths, column = (np.frombuffer(b"".join(bytes(r[i]) for r in data), kind) for i, kind in enumerate(("u1", "<i4", "<i4")))
+    row = np.repeat(np.arange(len(toxic)), lengths)
+    weights, bias = fitted(row, column.astype(np.intp), toxic.astype(float), len(table))
     return table, weights, bias - shift
 
 

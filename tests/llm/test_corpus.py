@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from quayside.llm import components, embedding_join, jaccard_join, language_model, line_templates, mixing, packing, quality, secret_scan, sharding, toxicity
+from quayside.llm import embedding_join, jaccard_join, language_model, line_templates, mixing, packing, quality, secret_scan, sharding, toxicity
+from quayside.llm.words import words
+from quayside.operators import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, score double, copies int"
@@ -193,6 +195,18 @@ def test_words_disguised_at_their_end_are_restored():
     assert toxicity.restored_words("the room5 there", model) == ""
 
 
+def test_every_disguise_reaches_the_decoder():
+    """Strings made up at random; a text that any pattern matches must not be passed over."""
+    draw = random.Random(12)
+    texts = ["k.1.l.l", "f*0*0*l", "1 d 1 0 t", "a55", "x", "", "k i.l-l"]
+    texts += ["".join(draw.choice("kilKL10@$ .*_-\n") for _ in range(draw.randint(1, 12))) for _ in range(4_000)]
+    found = words(texts)
+    seen = set(toxicity._disguised(found.data, found).tolist())
+    patterns = (toxicity.SWAPPED, toxicity.SWAPPED_END, toxicity.SPACED, toxicity.REPEATED)
+    matched = {i for i, t in enumerate(texts) if any(p.search(t) for p in patterns)}
+    assert matched <= seen and {0, 1, 2, 3, 6} <= matched and len(seen) < len(texts)
+
+
 def test_mixture(docs, empty):
     found = mixing.mixture(docs).collect()
     targets = {(r.source_size, r.target) for r in found}
