@@ -12,7 +12,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,6 +29,7 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
 # Character classes with the least entropy, in bits a character, of a window that counts as random.
 CLASSES = (
+    (re.compile(r"[A-Za-z]+"), 3.85),
     (re.compile(r"[0-9A-Fa-f]+"), 3.0),
     (re.compile(r"[A-Za-z0-9]+"), 3.75),
     (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.85),
@@ -65,7 +68,7 @@ def highest_entropy(text: str, width: int) -> float:
 
 
 def is_random(candidate: str, width: int, allowed: list[re.Pattern]) -> bool:
-    if not any(c.isdigit() for c in candidate) or not any(c.isalpha() for c in candidate):
+    if not any(c.isalpha() for c in candidate):  # numbers and rulers
         return False
     limit = next(bits for pattern, bits in CLASSES if pattern.fullmatch(candidate))
     return highest_entropy(candidate, width) >= limit and not any(p.fullmatch(candidate) for p in allowed)
@@ -83,9 +86,12 @@ def secret_spans(text: str, width: int = 20, allowed: list[re.Pattern] | None =
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = sorted(found)
+    found.sort()
+    starts = [start for start, _, _ in found]
+    ends = [*accumulate((end for _, _, end in found), max)]  # the furthest end of a span and all before it
     for m in CANDIDATE.finditer(text):
-        if is_random(m[0], width, allowed or []) and not any(s < m.end() and m.start() < e for s, _, e in known):
+        before = bisect_left(starts, m.end())
+        if (not before or ends[before - 1] <= m.start()) and is_random(m[0], width, allowed or []):
             found.append((m.start(), 3, m.end()))
     return sorted(found)
 

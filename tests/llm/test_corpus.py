@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -85,6 +86,33 @@ def test_secrets(spark, empty):
     assert secret_scan.find_secrets(empty).count() == 0
 
 
+def test_random_letters_count_and_names_do_not():
+    allowed = [re.compile(p) for p in secret_scan.ALLOWED]
+    draw = random.Random(7)  # keys made up for the test
+    keys = ["".join(draw.choice("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ") for _ in range(32)) for _ in range(200)]
+    assert sum(len(secret_scan.secret_spans(f"use {k} here", allowed=allowed)) for k in keys) > 190
+    for name in ("getCurrentUserAccountStateFromSession", "internationalisation_of_names", "=" * 40, "0123 " * 9):
+        assert secret_scan.secret_spans(name, allowed=allowed) == []
+
+
+def test_spans_do_not_overlap_known_ones():
+    """Against each known span in turn, on texts made up here."""
+    draw = random.Random(2)
+    for _ in range(300):
+        text = "".join(draw.choice(["token=", "0af3" * 6, "Zx9Kq2Lm7Vt4Rb8Wn3Yc6", " ", "/", "AKIA" + "Q7" * 9, "Hs"]) for _ in range(8))
+        found = secret_scan.secret_spans(text)
+        known = [(s, e) for s, k, e in found if k < 3]
+        random_ones = [(m.start(), m.end()) for m in secret_scan.CANDIDATE.finditer(text) if secret_scan.is_random(m[0], 20, [])]
+        assert [(s, e) for s, k, e in found if k == 3] == [(s, e) for s, e in random_ones if not any(a < e and s < b for a, b in known)]
+
+
+def test_many_hashes_in_one_text_take_linear_time():
+    text = " ".join(hashlib.sha256(str(i).encode()).hexdigest() for i in range(100_000))
+    began = time.process_time()
+    assert len(secret_scan.secret_spans(text)) == 100_000
+    assert time.process_time() - began < 20
+
+
 def test_sliding_entropy_equals_direct_entropy():
     draw = random.Random(1)
     for _ in range(50):
