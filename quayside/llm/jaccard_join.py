@@ -24,8 +24,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.components import components
+from quayside.llm.numbering import map_exactly
 from quayside.llm.words import Words, chunks, mixed, words
+from quayside.operators.components import components
 from quayside.session import run_folder
 from quayside.sources.store import TableStore
 
@@ -80,9 +81,9 @@ def document_sets(docs: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"doc_id": batch["doc_id"].array[part], "n": size, "print": prints.view(np.int64), "common": pd.array([None] * len(size), "Int64")})
                 common, count = np.unique(shingle, return_counts=True)
                 often = count >= max(8, COMMON_SHARE * len(size))
-                yield pd.DataFrame({"doc_id": pd.array([None] * int(often.sum()), "Int64"), "n": count[often], "print": 0, "common": pd.array(common[often].view(np.int64), "Int64")})
+                yield pd.DataFrame({"doc_id": [None] * int(often.sum()), "n": count[often], "print": 0, "common": pd.array(common[often].view(np.int64), "Int64")})
 
-    return docs.select("doc_id", "text").mapInPandas(describe, "doc_id long, n long, print long, common long")
+    return map_exactly(docs.select("doc_id", "text"), describe, "doc_id long, n long, print long, common long")
 
 
 def shared_keys(docs: DataFrame, blocks: int, common: np.ndarray, similarity: float) -> DataFrame:
@@ -159,7 +160,7 @@ def shared_keys(docs: DataFrame, blocks: int, common: np.ndarray, similarity: fl
         print_, first = np.unique(prints, return_index=True)
         begin, end = np.searchsorted(holder, print_), np.searchsorted(holder, print_, side="right")
         enough = np.flatnonzero(end - begin >= np.ceil(similarity * sizes[first] - 1e-9))
-        return pd.DataFrame({"print": print_[enough], "n": sizes[first[enough]], "keys": [keys[begin[i] : end[i]] for i in enough]})
+        return pd.DataFrame({"print": print_[enough], "n": sizes[first[enough]], "keys": pd.Series([keys[begin[i] : end[i]] for i in enough], dtype=object)})
 
     binaries = "prints binary, sizes binary, counts binary"
     dealt = docs.select("text").mapInPandas(deal, f"block long, {binaries}, low binary")

@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.numbering import map_exactly
 from quayside.llm.words import Words, chunks, mixed, words
 
 CLASSES = 32
@@ -146,7 +147,12 @@ def scored(docs: DataFrame, training: DataFrame, smoothing: float = 0.1) -> Data
     class_norm = np.array([math.log10(classes[c]["n"] + smoothing * (classes[c]["v"] + 1)) if c in classes else math.log10(smoothing) for c in range(CLASSES)])
     weights = trained(training)
 
-    common = counts.orderBy(F.desc("n"), "token").limit(COMMON_WORDS).select("token", "n").toPandas().sort_values("token")
+    # Tokens by the size of their counts: the steps from the top that hold no more than COMMON_WORDS.
+    step = F.floor(F.log2("n") * 6)
+    sizes = sorted(((r["step"], r["count"]) for r in counts.groupBy(step.alias("step")).count().collect()), reverse=True)
+    held = np.cumsum([size for _, size in sizes])
+    least = next((at for (at, _), n in zip(reversed(sizes), held[::-1]) if n <= COMMON_WORDS), None)
+    common = counts.where(step >= least if least is not None else F.lit(False)).select("token", "n").toPandas().sort_values("token")
     table = spark.sparkContext.broadcast((common["token"].to_numpy(np.int64), common["n"].to_numpy(np.int64), weights))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -183,7 +189,7 @@ def scored(docs: DataFrame, training: DataFrame, smoothing: float = 0.1) -> Data
 
     # A number for each row keeps rows with the same doc_id apart; stored, so that it stays the same.
     schema = "row long, doc_id long, n_tokens long, n_common long, single double, model double, rare array<long>"
-    partial = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInPandas(score, schema).checkpoint()
+    partial = map_exactly(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), score, schema).checkpoint()
     looked_up = partial.select("row", F.explode("rare").alias("token")).join(counts.select("token", "n"), "token")
     rare = looked_up.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + smoothing) - math.log10(smoothing)).alias("gain"))
     whole = partial.drop("rare").withColumn("unseen", (F.col("n_tokens") - F.col("n_common")) * math.log10(smoothing)).join(rare, "row", "left")

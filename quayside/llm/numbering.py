@@ -7,8 +7,9 @@ per bucket, is summed in order; rows are numbered inside their own bucket.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,6 +45,33 @@ def numbered(
     return placed.drop("_order", "_bucket", "_first")
 
 
+def map_exactly(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``rows.mapInPandas``, with ``doc_id`` passed as text.
+
+    pandas holds whole numbers as floating point once a NULL is among them, and large ids
+    would come back changed.
+    """
+
+    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for found in function(batches):
+            yield found.assign(doc_id=found["doc_id"].astype(object))
+
+    found = rows.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(apply, schema.replace("doc_id long", "doc_id string"))
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
+
+
+def lowest(rows: DataFrame, order: Column, count: int) -> DataFrame:
+    """The ``count`` rows of ``rows`` that are lowest by ``order``, a 64-bit hash.
+
+    A bound on the hash leaves hardly more than these before they are sorted. Without it,
+    every partition would send as many rows as are wanted in all.
+    """
+    share = (1.2 * count + 100) / max(rows.count(), 1)
+    if share < 0.5:
+        rows = rows.where(order <= int(2**64 * share) - 2**63)
+    return rows.orderBy(order).limit(count)
+
+
 def words_in(text: Column) -> Column:
     """Number of runs of characters other than space and tab to carriage return; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")

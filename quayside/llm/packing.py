@@ -167,11 +167,13 @@ def packed(
     def place(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
         pieces = pieces.sort_values(["length", "doc_id", "piece", "ids_crc32"], ascending=[False, True, True, True])
         bins, offsets = best_fit(pieces["length"].to_numpy(), capacities, weights)
-        return pieces.drop(columns="_group").assign(sequence_id=(int(key[0]) << 32) + bins, offset=offsets)
+        return pieces.drop(columns="_group").assign(doc_id=pieces["doc_id"].astype(object), sequence_id=(int(key[0]) << 32) + bins, offset=offsets)
 
     columns = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
-    pieces = docs.select("doc_id", "text").mapInPandas(cut, schema)
+    schema = "doc_id string, piece int, start long, length long, ids_crc32 long, ids binary"
+    # Ids pass as text: pandas would turn whole numbers beside a NULL into floating point.
+    pieces = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(cut, schema)
     pieces = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
     placed = pieces.groupBy("_group").applyInPandas(place, f"{schema}, sequence_id long, offset long")
+    placed = placed.withColumn("doc_id", F.col("doc_id").cast("long"))
     return placed if with_ids else placed.drop("ids")

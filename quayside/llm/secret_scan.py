@@ -19,6 +19,8 @@ from itertools import accumulate
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from quayside.llm.numbering import map_exactly
+
 KINDS = ("assign", "access", "hex", "entropy")
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -122,4 +124,4 @@ def find_secrets(docs: DataFrame, width: int = 20, allowed: tuple[str, ...] = AL
             yield out
 
     schema = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_entropy long"
-    return docs.select("doc_id", "text").mapInPandas(scan, schema)
+    return map_exactly(docs.select("doc_id", "text"), scan, schema)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from quayside.llm import embedding_join, jaccard_join, language_model, line_templates, mixing, packing, quality, secret_scan, sharding, toxicity
+from quayside.llm import embedding_join, jaccard_join, language_model, line_templates, mixing, numbering, packing, quality, secret_scan, sharding, toxicity
 from quayside.llm.words import words
 from quayside.operators import components
 
@@ -305,6 +305,26 @@ def test_embedding_links_equal_brute_force(spark, monkeypatch, tile):
     assert {i: (r.n_links, r.component_id) for i, r in found.items()} == {i: (int(close[i].sum()) - 1, root[i]) for i in range(92)} | {i: (0, i) for i, _ in odd}
 
 
+def test_large_ids_stay_exact_beside_null(spark):
+    ids = [2**60 + 1, 2**60 + 3, None, 2**53 + 1]
+    docs = spark.createDataFrame([(i, f"some words of text number {n} that differ") for n, i in enumerate(ids)], "doc_id long, text string").coalesce(1)
+    labels = spark.createDataFrame([(2**60 + 1, 1)], "doc_id long, quality int")
+    results = [
+        secret_scan.find_secrets(docs), quality.judged(docs, labels), language_model.held_out_scores(docs), jaccard_join.linked(docs),
+        packing.packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")),
+    ]
+    for found in results:
+        assert found.schema["doc_id"].dataType.simpleString() == "bigint"
+        assert {r.doc_id for r in found.collect()} == set(ids)
+
+
+def test_lowest_rows_by_hash(spark):
+    rows = spark.range(20_000).withColumn("h", F.xxhash64("id"))
+    for count in (5, 1_000, 19_999, 30_000):
+        found = sorted(r.h for r in numbering.lowest(rows, F.col("h"), count).collect())
+        assert found == sorted(r.h for r in rows.collect())[:count]
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (90, 95)], "a long, b long")
     found = {r.id: r.component for r in components.components(edges).collect()}
