@@ -20,31 +20,32 @@ def campaign_transactions(
     templates: DataFrame,
     error_codes: DataFrame,
 ) -> DataFrame:
-    """Every message naming a campaign, with status, known error code, template and the nearest contact reply.
+    """Every message of a known campaign, with status, known error code, template and the nearest contact reply.
 
     The nearest reply is the first incoming message of the same conversation created
-    after the campaign message, found with a two-phase as-of lookup (see
+    later than the campaign message, found with a two-phase as-of lookup (see
     :func:`quayside.operators.joins.first_event_after`), never a pairwise join.
     """
     conv = conversations.select(F.col("id").alias("_conv_id"), "contact_id")
     m = messages.join(conv, messages["conversation_id"] == conv["_conv_id"], "inner").drop("_conv_id")
     m = with_template_fields(m)
-    sent = m.filter(F.col("campaign_id").isNotNull())
+    camp = campaigns.select(F.col("id").alias("campaign_id"), "campaign_status", "scheduled_at").dropDuplicates(["campaign_id"])
+    sent = m.join(camp, "campaign_id")
     sent = resolve_template(sent, templates)
     sent = known_error_code(sent, error_codes)
     sent = sent.select(
-        "id", "conversation_id", "inbox_id", "account_id", "contact_id", "campaign_id", "status", "ws_error_code",
-        "ws_template_id", F.col("tp_name").isNotNull().cast("int").alias("is_ws_template"), "created_at",
+        F.col("id").alias("message_id"), "conversation_id", "inbox_id", "account_id", "contact_id", "campaign_id", "status",
+        "ws_error_code", "ws_template_id", "created_at", "campaign_status", "scheduled_at",
+        F.lit((1 << 63) - 1).alias("id"),  # behind all replies of the same time, so that only later ones count
     )
     replies = m.filter(F.col("message_type") == INCOMING).join(
         sent.select("conversation_id").distinct(), "conversation_id", "left_semi"
     ).select("conversation_id", "created_at", "id")
     both = first_event_after(sent, replies, "conversation_id", "created_at", "id", "_reply_at", "_reply_id")
-    camp = campaigns.select(F.col("id").alias("campaign_id"), "campaign_status", "scheduled_at").dropDuplicates(["campaign_id"])
-    out = both.join(camp, "campaign_id", "left").select(
-        "campaign_id", "inbox_id", "account_id", "contact_id", F.col("id").alias("message_id"),
+    out = both.select(
+        "campaign_id", "inbox_id", "account_id", "contact_id", "message_id",
         F.col("status").alias("message_status"), F.col("ws_error_code").alias("message_error_code"),
-        "is_ws_template", "ws_template_id",
+        F.col("ws_template_id").isNotNull().cast("int").alias("is_ws_template"), "ws_template_id",
         F.col("_reply_id").alias("nearest_replied_id"), F.col("_reply_at").alias("nearest_replied_created_at"),
         "campaign_status", (F.col("campaign_status") == COMPLETED_STATUS).cast("int").alias("is_done"), "scheduled_at",
     )

@@ -48,11 +48,11 @@ c AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY id
   ORDER BY updated_at DESC NULLS LAST, etl_inserted DESC) AS _rn FROM support_conversations) WHERE _rn = 1),
 j AS (SELECT m.* FROM m JOIN c ON m.conversation_id = c.id),
 s AS (SELECT * FROM j WHERE json_valid(additional_attributes)
-      AND TRY_CAST(trim(additional_attributes::JSON ->> '$.campaign_id') AS BIGINT) IS NOT NULL),
+      AND TRY_CAST(trim(additional_attributes::JSON ->> '$.campaign_id') AS BIGINT) IN (SELECT id FROM campaigns)),
 r AS (SELECT s.id AS message_id, i.id AS reply_id, i.created_at AS reply_at,
         row_number() OVER (PARTITION BY s.id ORDER BY i.created_at, i.id) AS _r
       FROM s JOIN j i ON i.conversation_id = s.conversation_id AND i.message_type = 0
-        AND (i.created_at > s.created_at OR (i.created_at = s.created_at AND i.id > s.id)))
+        AND i.created_at > s.created_at)
 SELECT s.id AS message_id, r.reply_id AS nearest_replied_id, r.reply_at AS nearest_replied_created_at
 FROM s LEFT JOIN r ON r.message_id = s.id AND r._r = 1"""
 
