@@ -4,18 +4,20 @@ Each source gets a target size. Target over size is the number of copies expecte
 every document of the source. Laid end to end in order of size, the expected copies form
 a line; a document is emitted once for every whole number that its stretch of the line
 crosses, counted from one random offset. The words taken then miss the target by little
-more than one document.
+more than one document. In a small source one document may be much, so of a few evenly
+spaced offsets from a random start, the one whose total comes nearest the target is used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.numbering import numbered, words_in
 
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
+OFFSETS = 16
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
@@ -54,10 +56,16 @@ def planned_copies(docs: DataFrame, identity: list[str], weights: tuple[int, ...
     docs = docs.withColumn("size_class", F.floor(16 * F.log2(F.col("size") + 1)).cast("int"))
     placed = numbered(docs, ["size", *identity], "place", within=keys, by=["size_class"]).join(targets, keys)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    offset = F.pmod(F.xxhash64("no_source", "source_name", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
-    crossed = F.floor((F.col("place") + 1) * rate + offset) - F.floor(F.col("place") * rate + offset)
-    copies = F.least(crossed, F.lit(most)).cast("int")
-    return placed.withColumn("copies", copies).drop("size_class", "place", *keys)
+    start = F.pmod(F.xxhash64("no_source", "source_name", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
+
+    def copies(offset: Column) -> Column:
+        crossed = F.floor((F.col("place") + 1) * rate + offset) - F.floor(F.col("place") * rate + offset)
+        return F.least(crossed, F.lit(most)).cast("int")
+
+    totals = placed.groupBy(*keys).agg(F.first("target").alias("wanted"), *[F.sum(F.col("size") * copies(start + i / OFFSETS)).alias(f"_{i}") for i in range(OFFSETS)])
+    nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"_{i}") - F.col("wanted")), F.lit(i / OFFSETS).alias("shift")) for i in range(OFFSETS)]))
+    placed = placed.join(totals.select(*keys, nearest["shift"].alias("shift")), keys)
+    return placed.withColumn("copies", copies(start + F.col("shift"))).drop("size_class", "place", "shift", *keys)
 
 
 def mixture(docs: DataFrame) -> DataFrame:
@@ -69,6 +77,6 @@ def mixture(docs: DataFrame) -> DataFrame:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it, with the columns of ``docs``."""
-    whole = docs.select(F.struct("*").alias("row"), "doc_id", "source", "text", words_in(F.col("text")).alias("size"))
-    planned = planned_copies(whole, ["doc_id", "text"]).where("copies > 0")
+    whole = docs.select(F.struct("*").alias("row"), "doc_id", "source", F.xxhash64("text").alias("text_hash"), words_in(F.col("text")).alias("size"))
+    planned = planned_copies(whole, ["doc_id", "text_hash"]).where("copies > 0")
     return planned.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

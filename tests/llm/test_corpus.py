@@ -246,6 +246,18 @@ def test_mixture(docs, empty):
     assert mixing.mixture(empty).count() == mixing.mixed_documents(empty).count() == 0
 
 
+def test_small_sources_come_near_their_targets(spark):
+    """Sources of few documents, one of them with a fifth of the words: half of it is the most to miss by."""
+    draw = random.Random(3)
+    rows = [(100 * s + i, " ".join(["w"] * (300 if i == 0 else draw.randint(5, 60))), f"s{s}") for s in range(12) for i in range(40)]
+    taken = collections.defaultdict(int)
+    found = mixing.mixture(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    source = {i: s for i, _, s in rows}
+    for r in found:
+        taken[source[r.doc_id], r.target] += r.taken
+    assert len(taken) == 12 and all(abs(n - target) <= 150 for (_, target), n in taken.items())
+
+
 def test_capped_targets(spark):
     sizes = spark.createDataFrame([(False, "a", 10), (False, "b", 100), (False, "c", 890), (True, "", 0)], "no_source boolean, source_name string, source_size long")
     found = {r.source_name: r.target for r in mixing.source_targets(sizes).collect()}
