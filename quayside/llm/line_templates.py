@@ -37,36 +37,50 @@ def _place(line: Column, sentence: Column) -> Column:
     return F.shiftleft(line.cast("long"), 31) + sentence
 
 
-def _leaf_keys(sentence: Column) -> Column:
-    """The number of words of a sentence and its keys, one for each quarter that may differ; the keys are NULL under 3 words."""
-    # Higher-order functions name a value once, so that it is not computed for each use.
-    split = F.split(F.trim(F.regexp_replace(F.regexp_replace(sentence, "[0-9]+", "0"), r"[\x09-\x0D ]+", " ")), " ")
+def _masked(text: Column) -> Column:
+    """``text`` with each number as 0 and single spaces for all white space but the ends of lines."""
+    text = F.regexp_replace(text, "[0-9]+", "0")
+    for space in "\t\x0b\x0c\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.when(F.contains(text, F.lit("  ")), F.regexp_replace(text, " {2,}", " ")).otherwise(text)
 
-    def keys(words: Column) -> Column:
-        count = F.size(words)
-        rest = count - LEADING_WORDS
-        edges = [LEADING_WORDS + F.floor(rest * i / PARTS).cast("int") for i in range(PARTS + 1)]
-        others = [F.xxhash64(count, F.lit(i), F.slice(words, 1, edges[i]), F.slice(words, edges[i + 1] + 1, count)) for i in range(PARTS)]
-        found = F.when(rest >= FIELD_WORDS, F.array(*others)).when(count >= 3, F.array(F.xxhash64(count, words)))
-        return F.struct(count.alias("words"), found.alias("keys"))
 
-    return F.transform(F.array(split), keys)[0]
+def _sentences(line: Column) -> Column:
+    """The sentences of a masked line, cut where SENTENCE_ENDS cuts the line itself, only faster."""
+    for end in (". ", "! ", "? ", "\u3002", "\uff01", "\uff1f"):
+        line = F.replace(line, F.lit(end), F.lit(end + "\n"))
+    return F.split(line, "\n")
 
 
 def sentence_keys(docs: DataFrame) -> DataFrame:
-    """One row per sentence of 3 words or more: ``doc``, ``doc_hash``, ``place``, ``number``, ``of_line``, ``words`` and ``keys``.
+    """One row per sentence of 3 words or more: ``doc``, ``doc_hash``, ``place``, ``number``, ``of_line``, ``of_doc``, ``words`` and ``keys``.
 
-    ``number`` counts these sentences through the document, and ``of_line`` is how many its line has.
+    ``number`` counts these sentences through the document; ``of_line`` and ``of_doc`` are how
+    many its line and its document have. There is one key for each quarter that may differ.
     """
 
     def of_line(line: Column, i: Column) -> Column:
-        leaves = F.transform(F.split(line, SENTENCE_ENDS), lambda sentence, j: F.struct(_place(i, j).alias("place"), _leaf_keys(sentence).alias("leaf")))
-        return F.filter(leaves, lambda x: x["leaf"]["keys"].isNotNull())
-
-    leaves = F.transform(F.split("text", "\n"), of_line)
-    leaves = F.flatten(F.transform(leaves, lambda line: F.transform(line, lambda x: F.struct(x["place"].alias("place"), F.size(line).alias("of_line"), x["leaf"].alias("leaf")))))
-    rows = docs.select(F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), F.xxhash64("text").alias("doc_hash"), F.posexplode(leaves).alias("number", "at"))
-    return rows.select("doc", "doc_hash", "at.place", "number", "at.of_line", "at.leaf.words", "at.leaf.keys")
+        split = F.transform(_sentences(line), lambda sentence, j: F.struct(_place(i, j).alias("place"), F.split(F.trim(sentence), " ").alias("words")))
+        return F.filter(split, lambda x: F.size(x["words"]) >= 3)
+
+    def with_size(line: Column) -> Column:
+        return F.transform(line, lambda x: F.struct(x["place"].alias("place"), F.size(line).alias("of_line"), x["words"].alias("words")))
+
+    rows = docs.select(F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), F.xxhash64("text").alias("doc_hash"), _masked(F.col("text")).alias("text"))
+    rows = rows.select("doc", "doc_hash", F.transform(F.split("text", "\n"), of_line).alias("lines"))
+    rows = rows.select("doc", "doc_hash", F.flatten(F.transform("lines", with_size)).alias("sentences"))
+    # The outer form: for the plain one Spark computes the sentences twice, first to see whether there are any.
+    rows = rows.select("doc", "doc_hash", F.size("sentences").alias("of_doc"), F.posexplode_outer("sentences").alias("number", "at")).where("at is not null")
+    rows = rows.select("doc", "doc_hash", "at.place", "number", "at.of_line", "of_doc", F.size("at.words").alias("words"), F.col("at.words").alias("_words"))
+    rest = F.col("words") - LEADING_WORDS
+    edges = [F.lit(0), *[LEADING_WORDS + F.floor(rest * i / PARTS).cast("int") for i in range(1, PARTS)], F.col("words")]
+    parts = [f"_part{i}" for i in range(PARTS)]
+    # The leading words are in every key: in the first part and, where that one may differ, by themselves.
+    rows = rows.withColumns({part: F.xxhash64(F.slice("_words", edges[i] + 1, edges[i + 1] - edges[i])) for i, part in enumerate(parts)})
+    leading = F.xxhash64(F.slice("_words", 1, LEADING_WORDS))
+    others = [F.xxhash64("words", F.lit(i), *([leading] if i == 0 else []), *[part for part in parts if part != parts[i]]) for i in range(PARTS)]
+    keys = F.when(rest >= FIELD_WORDS, F.array(*others)).otherwise(F.array(F.xxhash64("words", *parts)))
+    return rows.select("doc", "doc_hash", "place", "number", "of_line", "of_doc", "words", keys.alias("keys"))
 
 
 def recurring_sentences(sentences: DataFrame, repeated_words: int) -> DataFrame:
@@ -76,12 +90,11 @@ def recurring_sentences(sentences: DataFrame, repeated_words: int) -> DataFrame:
     ``repeated_words``. Documents are in order of ``doc_id``, NULL last.
     """
     places = [c for c in sentences.columns if c != "keys"]
-    counted = sentences.select("doc", "words", F.explode("keys").alias("key")).groupBy("key").agg(
-        F.min("doc").alias("source"), F.max("doc").alias("last"), F.count("*").alias("n"), F.max("words").alias("_words")
-    )
-    templates = counted.where("source < last").select("key", "source", ((F.col("n") - 1) * F.col("_words") >= repeated_words).alias("often"))
-    repeats = sentences.select(*places, F.explode("keys").alias("key")).join(templates, "key").where("doc > source")
-    return repeats.groupBy(places).agg(F.min("source").alias("source"), F.max("often").alias("often"))
+    counted = sentences.select("doc", F.explode_outer("keys").alias("key")).groupBy("key").agg(F.min("doc").alias("source"), F.max("doc").alias("last"), F.count("*").alias("n"))
+    templates = counted.where("source < last").select("key", "source", "n")
+    repeats = sentences.select(*places, F.explode_outer("keys").alias("key")).join(templates, "key").where("doc > source")
+    often = (F.col("n") - 1) * F.col("words") >= repeated_words
+    return repeats.groupBy(places).agg(F.min("source").alias("source"), F.max(often).alias("often"))
 
 
 def passages(found: DataFrame, repeated_words: int) -> DataFrame:
@@ -112,14 +125,14 @@ def _shingles(text: Column) -> Column:
 
 
 def nearest_sources(found: DataFrame) -> DataFrame:
-    """For each document the ``sources`` that it may be a copy of.
+    """The ``sources`` that a document may be a copy of, for each one with half of its sentences or more from others.
 
     These are the one it shares most words with and the latest one it shares a sentence
     with, which is the link before it in a chain of changed copies.
     """
-    shared = found.groupBy("doc", "doc_hash", "source").agg(F.sum("words").alias("words"))
+    shared = found.groupBy("doc", "doc_hash", "of_doc", "source").agg(F.sum("words").alias("words"), F.count("*").alias("n"))
     nearest = F.array_distinct(F.array(F.max_by("source", F.struct("words", -F.col("source"))), F.max("source")))
-    return shared.groupBy("doc", "doc_hash").agg(nearest.alias("sources"))
+    return shared.groupBy("doc", "doc_hash", "of_doc").agg(nearest.alias("sources"), F.sum("n").alias("n")).where("2 * n >= of_doc").select("doc", "doc_hash", "sources")
 
 
 def copies(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
