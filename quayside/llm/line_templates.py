@@ -125,7 +125,7 @@ def _shingles(text: Column) -> Column:
 
 
 def nearest_sources(found: DataFrame) -> DataFrame:
-    """The ``sources`` that a document may be a copy of, for each one with half of its sentences or more from others.
+    """The ``sources`` of each document that shares half of its sentences or more, and so may be a copy.
 
     These are the one it shares most words with and the latest one it shares a sentence
     with, which is the link before it in a chain of changed copies.

@@ -161,6 +161,16 @@ def test_lines_with_a_common_beginning_stay(spark):
     assert {r.doc_id: r.dropped for r in found} == {i: [2] if i else [] for i in range(len(nouns))}
 
 
+def test_masked_lines_are_cut_where_the_lines_are(spark):
+    # Places found in masked lines are cut from the lines themselves, so both must have the same sentences.
+    draw = random.Random(8)
+    signs = [".", "!", "?", "\u3002", "\uff01", "\uff1f", " ", " ", "  ", "\t", "\r", "\x0b", "\x0c", "7", "42", "a", "word", "\u00e9t\u00e9"]
+    rows = spark.createDataFrame([("".join(draw.choices(signs, k=draw.randint(0, 30))),) for _ in range(400)], "line string")
+    plain = F.transform(F.split("line", line_templates.SENTENCE_ENDS), lambda x: F.trim(line_templates._masked(x)))
+    masked = F.transform(line_templates._sentences(line_templates._masked(F.col("line"))), lambda x: F.trim(x))
+    assert rows.select("line", plain.alias("plain"), masked.alias("masked")).where("plain != masked").collect() == []
+
+
 def test_only_near_duplicates_of_one_document_keep_its_lines(spark):
     draw = random.Random(6)
     lines = [sentence(draw, 60) for _ in range(12)]
