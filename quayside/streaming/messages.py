@@ -21,6 +21,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from quayside.operators.versions import latest_versions
 from quayside.sources.store import TableStore
+from quayside.sources.tables import is_file
 
 ID_BUCKETS = 64
 BUCKET = "id_bucket"
@@ -89,11 +90,14 @@ class DeltaCounts:
     Keys whose messages all moved away disappear.
     """
 
-    def __init__(self, store: TableStore, name: str, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self, store: TableStore, name: str, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame], schema: StructType
+    ):
         self.store = store
         self.name = name
         self.keys = list(keys)
         self.aggregate = aggregate
+        self.schema = schema
 
     def apply(self, before: DataFrame, after: DataFrame, epoch: int) -> None:
         versions = self.store.versions(self.name)
@@ -113,7 +117,10 @@ class DeltaCounts:
         return self.store.spark.read.parquet(versions[max(versions)])
 
     def read(self) -> DataFrame:
-        return self._stored(self.store.versions(self.name)).drop("_rows")
+        """The counts after the last batch; none if nothing has arrived yet."""
+        versions = self.store.versions(self.name)
+        stored = self._stored(versions) if versions else self.aggregate(self.store.spark.createDataFrame([], self.schema))
+        return stored.drop("_rows")
 
 
 def run_stream(
@@ -137,7 +144,7 @@ def run_stream(
 def message_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The message change files under ``path`` read as a stream (new files are new changes)."""
     reader = spark.readStream.schema(schema)
-    if path.rstrip("/").endswith(".parquet"):
+    if is_file(spark, path):
         # A table stored as one file: stream its folder, filtered to that file name.
         path, name = path.rstrip("/").rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
@@ -182,7 +189,7 @@ def account_daily_counts(spark: SparkSession, stream: DataFrame, root: str) -> D
     store = TableStore(spark, root)
     narrow = stream.select("id", "account_id", "message_type", "created_at", "updated_at", "etl_inserted")
     table = CurrentVersions(store, "message_state", narrow.schema)
-    counts = DeltaCounts(store, "account_daily_counts", ["account_id", "day"], account_daily_counts_of)
+    counts = DeltaCounts(store, "account_daily_counts", ["account_id", "day"], account_daily_counts_of, narrow.schema)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         table.merge(batch, epoch_id, lambda before, after: counts.apply(before, after, epoch_id))
@@ -212,7 +219,7 @@ def template_status_counts(
     store = TableStore(spark, root)
     resolved = resolve(stream).select("id", "ws_template_id", "status", "created_at", "updated_at", "etl_inserted")
     table = CurrentVersions(store, "template_message_state", resolved.schema)
-    counts = DeltaCounts(store, "template_status_counts", ["ws_template_id", "day"], template_status_counts_of)
+    counts = DeltaCounts(store, "template_status_counts", ["ws_template_id", "day"], template_status_counts_of, resolved.schema)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         table.merge(batch, epoch_id, lambda before, after: counts.apply(before, after, epoch_id))

@@ -93,6 +93,23 @@ def test_stream_survives_a_stop_at_every_write(spark, base, monkeypatch, committ
     assert sorted(map(repr, counts.collect())) == sorted(map(repr, want.select(*counts.columns).collect()))
 
 
+def test_account_counts_of_a_table_stored_in_several_files(spark, base):
+    path = f"{run_folder(spark, 'folder')}/messages.parquet"
+    rows = read_source(spark, base, "messages")
+    rows.repartition(3).write.parquet(path)
+    counts = streaming.account_daily_counts(spark, streaming.message_stream(spark, path, rows.schema), run_folder(spark, "s"))
+    expected = streaming.account_daily_counts_of(read_current(spark, base, "messages")).drop("_rows")
+    assert sorted(map(repr, counts.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_counts_before_anything_has_arrived(spark, base):
+    path = run_folder(spark, "quiet")
+    spark.range(0).write.parquet(path)
+    none = streaming.message_stream(spark, path, read_source(spark, base, "messages").schema).filter("false")
+    counts = streaming.account_daily_counts(spark, none, run_folder(spark, "s"))
+    assert counts.columns == ["account_id", "day", "num_incoming", "num_outgoing", "num_messages"] and counts.count() == 0
+
+
 def test_compaction_keeps_rows_and_layout(spark, base):
     root = run_folder(spark, "compact-test")
     msgs = read_source(spark, base, "messages").withColumn("load_month", month_key(F.col("partition_value")))
