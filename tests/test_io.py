@@ -102,6 +102,19 @@ def test_account_counts_of_a_table_stored_in_several_files(spark, base):
     assert sorted(map(repr, counts.collect())) == sorted(map(repr, expected.collect()))
 
 
+def test_template_counts_of_a_table_stored_in_several_files(spark, base):
+    path = f"{run_folder(spark, 'folder')}/messages.parquet"
+    rows = read_source(spark, base, "messages")
+    rows.repartition(3).write.parquet(path)
+
+    def resolve(stream):
+        return stream.withColumn("ws_template_id", F.col("inbox_id").cast("string"))
+
+    counts = streaming.template_status_counts(spark, streaming.message_stream(spark, path, rows.schema), resolve, run_folder(spark, "s"))
+    expected = streaming.template_status_counts_of(resolve(read_current(spark, base, "messages"))).drop("_rows")
+    assert sorted(map(repr, counts.collect())) == sorted(map(repr, expected.collect()))
+
+
 def test_counts_before_anything_has_arrived(spark, base):
     path = run_folder(spark, "quiet")
     spark.range(0).write.parquet(path)
