@@ -16,6 +16,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType, TimestampNTZType
 
 from quayside.functions.dates import BUSINESS_UTC_OFFSET_HOURS, local_date, month_id, ntz, shift_hours
 from quayside.operators.merge import changed, upsert
@@ -103,6 +104,16 @@ def incremental_history(target: DataFrame, batch: DataFrame, hours: int = BUSINE
     return upsert(target, newest, ["id", "partition_value"], None, changed(AUDIT_COLUMN))
 
 
+def empty_bronze(spark: SparkSession, rows: StructType) -> DataFrame:
+    """A bronze table without rows for source columns ``rows``.
+
+    Its load columns are typed columns, not constant NULLs: a merge on a constant key has
+    no key left to shuffle by, and Spark would then broadcast the whole first load.
+    """
+    load = [StructField("partition_value", DateType()), StructField("etl_inserted", TimestampNTZType())]
+    return spark.createDataFrame([], StructType([*rows.fields, *load]))
+
+
 def month_batches(first: date, last: date) -> list[tuple[date, date]]:
     """Consecutive calendar-month spans of load days from ``first`` to ``last``."""
     spans = []
@@ -131,10 +142,7 @@ def replay_schedule(
     """
     versions = with_run(audit_range(captured_versions(source), None, as_of), hours)
     last_day = local_date(as_of, hours)
-    schema_probe = versions.drop("_run_at", "_load_day", "_captured_at")
-    empty = store.spark.createDataFrame([], schema_probe.schema).withColumns(
-        {"partition_value": F.lit(None).cast("date"), "etl_inserted": F.lit(None).cast("timestamp_ntz")}
-    )
+    empty = empty_bronze(store.spark, versions.drop("_run_at", "_load_day", "_captured_at").schema)
     for start, end in month_batches(first_day, last_day):
         batch = versions.filter(F.col("_load_day").between(start, end))
         if history:

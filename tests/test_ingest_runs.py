@@ -50,3 +50,14 @@ def test_runs_across_midnight_with_update_late_row_and_new_column(spark):
     before = sorted(map(repr, store.read("messages").collect()))
     runner.run([T(2024, 1, 1, 17, 20)])
     assert sorted(map(repr, store.read("messages").collect())) == before
+
+
+def test_first_history_load_is_not_sent_to_every_executor(spark):
+    day = T(2024, 1, 1).date()
+    rows = spark.createDataFrame([(1, "first", T(2024, 1, 1, 16, 0), day, T(2024, 1, 1, 16, 1))], schemas.schema(COLS))
+    versions = ingest.with_run(ingest.captured_versions(rows))
+    empty = ingest.empty_bronze(spark, rows.drop("partition_value", "etl_inserted").schema)
+    loaded = ingest.incremental_history(empty, versions)
+    plan = loaded._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "BroadcastExchange" not in plan
+    assert [tuple(r) for r in loaded.collect()] == [(1, "first", T(2024, 1, 1, 16, 0), day, T(2024, 1, 1, 23, 0))]
