@@ -276,9 +276,7 @@ class ScheduledIngest:
         batch = audit_range(normalize_types(captured_versions(src)), lo, run_at, spec.audit_column)
         batch = batch.withColumns({"_run_at": ntz(run_at), "_load_day": F.lit(local_date(run_at, self.hours))})
         columns = batch.drop("_run_at", "_load_day", "_captured_at").schema
-        empty = self.spark.createDataFrame([], columns).withColumns(
-            {"partition_value": F.lit(None).cast("date"), "etl_inserted": F.lit(None).cast("timestamp_ntz")}
-        )
+        empty = empty_bronze(self.spark, columns)
         if self.store.exists(spec.table):
             stored = self.store.read(spec.table)
             if [c for c in columns.fieldNames() if c not in stored.columns]:

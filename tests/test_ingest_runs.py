@@ -61,3 +61,21 @@ def test_first_history_load_is_not_sent_to_every_executor(spark):
     plan = loaded._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "BroadcastExchange" not in plan
     assert [tuple(r) for r in loaded.collect()] == [(1, "first", T(2024, 1, 1, 16, 0), day, T(2024, 1, 1, 23, 0))]
+
+
+def test_scheduled_history_load_into_a_new_table_merges_by_key(spark, monkeypatch):
+    src = run_folder(spark, "source")
+    day = T(2024, 1, 1).date()
+    _write_source(spark, src, [(1, "first", T(2024, 1, 1, 16, 0), day, T(2024, 1, 1, 16, 1))])
+    plans, merge = [], ingest.incremental_history
+
+    def kept(*args):
+        merged = merge(*args)
+        plans.append(merged._jdf.queryExecution().executedPlan().toString())
+        return merged
+
+    monkeypatch.setattr(ingest, "incremental_history", kept)
+    store = TableStore(spark, run_folder(spark, "bronze"))
+    ingest.ScheduledIngest(spark, src, store, specs=[ingest.IngestSpec("messages", "incremental")]).run([T(2024, 1, 1, 16, 20)])
+    assert len(plans) == 1 and "NestedLoop" not in plans[0]
+    assert [r["name"] for r in store.read("messages").collect()] == ["first"]
