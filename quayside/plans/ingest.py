@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from quayside.sources.tables import CHANGE_EXTRACTS, LOAD_COLUMNS, SNAPSHOT_TABL
 
 RUN_EVERY_MINUTES = 20
 AUDIT_COLUMN = "updated_at"
+HISTORY_PARTITIONS = ["load_month", "load_day"]
 
 
 def without_load_columns(df: DataFrame) -> DataFrame:
@@ -166,6 +168,21 @@ def upsert_history_month(store: TableStore, name: str, batch: DataFrame, empty:
                              ["load_month"], sort_by=["id", AUDIT_COLUMN])
 
 
+def history_layout(rows: DataFrame) -> DataFrame:
+    """Rows of a scheduled history table with its partition columns, the month and the day of their load."""
+    return rows.withColumns({"load_month": month_id(F.col("partition_value")), "load_day": F.col("partition_value")})
+
+
+def upsert_history_day(store: TableStore, name: str, batch: DataFrame, empty: DataFrame, day: date,
+                       hours: int = BUSINESS_UTC_OFFSET_HOURS) -> None:
+    """Upsert a history-mode batch loaded on ``day``; rows of other load days are neither read nor written."""
+    stored = empty
+    if store.exists(name):
+        stored = store.read(name).filter(F.col("load_day") == F.lit(day)).drop(*HISTORY_PARTITIONS)
+    nxt = incremental_history(stored, batch, hours)
+    store.replace_partitions(name, history_layout(nxt), HISTORY_PARTITIONS, sort_by=["id", AUDIT_COLUMN])
+
+
 def upsert_touched_months(store: TableStore, name: str, batch: DataFrame, empty: DataFrame,
                           hours: int = BUSINESS_UTC_OFFSET_HOURS) -> None:
     """Upsert a batch into a month-partitioned latest-mode bronze table, rewriting only touched months.
@@ -268,41 +285,51 @@ class ScheduledIngest:
         )
         self.store.write("_marks", df.coalesce(1))
 
-    def load(self, spec: IngestSpec, lo: datetime | None, run_at: datetime) -> None:
+    def load(self, spec: IngestSpec, lo: datetime | None, runs: list[datetime]) -> None:
+        run_at = runs[-1]
         src = read_source(self.spark, self.base, spec.table)
         if spec.ingest_type == "snapshot":
             snapshot_into(self.store, spec.table, src, run_at, self.hours)
             return
         batch = audit_range(normalize_types(captured_versions(src)), lo, run_at, spec.audit_column)
-        batch = batch.withColumns({"_run_at": ntz(run_at), "_load_day": F.lit(local_date(run_at, self.hours))})
+        batch = batch.withColumn("_run_at", self.load_time(F.col(spec.audit_column), runs))
+        batch = batch.withColumn("_load_day", F.to_date(shift_hours(F.col("_run_at"), self.hours)))
         columns = batch.drop("_run_at", "_load_day", "_captured_at").schema
         empty = empty_bronze(self.spark, columns)
         if self.store.exists(spec.table):
             stored = self.store.read(spec.table)
             if [c for c in columns.fieldNames() if c not in stored.columns]:
                 # The source gained columns: widen the whole table once, in the evolved layout.
-                current = evolve_to(stored.drop("load_month"), columns)
+                current = evolve_to(stored.drop(*HISTORY_PARTITIONS), columns)
                 merge = incremental_latest if spec.only_latest else incremental_history
-                nxt = merge(current, batch, self.hours)
-                self.store.write(spec.table, nxt.withColumn("load_month", month_id(F.col("partition_value"))),
-                                 partition_by=["load_month"], sort_by=["id", spec.audit_column], reads_itself=True)
+                nxt = history_layout(merge(current, batch, self.hours))
+                parts = HISTORY_PARTITIONS
+                if spec.only_latest:
+                    nxt, parts = nxt.drop("load_day"), ["load_month"]
+                self.store.write(spec.table, nxt, partition_by=parts, sort_by=["id", spec.audit_column], reads_itself=True)
                 return
         if not spec.only_latest:
-            upsert_history_month(self.store, spec.table, batch, empty, local_date(run_at, self.hours), self.hours)
+            upsert_history_day(self.store, spec.table, batch, empty, local_date(run_at, self.hours), self.hours)
             return
         # Otherwise only the months holding the batch ids' old and new rows are rewritten.
         upsert_touched_months(self.store, spec.table, batch, empty, self.hours)
 
+    def load_time(self, ts: F.Column, runs: list[datetime]) -> F.Column:
+        """When a version of time ``ts`` is loaded: with the first run of a load day, or with that day's last."""
+        days = [local_date(r, self.hours) for r in runs]
+        ends = [r for i, r in enumerate(runs) if i in (0, len(runs) - 1) or days[i - 1] != days[i] or days[i] != days[i + 1]]
+        return F.coalesce(*[F.when(ts <= ntz(end), ntz(end)) for end in ends])
+
     def run(self, runs: list[datetime], snapshots: bool = True) -> None:
-        """Consecutive runs of one load day that share a lower bound, read as one batch.
+        """Consecutive runs read as one batch; with history-mode tables they belong to one load day.
 
-        The batch reads ``lo < updated_at <= last run``; the marks then advance run by
-        run exactly as the individual runs would, and are saved only after every
-        configured table loaded.
+        The batch reads ``lo < updated_at <= last run``, ``lo`` being the first run's lower
+        bound: later runs start at or after it, and what they read again changes nothing.
+        The marks then advance run by run exactly as the individual runs would, and are
+        saved only after every configured table loaded.
         """
         if not self.marks:
             self._load_marks()
-        hi = runs[-1]
         loaded = []
         for spec in self.specs:
             if not source_exists(self.spark, self.base, spec.table):
@@ -310,7 +337,7 @@ class ScheduledIngest:
             if spec.ingest_type == "snapshot" and not snapshots:
                 continue
             m = self.marks.get(spec.table, Marks())
-            self.load(spec, m.lower_bound() if spec.ingest_type == "incremental" else None, hi)
+            self.load(spec, m.lower_bound() if spec.ingest_type == "incremental" else None, runs)
             if spec.ingest_type == "incremental":
                 loaded.append(spec.table)
         for table in loaded:
@@ -323,22 +350,14 @@ class ScheduledIngest:
     def run_schedule(self, runs: list[datetime]) -> DataFrame:
         """Apply the runs in order and return the final marks.
 
-        The first run of each load day runs alone, because it may roll the prev mark
-        forward; the remaining runs of that day share its lower bound and form one batch.
-        A snapshot load replaces its whole table, so within one replay only the last
-        one is observable and snapshots are loaded with the final batch only.
+        A table of latest versions ends up the same whether the runs are applied one by one
+        or together, so they form one batch and the table is rewritten once. History keeps a
+        version per load day and takes one batch for each. A snapshot load replaces its whole
+        table, so only the last one is observable and snapshots are loaded with the final batch.
         """
-        batches = []
-        i = 0
-        while i < len(runs):
-            day = local_date(runs[i], self.hours)
-            j = i
-            while j + 1 < len(runs) and local_date(runs[j + 1], self.hours) == day:
-                j += 1
-            batches.append(runs[i : i + 1])
-            if j > i:
-                batches.append(runs[i + 1 : j + 1])
-            i = j + 1
+        batches = [runs] if runs else []
+        if any(s.ingest_type == "incremental" and not s.only_latest for s in self.specs):
+            batches = [list(day) for _, day in groupby(runs, key=lambda r: local_date(r, self.hours))]
         for k, batch in enumerate(batches):
             self.run(batch, snapshots=k == len(batches) - 1)
         return self.marks_frame()

@@ -79,3 +79,25 @@ def test_scheduled_history_load_into_a_new_table_merges_by_key(spark, monkeypatc
     ingest.ScheduledIngest(spark, src, store, specs=[ingest.IngestSpec("messages", "incremental")]).run([T(2024, 1, 1, 16, 20)])
     assert len(plans) == 1 and "NestedLoop" not in plans[0]
     assert [r["name"] for r in store.read("messages").collect()] == ["first"]
+
+
+def test_schedule_of_latest_versions_rewrites_a_table_once_and_equals_single_runs(spark, monkeypatch):
+    src = run_folder(spark, "source")
+    day = T(2024, 1, 1).date()
+    times = [(1, T(2024, 1, 1, 15, 0)), (1, T(2024, 1, 1, 16, 50)), (1, T(2024, 1, 1, 17, 30)), (2, T(2024, 1, 1, 16, 10)), (2, T(2024, 1, 1, 18, 30)),
+             (3, T(2024, 1, 1, 16, 45)), (4, T(2024, 1, 1, 17, 50))]
+    _write_source(spark, src, [(i, f"at {at}", at, day, at) for i, at in times])
+    runs = ingest.schedule(T(2024, 1, 1, 16, 20), T(2024, 1, 1, 18, 0))
+    specs = [ingest.IngestSpec("messages", "incremental", True)]
+    single = ingest.ScheduledIngest(spark, src, TableStore(spark, run_folder(spark, "single")), specs=specs)
+    for run in runs:
+        single.run([run])
+    together = ingest.ScheduledIngest(spark, src, TableStore(spark, run_folder(spark, "together")), specs=specs)
+    writes, replace = [], together.store.replace_partitions
+    monkeypatch.setattr(together.store, "replace_partitions", lambda *a, **k: writes.append(a[0]) or replace(*a, **k))
+    together.run_schedule(runs)
+    assert writes == ["messages"]
+    assert together.marks == single.marks
+    columns = ["id", "name", "updated_at", "partition_value"]
+    rows = [sorted(map(tuple, r.store.read("messages").select(columns).collect())) for r in (single, together)]
+    assert rows[0] == rows[1] and len(rows[0]) == 4
