@@ -4,16 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def file_sizes(spark: SparkSession, path: str) -> DataFrame:
-    """One row per data file of a table with its partition values and ``length``; no file is opened."""
+    """One row per data file of a table with its partition values, ``file`` and ``length``; no file is opened."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
-    return files.drop("content", "modificationTime")
+    return files.withColumn("file", F.col("_metadata.file_path")).drop("path", "content", "modificationTime")
+
+
+def merged_files(small: DataFrame, partition_by: Sequence[str], target_bytes: int) -> DataFrame:
+    """The number of the merged file that each small ``file`` goes to, gapless from 0.
+
+    The files of a partition are lined up and cut every ``target_bytes``, so a merged file
+    holds less than twice that.
+    """
+    before = F.sum("length").over(Window.partitionBy(*partition_by).orderBy("file")) - F.col("length")
+    cut = small.withColumn("_cut", F.floor(before / target_bytes))
+    # One row per merged file, so numbering them in one task is light.
+    numbered = cut.select(*partition_by, "_cut").distinct().withColumn(
+        "_out", (F.row_number().over(Window.orderBy(*partition_by, "_cut")) - 1).cast("int"))
+    same = [cut[c].eqNullSafe(numbered[c]) for c in (*partition_by, "_cut")]
+    return cut.join(numbered, same).select("file", "_out")
 
 
 def compact_files(
@@ -22,21 +37,19 @@ def compact_files(
     """Merge the files of ``src`` below ``target_bytes`` into files of about that size under ``dest``.
 
     Files are chosen by their size before anything is read: larger ones stay where they are,
-    unread, and the returned table takes its rows from both places. Small files are dealt,
-    each as a whole, to ``ceil(small bytes / target)`` files per partition. The partition
+    unread, and the returned table takes its rows from both places. Each merged file is
+    written by a task of its own, which reads the rows of that file only. The partition
     layout and the multiset of rows are unchanged. ``src`` is never modified; ``dest`` must
     be a new folder.
     """
     table = spark.read.parquet(src)
     small = F.col("_metadata.file_size") < target_bytes
-    outputs = file_sizes(spark, src).filter(F.col("length") < target_bytes).groupBy(*partition_by).agg(
-        F.greatest(F.lit(1), F.ceil(F.sum("length") / target_bytes)).cast("int").alias("_outputs")
-    )
-    same_partition = [table[c].eqNullSafe(outputs[c]) for c in partition_by]
-    rows = table.withColumn("_file", F.col("_metadata.file_path")).filter(small).join(outputs, same_partition)
-    rows = rows.withColumn("_out", F.pmod(F.xxhash64("_file"), F.col("_outputs"))).select(*[table[c] for c in table.columns], "_out")
-    total = outputs.agg(F.sum("_outputs")).first()[0]
-    if not total:
+    outputs = merged_files(file_sizes(spark, src).filter(F.col("length") < target_bytes), partition_by, target_bytes)
+    total = outputs.agg(F.max("_out")).first()[0]
+    if total is None:
         return table
-    rows.repartition(total, *partition_by, "_out").drop("_out").write.mode("errorifexists").partitionBy(*partition_by).parquet(dest)
+    # The list of files is short, and the driver holds it anyway.
+    rows = table.withColumn("_file", F.col("_metadata.file_path")).filter(small).join(F.broadcast(outputs), F.col("_file") == outputs["file"])
+    rows = rows.select(*[table[c] for c in table.columns], "_out").repartitionById(total + 1, F.col("_out")).drop("_out")
+    rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(dest)
     return spark.read.schema(table.schema).parquet(dest).unionByName(table.filter(~small))

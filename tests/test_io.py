@@ -17,7 +17,7 @@ from quayside.plans import approx
 from quayside.session import run_folder
 from quayside.sources import jdbc
 from quayside.functions import cleanse
-from quayside.sources.maintenance import compact_files
+from quayside.sources.maintenance import compact_files, merged_files
 from quayside.sources.store import TableStore
 from quayside.sources.tables import read_current, read_source
 from quayside.streaming import messages as streaming
@@ -147,6 +147,23 @@ def test_compaction_leaves_large_files_unread(spark):
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, rows.collect()))
 
 
+def test_merged_files_are_of_even_size(spark):
+    # Made-up file sizes: 100 files of 30 bytes in each of 12 months and in the partition without one.
+    small = spark.range(1_300).select(F.format_string("%05d", "id").alias("file"), F.lit(30).alias("length"), F.nullif(F.col("id") % 13, F.lit(0)).alias("month"))
+    found = merged_files(small, ["month"], 300).join(small, "file").groupBy("_out").agg(F.sum("length").alias("n"), F.count_distinct("month").alias("months"))
+    found = sorted(found.collect())
+    assert [r["_out"] for r in found] == list(range(130))
+    assert {r.n for r in found} == {300} and max(r.months for r in found) == 1
+
+
+def test_compaction_writes_each_merged_file_in_a_task_of_its_own(spark):
+    root = run_folder(spark, "compact-tasks")
+    spark.range(40_000).withColumn("month", F.col("id") % 20).repartition(3).write.partitionBy("month").parquet(f"{root}/src")
+    out = compact_files(spark, f"{root}/src", f"{root}/dest", ["month"])
+    files = [r[0].rsplit("/part-", 1)[1].split("-")[0] for r in out.select(F.input_file_name()).distinct().collect()]
+    assert len(files) == 20 and len(set(files)) == 20  # the number in a file's name is that of its task
+
+
 def test_prices_in_minor_units_become_whole_units(spark):
     prices = spark.createDataFrame([(1_234_567, 0), (None, 5)], "marketing long, utility long")
     assert [tuple(r) for r in cleanse.from_minor_units(prices, ["marketing", "utility"]).collect()] == [(12.34567, 0.0), (None, 0.00005)]
