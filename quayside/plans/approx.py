@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from quayside.functions.json import parse_additional_attributes
 
-# HyperLogLog++ relative standard deviation for distinct contacts.
-DISTINCT_RSD = 0.01
+# Distinct contacts are counted in sketches of 2^14 registers: a relative standard deviation below 1%.
+DISTINCT_LOG_REGISTERS = 14
 # Percentile sketch accuracy: the rank error is at most 1/accuracy of the group size.
 PERCENTILE_ACCURACY = 10_000
 # Names at or above this share of template messages are reported.
@@ -16,10 +16,14 @@ TOP_SHARE = 0.01
 
 
 def approx_active_contacts_daily(messages: DataFrame) -> DataFrame:
-    """Estimated distinct incoming senders per account and UTC day (HyperLogLog++ sketches)."""
+    """Estimated distinct incoming senders per account and UTC day (HyperLogLog sketches).
+
+    A sketch starts as a short list of what it has seen and takes its full size only when
+    a day has thousands of senders, so memory follows the senders and not the number of days.
+    """
     m = messages.filter((F.col("message_type") == 0) & F.col("sender_id").isNotNull())
     return m.groupBy("account_id", F.to_date("created_at").alias("day")).agg(
-        F.approx_count_distinct("sender_id", DISTINCT_RSD).cast("bigint").alias("approx_active_contacts")
+        F.hll_sketch_estimate(F.hll_sketch_agg("sender_id", DISTINCT_LOG_REGISTERS)).cast("bigint").alias("approx_active_contacts")
     )
 
 

@@ -164,6 +164,18 @@ def test_compaction_writes_each_merged_file_in_a_task_of_its_own(spark):
     assert len(files) == 20 and len(set(files)) == 20  # the number in a file's name is that of its task
 
 
+def test_distinct_contacts_are_counted_in_sketches_that_start_small(spark):
+    # Made-up messages: one day of 30,000 senders and 2,000 accounts with two senders each.
+    rows = spark.range(34_000).select(
+        F.lit(0).alias("message_type"), F.col("id").alias("sender_id"), F.lit(T(2024, 1, 1)).alias("created_at"),
+        F.when(F.col("id") < 30_000, -1).otherwise(F.col("id") % 2_000).alias("account_id"))
+    found = approx.approx_active_contacts_daily(rows)
+    assert "ObjectHashAggregate" in found._jdf.queryExecution().executedPlan().toString()
+    counts = {r.account_id: r.approx_active_contacts for r in found.collect()}
+    assert abs(counts.pop(-1) - 30_000) < 1_500
+    assert len(counts) == 2_000 and set(counts.values()) == {2}
+
+
 def test_prices_in_minor_units_become_whole_units(spark):
     prices = spark.createDataFrame([(1_234_567, 0), (None, 5)], "marketing long, utility long")
     assert [tuple(r) for r in cleanse.from_minor_units(prices, ["marketing", "utility"]).collect()] == [(12.34567, 0.0), (None, 0.00005)]
