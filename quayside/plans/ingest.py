@@ -136,21 +136,21 @@ def replay_schedule(
     first_day: date,
     hours: int = BUSINESS_UTC_OFFSET_HOURS,
 ) -> DataFrame:
-    """Apply every 20-minute load up to ``as_of`` to bronze table ``name``, a month of load days at a time.
+    """Apply every 20-minute load up to ``as_of`` to bronze table ``name``.
 
-    Latest mode keeps one row per id; history mode one row per (id, load day) and
-    rewrites only the load-day partitions a batch touches. Bronze is stored
+    Latest mode keeps one row per id and applies all loads together, so no month is
+    written twice. History mode keeps one row per (id, load day) and goes by months of load
+    days, rewriting only the partitions a batch touches. Bronze is stored
     partitioned by the month of partition_value and sorted by id and updated_at.
     """
     versions = with_run(audit_range(captured_versions(source), None, as_of), hours)
     last_day = local_date(as_of, hours)
     empty = empty_bronze(store.spark, versions.drop("_run_at", "_load_day", "_captured_at").schema)
+    if not history:
+        upsert_touched_months(store, name, versions.filter(F.col("_load_day").between(first_day, last_day)), empty, hours)
+        return store.read(name).drop("load_month")
     for start, end in month_batches(first_day, last_day):
-        batch = versions.filter(F.col("_load_day").between(start, end))
-        if history:
-            upsert_history_month(store, name, batch, empty, start, hours)
-        else:
-            upsert_touched_months(store, name, batch, empty, hours)
+        upsert_history_month(store, name, versions.filter(F.col("_load_day").between(start, end)), empty, start, hours)
     return store.read(name).drop("load_month")
 
 

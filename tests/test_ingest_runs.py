@@ -101,3 +101,16 @@ def test_schedule_of_latest_versions_rewrites_a_table_once_and_equals_single_run
     columns = ["id", "name", "updated_at", "partition_value"]
     rows = [sorted(map(tuple, r.store.read("messages").select(columns).collect())) for r in (single, together)]
     assert rows[0] == rows[1] and len(rows[0]) == 4
+
+
+def test_replay_of_latest_versions_writes_months_once(spark, monkeypatch):
+    day = T(2024, 1, 1).date()
+    times = [(1, T(2024, 1, 5)), (1, T(2024, 2, 5)), (1, T(2024, 3, 5)), (2, T(2024, 1, 6)), (3, T(2024, 2, 7)), (3, T(2024, 5, 1))]
+    source = spark.createDataFrame([(i, f"at {at}", at, day, at) for i, at in times], schemas.schema(COLS))
+    store = TableStore(spark, run_folder(spark, "bronze"))
+    writes, replace = [], store.replace_partitions
+    monkeypatch.setattr(store, "replace_partitions", lambda *a, **k: writes.append(a[0]) or replace(*a, **k))
+    rows = ingest.replay_schedule(store, "messages", source, T(2024, 3, 31), False, day).select("id", "updated_at", "partition_value")
+    expected = [(1, T(2024, 3, 5)), (2, T(2024, 1, 6)), (3, T(2024, 2, 7))]
+    assert sorted(map(tuple, rows.collect())) == [(i, at, at.date()) for i, at in expected]
+    assert writes == ["messages"]
