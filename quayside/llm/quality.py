@@ -3,8 +3,8 @@
 Two fixed rules reject texts that are very short or mostly repetition. For the rest, the
 statistics behind such rules (word length, symbols, repeated lines and words, capitals
 and the like) form one point per document. Trees of random splits isolate unusual points
-in few steps, so a short mean path marks an anomaly. Labelled rows set how short is too
-short.
+in few steps, so a short mean path marks an anomaly. Every document is a point of one of
+the trees, and all labelled rows set how short is too short.
 """
 
 from __future__ import annotations
@@ -14,16 +14,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.numbering import lowest, map_exactly
+from quayside.llm.numbering import map_exactly
 from quayside.llm.words import chunks, windows, words
 
 WINDOW = 8
 TREES = 128
-ROWS_PER_TREE = 256
-CALIBRATION_ROWS = 20_000
+LEAST_ROWS_PER_TREE = 32
+DEPTH = 8
 STATISTICS = ("word_length", "symbols", "marks", "digits", "capitals", "dup_lines", "repeat_words", "common_word")
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _MARK = np.isin(np.arange(256), list(b"!?.,;:"))
@@ -96,55 +97,80 @@ class Forest(NamedTuple):
     feature: np.ndarray
     split: np.ndarray
     path: np.ndarray  # at a leaf: its depth plus what the rows left in it would still take
+    usual: float  # the mean path of a random tree over as many rows
 
 
-def _rest(n: int) -> float:
+def _rest(n: float) -> float:
     """Mean path length of a random tree over ``n`` rows."""
     return 0.0 if n < 2 else 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n
 
 
-def grown(samples: list[np.ndarray], depth: int = 8, seed: int = 7) -> Forest:
-    """One tree for each sample, split at random places of random features."""
-    nodes = 2 ** (depth + 1) - 1
-    forest = Forest(np.full((len(samples), nodes), -1), np.zeros((len(samples), nodes)), np.zeros((len(samples), nodes)))
+def grown(points: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``feature``, ``split`` and ``path`` of one tree, split at random places of random features."""
+    nodes = 2 ** (DEPTH + 1) - 1
+    features, splits, paths = np.full(nodes, -1), np.zeros(nodes), np.zeros(nodes)
     draw = np.random.default_rng(seed)
-    for tree, sample in enumerate(samples):
-        todo = [(0, 0, sample)]
-        while todo:
-            node, level, rows = todo.pop()
-            spread = np.flatnonzero(np.ptp(rows, axis=0) > 0) if len(rows) > 1 and level < depth else []
-            if not len(spread):
-                forest.path[tree, node] = level + _rest(len(rows))
-                continue
-            feature = draw.choice(spread)
-            at = draw.uniform(rows[:, feature].min(), rows[:, feature].max())
-            forest.feature[tree, node], forest.split[tree, node] = feature, at
-            below = rows[:, feature] <= at
-            todo += [(2 * node + 1, level + 1, rows[below]), (2 * node + 2, level + 1, rows[~below])]
-    return forest
-
-
-def anomaly(forest: Forest, rows: np.ndarray, depth: int = 8) -> np.ndarray:
-    """Isolation score of each row: near 1 for rows that few splits isolate, below 0.5 for ordinary ones."""
+    todo = [(0, 0, points)]
+    while todo:
+        node, level, rows = todo.pop()
+        spread = np.flatnonzero(np.ptp(rows, axis=0) > 0) if len(rows) > 1 and level < DEPTH else []
+        if not len(spread):
+            paths[node] = level + _rest(len(rows))
+            continue
+        feature = draw.choice(spread)
+        at = draw.uniform(rows[:, feature].min(), rows[:, feature].max())
+        features[node], splits[node] = feature, at
+        below = rows[:, feature] <= at
+        todo += [(2 * node + 1, level + 1, rows[below]), (2 * node + 2, level + 1, rows[~below])]
+    return features, splits, paths
+
+
+def forest_of(rows: DataFrame) -> Forest | None:
+    """A forest over every ``point`` of ``rows``, dealt evenly to its trees; None without rows.
+
+    A tree takes 64 bytes for each of its rows while it grows, and its size is fixed.
+    """
+    total = rows.count()
+    trees = min(TREES, max(1, total // LEAST_ROWS_PER_TREE))
+
+    def grow(key: tuple, table: pa.Table) -> pa.Table:
+        points = table["point"].combine_chunks().flatten().to_numpy().reshape(-1, len(STATISTICS))
+        tree = key[0].as_py()
+        return pa.table({"tree": pa.array([tree], pa.int64()), **{k: [v] for k, v in zip(("feature", "split", "path"), grown(points, tree), strict=True)}})
+
+    dealt = rows.select(F.pmod(F.xxhash64("doc_id", "point"), F.lit(trees)).alias("tree"), "point")
+    found = dealt.groupBy("tree").applyInArrow(grow, "tree long, feature array<long>, split array<double>, path array<double>")
+    found = found.toPandas().sort_values("tree")
+    if not len(found):
+        return None
+    return Forest(*[np.stack(found[c].to_list()) for c in ("feature", "split", "path")], usual=max(_rest(total / trees), 1.0))
+
+
+def anomaly(forest: Forest, rows: np.ndarray) -> np.ndarray:
+    """Isolation score of each row: near 1 for rows that few splits isolate, below 0.5 for ordinary ones.
+
+    Scores have four decimals, so a table of any size has few different ones.
+    """
     total = np.zeros(len(rows))
     index = np.arange(len(rows))
-    for feature, split, path in zip(*forest, strict=True):
+    for feature, split, path in zip(forest.feature, forest.split, forest.path, strict=True):
         node = np.zeros(len(rows), np.int64)
-        for _ in range(depth):
+        for _ in range(DEPTH):
             inner = feature[node] >= 0
             node = np.where(inner, 2 * node + 1 + (rows[index, feature[node]] > split[node]), node)
         total += path[node]
-    return 2.0 ** (-total / max(len(forest.path), 1) / _rest(ROWS_PER_TREE))
+    return np.round(2.0 ** (-total / len(forest.path) / forest.usual), 4)
 
 
-def calibrated(scores: np.ndarray, good: np.ndarray, most_good_lost: float = 0.01) -> float:
-    """The limit that separates labelled rows best while it rejects at most ``most_good_lost`` of the good ones."""
-    if not good.any():
+def calibrated(limits: np.ndarray, good: np.ndarray, bad: np.ndarray, most_good_lost: float = 0.01) -> float:
+    """The limit that separates labelled rows best while it rejects at most ``most_good_lost`` of the good ones.
+
+    ``limits`` are the different scores in ascending order, ``good`` and ``bad`` how many rows have each.
+    """
+    if not good.sum():
         return 1.0
-    limits = np.unique(scores)
-    lost = 1 - np.searchsorted(np.sort(scores[good]), limits, side="right") / good.sum()
-    bad = np.sort(scores[~good])
-    caught = 1 - np.searchsorted(bad, limits, side="right") / max(len(bad), 1)
+    lost = 1 - np.cumsum(good) / good.sum()
+    caught = 1 - np.cumsum(bad) / max(bad.sum(), 1)
     value = np.where(lost <= most_good_lost, caught - lost, -1.0)
     best = np.flatnonzero(value == value.max())
     return float(limits[best[-1]])
@@ -155,10 +181,9 @@ def judged(docs: DataFrame, labels: DataFrame, least_words: int = 20, most_repea
 
     ``base_failed``: fewer than ``least_words`` words, or more than ``most_repeated``
     percent of them in repeated windows of 8. ``kept`` is false for these and for
-    anomalies. NULL and empty texts have no words and fail. The forest grows on a fixed
-    number of rows in the order of a hash (256 for each of 128 trees, as the method has
-    it), and at most ``CALIBRATION_ROWS`` labelled rows set the limit; without labels of
-    good rows it rejects nothing.
+    anomalies. NULL and empty texts have no words and fail. The forest grows on all
+    documents that pass the two rules, and all labelled ones among them set the limit;
+    without labels of good rows it rejects nothing.
     """
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -176,23 +201,16 @@ def judged(docs: DataFrame, labels: DataFrame, least_words: int = 20, most_repea
     rows = rows.withColumn("base_failed", failed)
 
     passed = rows.where(~failed)
-    order = F.xxhash64("doc_id", "point")
-    points = lowest(passed, order, TREES * ROWS_PER_TREE).select("point").toPandas()["point"]
-    points = np.stack(points.to_list()) if len(points) else np.zeros((0, len(STATISTICS)))
-    count = min(TREES, max(1, len(points) // 32))
-    # Trees share the rows of a small table, each tree taking every count-th one.
-    samples = [points[i::count][:ROWS_PER_TREE] for i in range(count)] if len(points) else []
-    forest = grown(samples)
-
-    known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    known = lowest(passed.join(known, "doc_id"), order, CALIBRATION_ROWS).select("point", "quality").toPandas()
-    limit = 1.0
-    if len(known) and samples:
-        limit = calibrated(anomaly(forest, np.stack(known["point"].to_list())), known["quality"].to_numpy() == 1)
+    forest = forest_of(passed)
 
     @F.pandas_udf("double")
     def score(column: pd.Series) -> pd.Series:
-        return pd.Series(anomaly(forest, np.stack(column.to_list())) if len(column) and samples else np.zeros(len(column)))
+        return pd.Series(anomaly(forest, np.stack(column.to_list())) if len(column) and forest else np.zeros(len(column)))
+
+    known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    known = passed.join(known, "doc_id").select(score("point").alias("anomaly"), "quality").groupBy("anomaly")
+    known = known.agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") != 1).alias("bad")).toPandas().sort_values("anomaly")
+    limit = calibrated(*[known[c].to_numpy() for c in ("anomaly", "good", "bad")])
 
     scored = rows.withColumn("anomaly", score("point"))
     return scored.select("doc_id", *counts, "base_failed", (~F.col("base_failed") & (F.col("anomaly") <= limit)).alias("kept"), "anomaly")

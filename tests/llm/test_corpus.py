@@ -288,6 +288,17 @@ def test_quality_statistics(spark, docs, empty):
     assert quality.judged(empty, labels).count() == 0
 
 
+def test_every_row_takes_part_in_the_quality_limit(spark):
+    """One unusual row among 40,000 still widens the forest, and every labelled row counts towards the limit."""
+    for unusual in range(0, 40_000, 4_000):
+        last = F.when(F.col("id") == unusual, 1.0).otherwise(0.0)
+        rows = spark.range(40_000).select(F.col("id").alias("doc_id"), F.array(*[F.lit(0.0)] * 7, last).alias("point"))
+        assert (quality.forest_of(rows).feature[:, 0] >= 0).sum() == 1
+    scores = np.array([0.4, 0.5, 0.6])
+    assert quality.calibrated(scores, np.array([99_000, 900, 100]), np.array([0, 10, 90])) == 0.5
+    assert quality.calibrated(scores, np.array([98_000, 900, 1_100]), np.array([0, 10, 90])) == 0.6
+
+
 @pytest.mark.parametrize("tile", [1_500, 5])
 def test_near_duplicates_equal_brute_force(docs, empty, monkeypatch, tile):
     monkeypatch.setattr(jaccard_join, "TILE", tile)
