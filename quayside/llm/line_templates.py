@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.components import components
+from quayside.operators.joins import may_be_in
 from quayside.session import run_folder
 from quayside.sources.store import TableStore
 
@@ -138,9 +139,10 @@ def nearest_sources(found: DataFrame) -> DataFrame:
 def copies(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """Near-duplicates of one of their ``sources``: ``doc``, ``doc_hash`` and ``source``."""
     texts = docs.select(F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), F.xxhash64("text").alias("doc_hash"), "text")
-    own = texts.join(pairs, ["doc", "doc_hash"]).select("doc", "doc_hash", "sources", _shingles(F.col("text")).alias("own"))
+    # Few documents are compared. The texts of most others are not moved.
+    own = texts.where(may_be_in("doc", pairs)).join(pairs, ["doc", "doc_hash"]).select("doc", "doc_hash", "sources", _shingles(F.col("text")).alias("own"))
     wanted = pairs.select(F.explode("sources").alias("doc")).distinct()
-    sources = texts.join(wanted, "doc").select(F.col("doc").alias("source"), _shingles(F.col("text")).alias("other"))
+    sources = texts.where(may_be_in("doc", wanted)).join(wanted, "doc").select(F.col("doc").alias("source"), _shingles(F.col("text")).alias("other"))
     both = F.size(F.array_intersect("own", "other"))
     alike = both >= similarity * (F.size("own") + F.size("other") - both)
     return own.withColumn("source", F.explode("sources")).join(sources, "source").where(alike).select("doc", "doc_hash", "source").distinct()
@@ -168,8 +170,12 @@ def without_recurring_lines(docs: DataFrame, repeated_words: int = 50, similarit
     others = found.join(of_copy, ["doc", "doc_hash"], "left").join(of_source, "source", "left").where("component is null or not component <=> source_component")
     by_document = passages(others, repeated_words).join(of_copy.select("doc", "doc_hash", F.lit(True).alias("_copy")), ["doc", "doc_hash"], "full")
     by_document = store.write("documents", by_document.withColumnsRenamed({"doc": "_doc", "doc_hash": "_hash", "cuts": "_cuts"}))
-    rows = docs.select(F.struct("*").alias("row"), F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), "text", F.xxhash64("text").alias("hash"))
-    rows = rows.join(by_document, (F.col("doc") == F.col("_doc")) & (F.col("hash") == F.col("_hash")), "left")
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce("doc_id", F.lit(_LAST)).alias("doc"))
+    found_in = may_be_in("doc", by_document.select(F.col("_doc").alias("doc")))
+    # Only documents that may have cuts are joined with them, and they carry their text once.
+    matched = (F.col("doc") == F.col("_doc")) & (F.col("hash") == F.col("_hash"))
+    changed = rows.where(found_in).withColumn("hash", F.xxhash64("row.text")).join(by_document, matched, "left").select("row", "_cuts", "_copy")
+    rows = changed.unionByName(rows.where(~found_in).select("row"), allowMissingColumns=True).withColumn("text", F.col("row.text"))
 
     def left(line: Column, i: Column) -> Column:
         inside = lambda j: F.exists("_cuts", lambda c: _place(i, j).between(c["first"], c["last"]))

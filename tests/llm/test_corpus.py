@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from quayside.llm import embedding_join, jaccard_join, language_model, line_templates, mixing, numbering, packing, quality, secret_scan, sharding, toxicity
 from quayside.llm.words import words
-from quayside.operators import components
+from quayside.operators import components, joins
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, score double, copies int"
@@ -179,6 +179,24 @@ def test_only_near_duplicates_of_one_document_keep_its_lines(spark):
     assert {i: (r.dropped, r.whole_copy) for i, r in found.items()} == {0: ([], False), 1: ([], False), 2: ([0, 1], False), 3: ([], True), 4: ([0], False)}
 
 
+def test_values_of_a_join_pass_its_filter(spark):
+    ids = spark.range(0, 60_000, 3).withColumn("id", F.when(F.col("id") > 0, F.col("id")))
+    for most_words in (1 << 21, 300):
+        assert ids.where(~joins.may_be_in("id", ids, most_words)).count() == 0
+    others = spark.range(100_000, 200_000)
+    assert others.where(joins.may_be_in("id", ids)).count() < 20_000
+    assert others.where(joins.may_be_in("id", ids.limit(0))).count() == 0
+
+
+def test_texts_without_cuts_pass_beside_the_join(spark, tmp_path):
+    draw = random.Random(3)
+    texts = [" ".join("".join(draw.choices("abcdefghijklmnop", k=9)) for _ in range(40)) for _ in range(300)]
+    spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    found = line_templates.without_recurring_lines(spark.read.parquet(str(tmp_path / "docs")))
+    assert sorted(r.text for r in found.collect()) == sorted(texts)
+    assert "getbit" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_passages_over_several_lines_and_inside_lines_go(spark):
     draw = random.Random(9)
     own = [" ".join(f"{draw.choice('abcdefgh')}{draw.randrange(10**6):06x}".translate(str.maketrans("0123456789", "ghijklmnop")) for _ in range(12)) + "." for _ in range(40)]
