@@ -28,6 +28,7 @@ CLASSES = 32
 FEATURE_BITS = 13
 FEATURES = 3
 COMMON_WORDS = 400_000
+HELD_TOKENS = 500_000  # different tokens that a task counts before it passes them on
 END = np.uint64(0x5D0C0DE0FEED0E4D)  # stands for the end of a text, whose class is 0
 _PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?"))
 
@@ -54,26 +55,34 @@ def features(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.stack([(k >> shift).astype(np.int64) + (i << FEATURE_BITS) for i, k in enumerate(keys)])
 
 
-def class_log_probabilities(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    logits = weights[rows[0]]
+def class_scores(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Sums of the weight rows, the greatest of each token moved to 0."""
+    scores = np.take(weights, rows[0], axis=0)
     for r in rows[1:]:
-        logits += weights[r]
-    logits -= logits.max(axis=1, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-    return logits
+        scores += np.take(weights, r, axis=0)
+    scores -= scores.max(axis=1, keepdims=True)
+    return scores
+
+
+def class_log_probabilities(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    scores = class_scores(weights, rows)
+    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    return scores
 
 
 def train_step(weights: np.ndarray, rows: np.ndarray, classes: np.ndarray, rate: float) -> None:
     """One gradient step on the log-likelihood of ``classes``, each weight row moving by the mean over its uses."""
-    gradient = -np.exp(class_log_probabilities(weights, rows))
+    gradient = class_scores(weights, rows)
+    np.exp(gradient, out=gradient)
+    gradient /= -gradient.sum(axis=1, keepdims=True)
     gradient[np.arange(len(classes)), classes] += 1
-    for r in rows:
-        order = np.argsort(r.astype(np.uint16), kind="stable")
-        used = r[order]
-        starts = np.flatnonzero(np.diff(used, prepend=-1))
-        sums = np.add.reduceat(gradient[order], starts)
-        uses = np.diff(starts, append=len(used))[:, None]
-        weights[used[starts]] += rate * sums / np.sqrt(uses + 1.0).astype(np.float32)
+    gradient, size = gradient.astype(float).ravel(), 1 << FEATURE_BITS
+    for i, r in enumerate(rows):
+        own = r - i * size
+        cells = (own[:, None] * CLASSES + np.arange(CLASSES)).ravel()
+        sums = np.bincount(cells, gradient, size * CLASSES).reshape(size, CLASSES)
+        uses = np.bincount(own, minlength=size)[:, None]
+        weights[i * size : (i + 1) * size] += (rate * sums / np.sqrt(uses + 1.0)).astype(np.float32)
 
 
 def trained(docs: DataFrame, rounds: int = 2, rate: float = 0.15, step: int = 32_768) -> np.ndarray:
@@ -113,18 +122,29 @@ def trained(docs: DataFrame, rounds: int = 2, rate: float = 0.15, step: int = 32
     return weights
 
 
-def token_counts(docs: DataFrame) -> DataFrame:
-    """How often each token occurs: ``token`` (hash), ``class`` and ``n``."""
+def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Tokens of the texts in ``batches`` with their counts, added up over many small chunks of text."""
+    parts, size = [], 0
+    for batch in batches:
+        texts = batch["text"].tolist()
+        for part in chunks(texts):
+            hashes, classes, _ = tokens(texts[part])
+            token, at, n = np.unique(hashes, return_index=True, return_counts=True)
+            parts.append(pd.DataFrame({"token": token.view(np.int64), "class": classes[at].astype(np.int32), "n": n}))
+            size += len(token)
+            if size > 2 * HELD_TOKENS:
+                parts = [pd.concat(parts).groupby("token", as_index=False).agg({"class": "max", "n": "sum"})]
+                size = len(parts[0])
+                if size > HELD_TOKENS:
+                    yield parts[0]
+                    parts, size = [], 0
+    if parts:
+        yield pd.concat(parts).groupby("token", as_index=False).agg({"class": "max", "n": "sum"})
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = batch["text"].tolist()
-            for part in chunks(texts, 16_000_000):
-                hashes, classes, _ = tokens(texts[part])
-                token, at, n = np.unique(hashes, return_index=True, return_counts=True)
-                yield pd.DataFrame({"token": token.view(np.int64), "class": classes[at].astype(np.int32), "n": n})
 
-    found = docs.select("text").mapInPandas(count, "token long, class int, n long")
+def token_counts(docs: DataFrame) -> DataFrame:
+    """How often each token occurs: ``token`` (hash), ``class`` and ``n``."""
+    found = docs.select("text").mapInPandas(counted, "token long, class int, n long")
     return found.groupBy("token").agg(F.max("class").alias("class"), F.sum("n").alias("n"))
 
 

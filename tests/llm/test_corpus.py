@@ -7,9 +7,11 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -227,6 +229,18 @@ def test_language_model_beats_single_words_on_held_out_text(spark):
     assert sum(r.score for r in found) > sum(r.base_score for r in found)
 
 
+def test_counting_tokens_needs_little_memory():
+    draw = random.Random(8)
+    texts = [sentence(draw, 300) for _ in range(400)] * 16
+    batch = pd.DataFrame({"text": texts})
+    tracemalloc.start()
+    found = pd.concat(language_model.counted(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["token"].is_unique and found["n"].sum() == 301 * len(texts)
+    assert peak < 200_000_000
+
+
 def test_disguised_toxic_words_count(spark, empty):
     draw = random.Random(3)
     texts = [sentence(draw, 30) + (" you idiot" if i % 4 == 0 else "") for i in range(400)]
