@@ -61,18 +61,21 @@ def sentence_keys(docs: DataFrame) -> DataFrame:
     """
 
     def of_line(line: Column, i: Column) -> Column:
-        split = F.transform(_sentences(line), lambda sentence, j: F.struct(_place(i, j).alias("place"), F.split(F.trim(sentence), " ").alias("words")))
-        return F.filter(split, lambda x: F.size(x["words"]) >= 3)
+        split = F.transform(_sentences(line), lambda sentence, j: F.struct(_place(i, j).alias("place"), F.trim(sentence).alias("text")))
+        # Three words have two spaces between them. Sentences are cut into words later, where no array of them is copied.
+        second_space = lambda text: F.call_function("locate", F.lit(" "), text, F.locate(" ", text) + 1)
+        return F.filter(split, lambda x: second_space(x["text"]) > 0)
 
     def with_size(line: Column) -> Column:
-        return F.transform(line, lambda x: F.struct(x["place"].alias("place"), F.size(line).alias("of_line"), x["words"].alias("words")))
+        return F.transform(line, lambda x: F.struct(x["place"].alias("place"), F.size(line).alias("of_line"), x["text"].alias("text")))
 
     rows = docs.select(F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), F.xxhash64("text").alias("doc_hash"), _masked(F.col("text")).alias("text"))
     rows = rows.select("doc", "doc_hash", F.transform(F.split("text", "\n"), of_line).alias("lines"))
     rows = rows.select("doc", "doc_hash", F.flatten(F.transform("lines", with_size)).alias("sentences"))
     # The outer form: for the plain one Spark computes the sentences twice, first to see whether there are any.
     rows = rows.select("doc", "doc_hash", F.size("sentences").alias("of_doc"), F.posexplode_outer("sentences").alias("number", "at")).where("at is not null")
-    rows = rows.select("doc", "doc_hash", "at.place", "number", "at.of_line", "of_doc", F.size("at.words").alias("words"), F.col("at.words").alias("_words"))
+    rows = rows.select("doc", "doc_hash", "at.place", "number", "at.of_line", "of_doc", F.split("at.text", " ").alias("_words"))
+    rows = rows.select("*", F.size("_words").alias("words"))
     rest = F.col("words") - LEADING_WORDS
     edges = [F.lit(0), *[LEADING_WORDS + F.floor(rest * i / PARTS).cast("int") for i in range(1, PARTS)], F.col("words")]
     parts = [f"_part{i}" for i in range(PARTS)]
@@ -84,16 +87,22 @@ def sentence_keys(docs: DataFrame) -> DataFrame:
     return rows.select("doc", "doc_hash", "place", "number", "of_line", "of_doc", "words", keys.alias("keys"))
 
 
-def recurring_sentences(sentences: DataFrame, repeated_words: int) -> DataFrame:
+def sentence_templates(sentences: DataFrame) -> DataFrame:
+    """Keys that several documents share: ``key``, ``source``, the first document that has it, and ``n``, how often it occurs."""
+    counted = sentences.select("doc", F.explode_outer("keys").alias("key")).groupBy("key").agg(F.min("doc").alias("source"), F.max("doc").alias("last"), F.count("*").alias("n"))
+    return counted.where("source < last").select("key", "source", "n")
+
+
+def recurring_sentences(sentences: DataFrame, templates: DataFrame, repeated_words: int) -> DataFrame:
     """Sentences that repeat a template of an earlier document, with their ``source``, the first one that has it.
 
     ``often`` says that the sentence's length times its further occurrences reaches
     ``repeated_words``. Documents are in order of ``doc_id``, NULL last.
     """
     places = [c for c in sentences.columns if c != "keys"]
-    counted = sentences.select("doc", F.explode_outer("keys").alias("key")).groupBy("key").agg(F.min("doc").alias("source"), F.max("doc").alias("last"), F.count("*").alias("n"))
-    templates = counted.where("source < last").select("key", "source", "n")
-    repeats = sentences.select(*places, F.explode_outer("keys").alias("key")).join(templates, "key").where("doc > source")
+    # Most sentences stand in one document only and need not be moved.
+    keyed = sentences.select(*places, F.explode_outer("keys").alias("key")).where(may_be_in("key", templates))
+    repeats = keyed.join(templates, "key").where("doc > source")
     often = (F.col("n") - 1) * F.col("words") >= repeated_words
     return repeats.groupBy(places).agg(F.min("source").alias("source"), F.max(often).alias("often"))
 
@@ -160,7 +169,8 @@ def without_recurring_lines(docs: DataFrame, repeated_words: int = 50, similarit
     store = TableStore(docs.sparkSession, run_folder(docs.sparkSession, "recurring-lines"))
     # Stored tables have a known size, so that a small one is broadcast and no text is shuffled.
     sentences = store.write("sentences", sentence_keys(docs))
-    found = store.write("found", recurring_sentences(sentences, repeated_words))
+    templates = store.write("templates", sentence_templates(sentences))
+    found = store.write("found", recurring_sentences(sentences, templates, repeated_words))
     pairs = store.write("pairs", nearest_sources(found))
     copied = store.write("copies", copies(docs, pairs, similarity))
     # Near-duplicate removal leaves one document of each group, so what comes from the own group stays.

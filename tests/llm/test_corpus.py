@@ -229,6 +229,12 @@ def test_language_model_beats_single_words_on_held_out_text(spark):
     assert sum(r.score for r in found) > sum(r.base_score for r in found)
 
 
+def test_only_shared_sentences_are_templates(spark):
+    rows = [(1, "The north river runs by. Nobody else says this here."), (2, "The north river runs by."), (3, "Only this one has it."), (3, "Only this one has it.")]
+    keys = line_templates.sentence_keys(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [(r.source, r.n) for r in line_templates.sentence_templates(keys).collect()] == [(1, 2)]
+
+
 def test_counting_tokens_needs_little_memory():
     draw = random.Random(8)
     texts = [sentence(draw, 300) for _ in range(400)] * 16
