@@ -32,6 +32,12 @@ def test_daily_runs_merge_into_what_earlier_runs_left(spark, base):
     assert {t: rows_of(again.store.read(t)) for t in tables} == before
 
 
+def test_stored_current_messages_leave_out_texts_and_give_the_same_facts(spark, base):
+    stored, plain = (warehouse.Warehouse(spark, base, materialize_current=kept) for kept in (True, False))
+    assert "content" not in stored.current("messages").columns
+    assert rows_of(stored.message_rows(30).drop("partition_value")) == rows_of(plain.message_rows(30).drop("partition_value"))
+
+
 def history_run_by_run(rows, runs):
     """The stored (id, load day) -> updated_at after loading run by run, with marks kept as plainly as possible."""
     by_id = collections.defaultdict(list)
