@@ -16,6 +16,8 @@ that near-duplicate removal finds the two alike and takes out the copy as a whol
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,19 +40,21 @@ def _place(line: Column, sentence: Column) -> Column:
     return F.shiftleft(line.cast("long"), 31) + sentence
 
 
+def _replaced(text: Column, found: list[str], new: Callable[[Column], Column]) -> Column:
+    """``text`` with ``new`` for each string of ``found``. Looking for one takes less time than replacing none."""
+    change = lambda so_far, old: F.when(F.contains(so_far, old), F.replace(so_far, old, new(old))).otherwise(so_far)
+    return F.reduce(F.array(*map(F.lit, found)), text, change)
+
+
 def _masked(text: Column) -> Column:
     """``text`` with each number as 0 and single spaces for all white space but the ends of lines."""
-    text = F.regexp_replace(text, "[0-9]+", "0")
-    for space in "\t\x0b\x0c\r":
-        text = F.replace(text, F.lit(space), F.lit(" "))
+    text = _replaced(F.regexp_replace(text, "[0-9]+", "0"), ["\t", "\x0b", "\x0c", "\r"], lambda _: F.lit(" "))
     return F.when(F.contains(text, F.lit("  ")), F.regexp_replace(text, " {2,}", " ")).otherwise(text)
 
 
 def _sentences(line: Column) -> Column:
     """The sentences of a masked line, cut where SENTENCE_ENDS cuts the line itself, only faster."""
-    for end in (". ", "! ", "? ", "\u3002", "\uff01", "\uff1f"):
-        line = F.replace(line, F.lit(end), F.lit(end + "\n"))
-    return F.split(line, "\n")
+    return F.split(_replaced(line, [". ", "! ", "? ", "\u3002", "\uff01", "\uff1f"], lambda end: F.concat(end, F.lit("\n"))), "\n")
 
 
 def sentence_keys(docs: DataFrame) -> DataFrame:
@@ -62,7 +66,7 @@ def sentence_keys(docs: DataFrame) -> DataFrame:
 
     def of_line(line: Column, i: Column) -> Column:
         split = F.transform(_sentences(line), lambda sentence, j: F.struct(_place(i, j).alias("place"), F.trim(sentence).alias("text")))
-        # Three words have two spaces between them. Sentences are cut into words later, where no array of them is copied.
+        # Three words have two spaces between them.
         second_space = lambda text: F.call_function("locate", F.lit(" "), text, F.locate(" ", text) + 1)
         return F.filter(split, lambda x: second_space(x["text"]) > 0)
 
@@ -74,16 +78,16 @@ def sentence_keys(docs: DataFrame) -> DataFrame:
     rows = rows.select("doc", "doc_hash", F.flatten(F.transform("lines", with_size)).alias("sentences"))
     # The outer form: for the plain one Spark computes the sentences twice, first to see whether there are any.
     rows = rows.select("doc", "doc_hash", F.size("sentences").alias("of_doc"), F.posexplode_outer("sentences").alias("number", "at")).where("at is not null")
-    rows = rows.select("doc", "doc_hash", "at.place", "number", "at.of_line", "of_doc", F.split("at.text", " ").alias("_words"))
-    rows = rows.select("*", F.size("_words").alias("words"))
+    spaces = F.octet_length("at.text") - F.octet_length(F.replace("at.text", F.lit(" ")))
+    rows = rows.select("doc", "doc_hash", "at.place", "number", "at.of_line", "of_doc", (spaces + 1).alias("words"), "at.text")
     rest = F.col("words") - LEADING_WORDS
-    edges = [F.lit(0), *[LEADING_WORDS + F.floor(rest * i / PARTS).cast("int") for i in range(1, PARTS)], F.col("words")]
-    parts = [f"_part{i}" for i in range(PARTS)]
-    # The leading words are in every key: in the first part and, where that one may differ, by themselves.
-    rows = rows.withColumns({part: F.xxhash64(F.slice("_words", edges[i] + 1, edges[i + 1] - edges[i])) for i, part in enumerate(parts)})
-    leading = F.xxhash64(F.slice("_words", 1, LEADING_WORDS))
-    others = [F.xxhash64("words", F.lit(i), *([leading] if i == 0 else []), *[part for part in parts if part != parts[i]]) for i in range(PARTS)]
-    keys = F.when(rest >= FIELD_WORDS, F.array(*others)).otherwise(F.array(F.xxhash64("words", *parts)))
+    edges = [LEADING_WORDS + F.floor(rest * i / PARTS).cast("int") for i in range(1, PARTS)]
+    # Words are the text between single spaces, so the words before and after a quarter are taken as they stand.
+    up_to = lambda n: F.call_function("substring_index", F.col("text"), F.lit(" "), n)
+    before, after = [up_to(n) for n in (F.lit(LEADING_WORDS), *edges)], [up_to(n - F.col("words")) for n in edges]
+    # The leading words are in every key, also where the first quarter may differ.
+    others = [F.xxhash64("words", F.lit(i), before[i], *after[i : i + 1]) for i in range(PARTS)]
+    keys = F.when(rest >= FIELD_WORDS, F.array(*others)).otherwise(F.array(F.xxhash64("words", "text")))
     return rows.select("doc", "doc_hash", "place", "number", "of_line", "of_doc", "words", keys.alias("keys"))
 
 

@@ -235,6 +235,26 @@ def test_only_shared_sentences_are_templates(spark):
     assert [(r.source, r.n) for r in line_templates.sentence_templates(keys).collect()] == [(1, 2)]
 
 
+def test_sentences_share_a_key_if_all_but_one_quarter_agree(spark):
+    draw = random.Random(12)
+    rows = []
+    for i in range(150):
+        words = [draw.choice(["river", "\u00e9t\u00e9", "of"]) for _ in range(draw.choice([3, 9, 10, 13]))] if i % 5 == 0 else list(words)
+        words[draw.randrange(len(words))] = draw.choice(["north", "stone"])
+        rows.append((i, " ".join(words)))
+
+    def templates(words):
+        edges = [0, *(2 + (len(words) - 2) * i // 4 for i in (1, 2, 3)), len(words)]
+        quarters = [tuple(words[a:b]) for a, b in zip(edges, edges[1:])]
+        return {(len(words), i, *words[:2], *quarters[:i], *quarters[i + 1 :]) for i in range(4)} if len(words) >= 10 else {tuple(words)}
+
+    keys = line_templates.sentence_keys(spark.createDataFrame(rows, "doc_id long, text string"))
+    found, wanted = {r.doc: set(r["keys"]) for r in keys.collect()}, {i: templates(text.split()) for i, text in rows}
+    assert {(i, j) for i in found for j in found if found[i] & found[j]} == {(i, j) for i in wanted for j in wanted if wanted[i] & wanted[j]}
+    # Arrays of words, cut into quarters, took most of the time that keys need.
+    assert "slice(" not in keys._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_counting_tokens_needs_little_memory():
     draw = random.Random(8)
     texts = [sentence(draw, 300) for _ in range(400)] * 16
